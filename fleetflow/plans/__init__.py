@@ -12,6 +12,7 @@ from collections.abc import Callable
 PLAN_MODULES = [
     "fleetflow.plans.orders",
     "fleetflow.plans.order_reports",
+    "fleetflow.plans.logs",
 ]
 
 
