@@ -13,6 +13,7 @@ PLAN_MODULES = [
     "fleetflow.plans.orders",
     "fleetflow.plans.order_reports",
     "fleetflow.plans.logs",
+    "fleetflow.plans.fleet",
 ]
 
 
