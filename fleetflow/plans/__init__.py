@@ -14,6 +14,7 @@ PLAN_MODULES = [
     "fleetflow.plans.order_reports",
     "fleetflow.plans.logs",
     "fleetflow.plans.fleet",
+    "fleetflow.plans.replication",
 ]
 
 

@@ -78,3 +78,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the shared checkpoint folder (survives executor loss)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED_CONF = "fleetflow.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``fleetflow`` importable by Python workers (as ``--py-files`` would).
+
+    Jobs that run Python on executors (grouped pandas functions, stateful streams) call
+    this once per session; it zips the installed package and adds it with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import shutil
+    from pathlib import Path
+
+    package_dir = Path(__file__).resolve().parent
+    archive_base = Path(tempfile.mkdtemp(prefix="fleetflow-pkg-")) / "fleetflow"
+    archive = shutil.make_archive(str(archive_base), "zip", root_dir=package_dir.parent,
+                                  base_dir=package_dir.name)
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
