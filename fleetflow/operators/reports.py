@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetflow.functions.decimals import half_up_ratio
 from fleetflow.functions.timecols import ntz_literal
 
 MONEY_TOTAL = "decimal(38,2)"
@@ -43,7 +44,7 @@ def shop_status_summary(current: DataFrame, min_orders: int = 100) -> DataFrame:
                      F.count_if(cancelled).alias("n_cancelled")))
     return (per_shop.filter(F.col("n_orders") >= min_orders)
             .select("shop_id", "n_orders", "amount_total",
-                    F.round(F.col("amount_total") / F.col("n_orders"), 2).cast(MONEY_TOTAL).alias("amount_avg"),
+                    half_up_ratio(F.col("amount_total"), F.col("n_orders"), 2).alias("amount_avg"),
                     "amount_min", "amount_max", "n_cancelled"))
 
 
@@ -112,7 +113,7 @@ def daily_amount_change(current: DataFrame, start: str, end: str) -> DataFrame:
     prev_amt = F.lag("amount_total").over(w)
     with_prev = daily.withColumn(
         "prev_amount", F.when(prev_day == F.date_sub("day", 1), prev_amt).cast(MONEY_TOTAL))
-    pct = F.round(F.lit(100) * (F.col("amount_total") - F.col("prev_amount")) / F.col("prev_amount"), 2)
+    pct = half_up_ratio(F.lit(100) * (F.col("amount_total") - F.col("prev_amount")), F.col("prev_amount"), 2)
     return with_prev.select(
         "province", "day", "n_orders", "amount_total", "prev_amount",
         F.when(F.col("prev_amount").isNotNull() & (F.col("prev_amount") != 0), pct)
@@ -176,10 +177,10 @@ def amount_bands(current: DataFrame, width: int = 100) -> DataFrame:
     per_band = (banded.groupBy("currency", "band_floor")
                 .agg(F.count(F.lit(1)).alias("n_orders"), money_sum().alias("amount_total")))
     cur_total = F.sum("amount_total").over(Window.partitionBy("currency"))
-    share = F.round(F.lit(100) * F.col("amount_total") / cur_total, 4)
+    share = half_up_ratio(F.lit(100) * F.col("amount_total"), cur_total, 4)
     return per_band.select(
         "currency", "band_floor", "n_orders", "amount_total",
-        F.round(F.col("amount_total") / F.col("n_orders"), 2).cast(MONEY_TOTAL).alias("amount_avg"),
+        half_up_ratio(F.col("amount_total"), F.col("n_orders"), 2).alias("amount_avg"),
         F.when(cur_total != 0, share).cast("decimal(38,4)").alias("share_pct"))
 
 

@@ -15,6 +15,7 @@ PLAN_MODULES = [
     "fleetflow.plans.logs",
     "fleetflow.plans.fleet",
     "fleetflow.plans.replication",
+    "fleetflow.plans.warehouse",
 ]
 
 
