@@ -195,9 +195,9 @@ def snapshot_base(snapshot: DataFrame) -> DataFrame:
                       [F.col("updated_at").desc_nulls_last(), F.col("shard_table").asc_nulls_last()])
 
 
-def _events(base: DataFrame, changes: DataFrame, base_time: str | None = None) -> DataFrame:
-    """Base rows and change rows in one frame with the ordering columns."""
-    base_rows = base.select(
+def base_events(base: DataFrame, base_time: str | None = None) -> DataFrame:
+    """Rows of the initial copy as events that sort before every change."""
+    return base.select(
         *[F.col(c) for c in IMAGE_COLUMNS if c != "coupon_code"],
         F.lit(None).cast("string").alias("coupon_code"),
         "shard_db", "shard_table",
@@ -206,11 +206,24 @@ def _events(base: DataFrame, changes: DataFrame, base_time: str | None = None) -
         F.lit(None).cast("string").alias("site"), F.lit(None).cast("string").alias("binlog"),
         F.lit(None).cast("bigint").alias("pos"), F.lit(None).cast("int").alias("row_index"),
         F.lit("B").alias("op"))
-    change_rows = changes.filter(F.col("order_id").isNotNull()).select(
+
+
+def change_events(changes: DataFrame) -> DataFrame:
+    """Decoded change rows as events, with the same columns as ``base_events``."""
+    return changes.filter(F.col("order_id").isNotNull()).select(
         *IMAGE_COLUMNS,
         F.col("db_name").alias("shard_db"), F.col("table_name").alias("shard_table"),
         F.lit(1).alias("_src"), *_SEQ, "op")
-    return base_rows.unionByName(change_rows)
+
+
+def _events(base: DataFrame, changes: DataFrame, base_time: str | None = None) -> DataFrame:
+    """Base rows and change rows in one frame with the ordering columns."""
+    return base_events(base, base_time).unionByName(change_events(changes))
+
+
+def event_order(descending: bool) -> list[Column]:
+    """Change order: base rows first, then commit time, site, binlog, position, row."""
+    return _event_order(descending)
 
 
 def _event_order(descending: bool) -> list[Column]:

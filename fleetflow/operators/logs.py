@@ -80,7 +80,7 @@ def _iso_utc(text: Column) -> Column:
 
 def line_at(i) -> Column:
     """The i-th (1-based) line of a record's ``lines`` array; NULL past the end."""
-    return F.element_at("lines", i)
+    return F.try_element_at("lines", i if isinstance(i, Column) else F.lit(i))
 
 
 def is_header(line: Column) -> Column:
@@ -104,8 +104,8 @@ def parse_slow_log(lines: DataFrame) -> DataFrame:
     p4 = F.when(has_use, p3 + 1).otherwise(p3)
     has_set = F.coalesce(line_at(p4).startswith("SET timestamp="), F.lit(False))
     p5 = F.when(has_set, p4 + 1).otherwise(p4)
-    user_line = F.element_at(F.filter(headers, lambda h: h.startswith("# User@Host:")), 1)
-    qt_line = F.element_at(F.filter(headers, lambda h: h.startswith("# Query_time:")), 1)
+    user_line = F.try_element_at(F.filter(headers, lambda h: h.startswith("# User@Host:")), F.lit(1))
+    qt_line = F.try_element_at(F.filter(headers, lambda h: h.startswith("# Query_time:")), F.lit(1))
     body = F.slice("lines", p5, F.greatest(F.size("lines") - p5 + 1, F.lit(0)))
     sql_text = F.regexp_replace(F.array_join(body, "\n"), r"\s+$", "")
     parsed = recs.select(
@@ -181,7 +181,7 @@ def parse_error_log(lines: DataFrame) -> DataFrame:
     """Error-log lines to one row per event; continuation lines join the message."""
     is_start = F.col("line").rlike(ERROR_EVENT)
     recs = _record_lines(lines, is_start)
-    first = F.element_at("lines", 1)
+    first = F.try_element_at("lines", F.lit(1))
     rest = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
     head_msg = F.regexp_extract(first, ERROR_EVENT, 6)
     message = F.when(F.size(rest) > 0, F.concat_ws("\n", head_msg, F.array_join(rest, "\n"))).otherwise(head_msg)
@@ -265,3 +265,20 @@ def approx_percentiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_statements"), q.alias("_q"))
             .select("instance_id", "n_statements", F.col("_q")[0].alias("p50_s"),
                     F.col("_q")[1].alias("p95_s"), F.col("_q")[2].alias("p99_s")))
+
+
+def error_incidents(events: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """Bursts of events per instance: a new incident starts after more than ``gap`` of quiet.
+
+    Per-instance ordering is a window over event rows; an incident id is the running count
+    of gaps, and one grouping then summarises each incident.
+    """
+    w = Window.partitionBy("instance_id").orderBy("ts", "file_name", "line_no")
+    gap = F.timestamp_add("MINUTE", F.lit(gap_minutes), F.lag("ts").over(w))
+    starts = events.withColumn("_new", F.when(gap.isNull() | (F.col("ts") > gap), 1).otherwise(0))
+    numbered = starts.withColumn("_incident", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("instance_id", "_incident")
+            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
+                 F.count(F.lit(1)).alias("n_events"),
+                 F.array_sort(F.collect_set("code")).alias("codes"))
+            .drop("_incident"))

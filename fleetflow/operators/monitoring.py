@@ -34,7 +34,7 @@ def hourly_rollup(samples: DataFrame, start: str, end: str) -> DataFrame:
     """
     inside = distinct_samples(samples, PERCENT_GAUGES).filter(
         (F.col("sampled_at") >= ntz_literal(start)) & (F.col("sampled_at") < ntz_literal(end)))
-    hourly = inside.withColumn("hour_start", F.date_trunc("hour", "sampled_at"))
+    hourly = inside.withColumn("hour_start", bucket_start("sampled_at", 60))
     ranked = with_value_rank(hourly, ["instance_id", "hour_start"], "cpu_pct")
     stats = (ranked.groupBy("instance_id", "hour_start")
              .agg(F.count(F.lit(1)).alias("n_samples"), F.avg("cpu_pct").alias("avg_cpu"),
@@ -245,3 +245,37 @@ def instance_name_parts(instances: DataFrame) -> DataFrame:
         F.substring_index(F.col("instance_name"), "-", -1).alias("member"),
         host_short.alias("host_short"),
         F.concat(host_short, F.lit(":"), F.col("port").cast("string")).alias("endpoint"))
+
+
+def cpu_fault_alerts(samples: DataFrame, threshold: float = 80.0, run: int = 3) -> DataFrame:
+    """Alerts after ``run`` consecutive CPU breaches, resolved at the first non-breach.
+
+    Samples are de-duplicated (CPU maxed), NULL CPU samples skipped, and taken in
+    sampled_at order per instance. Runs of breaches are numbered by the count of
+    non-breaches before them (gaps and islands).
+    """
+    series = distinct_samples(samples, ["cpu_pct"]).filter(F.col("cpu_pct").isNotNull())
+    w = Window.partitionBy("instance_id").orderBy("sampled_at")
+    breach = F.col("cpu_pct") > threshold
+    marked = (series.withColumn("_breach", breach)
+              .withColumn("_run", F.sum(F.when(breach, 0).otherwise(1)).over(
+                  w.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_next_at", F.lead("sampled_at").over(w)))
+    runs = (marked.filter("_breach")
+            .groupBy("instance_id", "_run")
+            .agg(F.count(F.lit(1)).alias("n_breaches"), F.max("cpu_pct").alias("peak_cpu"),
+                 F.sort_array(F.collect_list("sampled_at")).alias("_times"),
+                 F.max_by("_next_at", "sampled_at").alias("resolved_at")))
+    return (runs.filter(F.col("n_breaches") >= run)
+            .select("instance_id", F.try_element_at("_times", F.lit(run)).alias("fired_at"), "resolved_at",
+                    "n_breaches", "peak_cpu"))
+
+
+def hourly_stats(samples: DataFrame) -> DataFrame:
+    """Hourly sample count and gauge statistics for hours that have samples."""
+    hourly = distinct_samples(samples, PERCENT_GAUGES).withColumn(
+        "hour_start", bucket_start("sampled_at", 60))
+    return (hourly.groupBy("instance_id", "hour_start")
+            .agg(F.count(F.lit(1)).alias("n_samples"), F.avg("cpu_pct").alias("avg_cpu"),
+                 F.max("cpu_pct").alias("max_cpu"), F.avg("io_util_pct").alias("avg_io"),
+                 F.max("mem_used_pct").alias("max_mem")))

@@ -96,3 +96,12 @@ def replication_gaps(commits: DataFrame, applies: DataFrame, instances: DataFram
     extra_runs = runs(extra, PAIR).withColumn("kind", F.lit("extra"))
     return (missing_runs.unionByName(extra_runs)
             .select(*PAIR, "kind", "first_txn", "last_txn", "n_txn"))
+
+
+def lag_alert_windows(lags: DataFrame, minutes: int = 10, limit_ms: int = 60_000) -> DataFrame:
+    """Windows of commit time per pair whose worst lag exceeds ``limit_ms``."""
+    per_window = (lags.withColumn("window_start", bucket_start("commit_ts", minutes))
+                  .groupBy(*PAIR, "window_start")
+                  .agg(F.max("lag_ms").alias("max_ms"),
+                       F.count_if(F.col("lag_ms") > limit_ms).alias("n_over")))
+    return per_window.filter(F.col("max_ms") > limit_ms)

@@ -28,6 +28,11 @@ def _expand(text: str, included: set[str]) -> str:
     return re.sub(r"__already_included__\s*,?\s*", "", expanded)
 
 
+def expand_fragments(text: str) -> str:
+    """Expand ``{{name}}`` includes of the shared fragments in any SQL text."""
+    return _expand(text, set())
+
+
 def reference_sql(job: str) -> str:
     """The reference SQL of ``job`` with its fragments expanded."""
     return _expand((_HERE / f"{job}.sql").read_text(), set())

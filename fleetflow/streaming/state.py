@@ -1,0 +1,111 @@
+"""Durable keyed state for micro-batch jobs, kept as committed table versions.
+
+Structured Streaming checkpoints the source offsets; the tables a job maintains must also
+survive stops, restarts and replays of a micro-batch. ``VersionedTable`` keeps a table as
+one Parquet folder per committed micro-batch plus a commit log:
+
+- a batch's output is written to a folder of its own (a fresh name per attempt), then one
+  row (batch id, folder) is appended to ``_commits``; output exists only once its commit
+  row does, so a crash mid-batch leaves nothing visible;
+- a batch id that is already committed is skipped, so a replayed batch changes nothing;
+- in ``snapshot`` mode the current table is the highest committed version (each version is
+  the whole table); in ``log`` mode it is the union of all committed versions (each
+  version holds one batch's rows).
+
+Merging a batch reads the previous version from files, never from the lineage of earlier
+batches, so every batch starts from durable storage.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fleetflow.functions.ranks import keep_first
+
+COMMITS_SCHEMA = "batch_id bigint, path string"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, mode: str = "snapshot"):
+        if mode not in ("snapshot", "log"):
+            raise ValueError(mode)
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.mode = mode
+
+    def _commits(self) -> list[tuple[int, str]]:
+        try:
+            rows = self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.root}/_commits").collect()
+        except AnalysisException:
+            return []
+        return sorted((r["batch_id"], r["path"]) for r in rows)
+
+    def last_batch(self) -> int | None:
+        commits = self._commits()
+        return commits[-1][0] if commits else None
+
+    def _read(self, paths: list[str], part: str, schema: T.StructType) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{p}/{part}" for p in paths])
+
+    def current(self) -> DataFrame:
+        paths = [p for _, p in self._commits()]
+        if self.mode == "snapshot":
+            paths = paths[-1:]
+        return self._read(paths, "table", self.schema)
+
+    def side_output(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows written under ``name`` by every committed batch."""
+        return self._read([p for _, p in self._commits()], name, schema)
+
+    def commit(self, batch_id: int, build: Callable[[DataFrame], DataFrame],
+               side_outputs: Mapping[str, DataFrame] | None = None) -> bool:
+        """Write ``build(current)`` (and any side outputs) as batch ``batch_id``.
+
+        Returns False, writing nothing, when the batch was already committed.
+        """
+        last = self.last_batch()
+        if last is not None and batch_id <= last:
+            return False
+        new = build(self.current()).select(*self.schema.fieldNames())
+        path = f"{self.root}/v{batch_id}-{uuid.uuid4().hex[:8]}"
+        new.write.parquet(f"{path}/table")
+        for name, df in (side_outputs or {}).items():
+            df.write.parquet(f"{path}/{name}")
+        (self.spark.createDataFrame([(batch_id, path)], COMMITS_SCHEMA)
+         .write.mode("append").parquet(f"{self.root}/_commits"))
+        return True
+
+
+def merge_latest(keys: Sequence[str], order: Sequence[Column]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge rule: per key, the first row by ``order`` over the old version and the batch."""
+    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+        return keep_first(current.unionByName(batch.select(*current.columns)), list(keys), list(order))
+    return merge
+
+
+def replace_groups(group_keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge rule: groups present in the batch replace the old version's rows of them."""
+    def merge(current: DataFrame, batch: DataFrame, touched: DataFrame) -> DataFrame:
+        t = touched.select(*[F.col(k).alias(f"_t_{k}") for k in group_keys]).distinct()
+        cond = [current[k].eqNullSafe(t[f"_t_{k}"]) for k in group_keys]
+        kept = current.join(t, cond, "left_anti")
+        return kept.unionByName(batch.select(*current.columns))
+    return merge
+
+
+def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                  output_mode: str = "append") -> None:
+    """Process everything available now in micro-batches, checkpointed, then stop."""
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
