@@ -76,8 +76,13 @@ class DecodedChanges(NamedTuple):
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Parse each payload once with the declared envelope schema (column ``msg``)."""
-    return messages.withColumn("msg", F.from_json("payload", PAYLOAD_SCHEMA))
+    """Parse each payload once with the declared envelope schema (column ``msg``).
+
+    The parse runs inside a one-element ``explode`` (a Generate node): filters on the
+    parsed fields cannot be pushed beneath it, so Catalyst never substitutes one
+    ``from_json`` call per field use and each payload is parsed exactly once.
+    """
+    return messages.select("*", F.explode(F.array(F.from_json("payload", PAYLOAD_SCHEMA))).alias("msg"))
 
 
 def _reject_reason() -> Column:
@@ -119,34 +124,60 @@ def _image_value(image: Column, name: str, dtype: str) -> Column:
     return raw if dtype == "string" else raw.try_cast(dtype)
 
 
-def decode_changes(messages: DataFrame) -> DecodedChanges:
-    """Typed change rows, one per row image of each distinct change, plus rejects.
+ARRIVAL = ["received_at", "partition_no", "msg_offset"]
 
-    ``messages`` has the columns of the change queue export (``partition_no``,
-    ``msg_offset``, ``received_at``, ``payload``). A change is identified by
-    (serverId, binlog, pos, row_index); repeated envelopes yield one row, taken from the
-    earliest-received copy. Malformed envelopes come back in ``rejects`` with their queue
-    position and a reason; schema-change (DDL) envelopes are neither.
+
+def _arrival_order() -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in ARRIVAL]
+
+
+def change_copies(messages: DataFrame) -> DataFrame:
+    """Typed change rows of every valid message copy, with the copy's queue position.
+
+    Repeated copies of a change are all present here; they share the change identity and
+    the ordering columns, so "last change wins" over these rows (with arrival as the
+    final tie-breaker) equals "last change wins" over the de-duplicated rows, without a
+    de-duplication shuffle.
     """
     classified = classify_messages(parse_messages(messages))
-    rejects = (classified.filter(F.col("kind") == "reject")
-               .select("partition_no", "msg_offset", "received_at", "reason", "payload"))
-    valid = classified.filter(F.col("kind") == "change")
     m = F.col("msg")
-    distinct_msgs = _earliest_copy(valid, [m["serverId"], m["binlog"], m["pos"]])
-    exploded = distinct_msgs.select(
+    valid = classified.filter(F.col("kind") == "change").select(
+        *ARRIVAL,
         m["serverId"].alias("server_id"), m["site"].alias("site"),
         m["binlog"].alias("binlog"), m["pos"].alias("pos"),
         m["type"].alias("type"), m["es"].alias("es"),
         m["database"].alias("db_name"), m["table"].alias("table_name"),
         F.posexplode(m["data"]).alias("row_index", "image"))
     op = F.create_map(*[x for k, v in OP_CODES.items() for x in (F.lit(k), F.lit(v))])
-    changes = exploded.select(
+    return valid.select(
+        *ARRIVAL,
         "server_id", "site", "binlog", "pos", F.col("row_index").cast("int").alias("row_index"),
         op[F.col("type")].alias("op"), millis_to_ntz("es").alias("commit_ts"),
         "db_name", "table_name",
         *[_image_value(F.col("image"), n, t).alias(n) for n, t in ORDER_IMAGE])
-    return DecodedChanges(changes, rejects)
+
+
+def reject_messages(messages: DataFrame) -> DataFrame:
+    """Malformed messages with their queue position and the reason."""
+    classified = classify_messages(parse_messages(messages))
+    return (classified.filter(F.col("kind") == "reject")
+            .select("partition_no", "msg_offset", "received_at", "reason", "payload"))
+
+
+def decode_changes(messages: DataFrame) -> DecodedChanges:
+    """Typed change rows, one per row image of each distinct change, plus rejects.
+
+    ``messages`` has the columns of the change queue export (``partition_no``,
+    ``msg_offset``, ``received_at``, ``payload``). A change is identified by
+    (serverId, binlog, pos, row_index); repeated envelopes yield one row, taken from the
+    earliest-received copy. The de-duplication runs on exploded, column-pruned change
+    rows, so only the fields a caller uses cross the shuffle. Malformed envelopes come
+    back in ``rejects`` with their queue position and a reason; schema-change (DDL)
+    envelopes are neither.
+    """
+    copies = change_copies(messages)
+    distinct = keep_first(copies, CHANGE_KEY, _arrival_order()).select(*CHANGE_COLUMNS)
+    return DecodedChanges(distinct, reject_messages(messages))
 
 
 def ddl_changes(messages: DataFrame) -> DataFrame:
@@ -205,15 +236,23 @@ def base_events(base: DataFrame, base_time: str | None = None) -> DataFrame:
         (F.col(base_time) if base_time else F.lit(None).cast("timestamp_ntz")).alias("commit_ts"),
         F.lit(None).cast("string").alias("site"), F.lit(None).cast("string").alias("binlog"),
         F.lit(None).cast("bigint").alias("pos"), F.lit(None).cast("int").alias("row_index"),
-        F.lit("B").alias("op"))
+        F.lit("B").alias("op"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"), F.lit(None).cast("int").alias("partition_no"),
+        F.lit(None).cast("bigint").alias("msg_offset"))
 
 
 def change_events(changes: DataFrame) -> DataFrame:
-    """Decoded change rows as events, with the same columns as ``base_events``."""
+    """Change rows as events, with the same columns as ``base_events``.
+
+    ``changes`` may be de-duplicated change rows or raw copies (``change_copies``); the
+    arrival columns are NULL when absent.
+    """
+    arrival = [F.col(c) if c in changes.columns else F.lit(None).cast(t).alias(c)
+               for c, t in zip(ARRIVAL, ["timestamp_ntz", "int", "bigint"])]
     return changes.filter(F.col("order_id").isNotNull()).select(
         *IMAGE_COLUMNS,
         F.col("db_name").alias("shard_db"), F.col("table_name").alias("shard_table"),
-        F.lit(1).alias("_src"), *_SEQ, "op")
+        F.lit(1).alias("_src"), *_SEQ, "op", *arrival)
 
 
 def _events(base: DataFrame, changes: DataFrame, base_time: str | None = None) -> DataFrame:
@@ -227,10 +266,11 @@ def event_order(descending: bool) -> list[Column]:
 
 
 def _event_order(descending: bool) -> list[Column]:
+    """Event order; among copies of one change, the earliest-received copy counts."""
     cols = ["_src"] + _SEQ
     if descending:
-        return [F.col(c).desc_nulls_last() for c in cols]
-    return [F.col(c).asc_nulls_first() for c in cols]
+        return [F.col(c).desc_nulls_last() for c in cols] + _arrival_order()
+    return [F.col(c).asc_nulls_first() for c in cols] + _arrival_order()
 
 
 def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:

@@ -36,9 +36,14 @@ def base_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.snapshot_base(snapshot(spark, data_dir))
 
 
+def change_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change rows of every message copy (lazy); enough for "last change wins"."""
+    return cdc.change_copies(messages(spark, data_dir))
+
+
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current orders table (lazy): initial copy plus every decoded change."""
-    return cdc.apply_changes(base_orders(spark, data_dir), decoded(spark, data_dir).changes)
+    return cdc.apply_changes(base_orders(spark, data_dir), change_copies(spark, data_dir))
 
 
 def cdc_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +76,7 @@ def _at(text: str = SNAPSHOT_AT):
 
 def orders_as_of(spark: SparkSession, data_dir: str, at: str = SNAPSHOT_AT) -> DataFrame:
     """The orders table as it stood at ``at`` (inclusive), lazily."""
-    return cdc.apply_as_of(base_orders(spark, data_dir), decoded(spark, data_dir).changes, _at(at))
+    return cdc.apply_as_of(base_orders(spark, data_dir), change_copies(spark, data_dir), _at(at))
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +116,6 @@ def hot_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def never_changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copied orders that no change message ever touched."""
-    touched = decoded(spark, data_dir).changes.select("order_id")
+    touched = change_copies(spark, data_dir).select("order_id")
     return (base_orders(spark, data_dir).join(touched, "order_id", "left_anti")
             .select("order_id", "shard_table", "status", "created_at"))
