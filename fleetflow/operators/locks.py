@@ -2,9 +2,11 @@
 
 A lock-wait snapshot of one instance is a small directed graph: an edge goes from a
 waiting transaction to the transaction blocking it. Snapshots are independent and bounded
-by the number of concurrent transactions on one server, so the graph walks run once per
-snapshot group with ``applyInPandas``: Spark shuffles the edges by snapshot and each task
-walks the graphs it received. Aggregations over edges stay in built-in Spark SQL.
+by the number of concurrent transactions on one server, so the graph walks run in pandas
+with ``applyInPandas``: Spark shuffles the edges by (instance, day) and each call walks
+that day's snapshots one by one. Grouping by day keeps each call bounded (one instance's
+snapshots of one day) while avoiding one Python call per tiny snapshot. Aggregations over
+edges stay in built-in Spark SQL.
 """
 
 from __future__ import annotations
@@ -40,6 +42,20 @@ BLOCKER_SCHEMA = ("instance_id bigint, snapshot_at timestamp_ntz, root_trx_id bi
                   "n_direct bigint, n_blocked bigint, max_depth int, total_wait_ms bigint")
 
 
+DAY_GROUP = ["instance_id", "_day"]
+
+
+def _per_snapshot(walk):
+    """Run ``walk`` on each snapshot of an (instance, day) group and stack the results."""
+    def run(edges: pd.DataFrame) -> pd.DataFrame:
+        parts = [walk(g) for _, g in edges.groupby("snapshot_at", sort=True)]
+        parts = [p for p in parts if len(p)]
+        if not parts:
+            return walk(edges.iloc[0:0])
+        return pd.concat(parts, ignore_index=True)
+    return run
+
+
 def _blockers_of_snapshot(edges: pd.DataFrame) -> pd.DataFrame:
     """Root blockers of one snapshot by breadth-first search against the edges."""
     waiters_of: dict[int, set[int]] = {}
@@ -77,8 +93,8 @@ def lock_blockers(waits: DataFrame) -> DataFrame:
     through any path (cycles are followed once); depth is the shortest path length.
     """
     ship_package(waits.sparkSession)
-    edges = distinct_edges(waits).select(*EDGE, "wait_ms")
-    return edges.groupBy(*SNAPSHOT).applyInPandas(_blockers_of_snapshot, BLOCKER_SCHEMA)
+    edges = distinct_edges(waits).select(*EDGE, "wait_ms", F.to_date("snapshot_at").alias("_day"))
+    return edges.groupBy(*DAY_GROUP).applyInPandas(_per_snapshot(_blockers_of_snapshot), BLOCKER_SCHEMA)
 
 
 CYCLE_SCHEMA = ("instance_id bigint, snapshot_at timestamp_ntz, members array<bigint>, "
@@ -128,5 +144,5 @@ def _cycles_of_snapshot(edges: pd.DataFrame) -> pd.DataFrame:
 def deadlock_cycles(waits: DataFrame) -> DataFrame:
     """Every simple waits-for cycle within a snapshot, reported once."""
     ship_package(waits.sparkSession)
-    edges = distinct_edges(waits).select(*EDGE, "locked_table")
-    return edges.groupBy(*SNAPSHOT).applyInPandas(_cycles_of_snapshot, CYCLE_SCHEMA)
+    edges = distinct_edges(waits).select(*EDGE, "locked_table", F.to_date("snapshot_at").alias("_day"))
+    return edges.groupBy(*DAY_GROUP).applyInPandas(_per_snapshot(_cycles_of_snapshot), CYCLE_SCHEMA)

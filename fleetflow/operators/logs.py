@@ -42,29 +42,37 @@ def assign_record_start(lines: DataFrame, is_start: Column, chunk_lines: int = C
     """Add ``start_line``: the line number of the record each line belongs to.
 
     Lines before a file's first record get NULL. See the module notes for the chunked
-    plan that keeps one large file from becoming one task.
+    plan that keeps one large file from becoming one task. The carry between chunks is
+    derived from the windowed rows themselves, so the lines are scanned and shuffled once
+    and keep their (file, chunk) partitioning through the join with the small carry table.
+    Repeated copies of a line are harmless here (they carry the same values).
     """
     marked = (lines.withColumn("_chunk", F.floor(F.col("line_no") / chunk_lines))
                    .withColumn("_start", F.when(is_start, F.col("line_no"))))
-    in_chunk = Window.partitionBy(*FILE_KEY, "_chunk").orderBy("line_no").rowsBetween(
+    chunk_key = FILE_KEY + ["_chunk"]
+    in_chunk = Window.partitionBy(*chunk_key).orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = marked.withColumn("_local_start", F.max("_start").over(in_chunk))
-    per_chunk = marked.groupBy(*FILE_KEY, "_chunk").agg(F.max("_start").alias("_chunk_last"))
+    per_chunk = local.groupBy(*chunk_key).agg(F.max("_start").alias("_chunk_last"))
     earlier = Window.partitionBy(*FILE_KEY).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    carried = per_chunk.select(*FILE_KEY, "_chunk",
-                               F.max("_chunk_last").over(earlier).alias("_carried"))
-    joined = local.join(carried, FILE_KEY + ["_chunk"], "left")
+    carried = per_chunk.select(*chunk_key, F.max("_chunk_last").over(earlier).alias("_carried"))
+    joined = local.join(carried, chunk_key, "left")
     return (joined.withColumn("start_line", F.coalesce("_local_start", "_carried"))
                   .drop("_chunk", "_start", "_local_start", "_carried"))
 
 
 def _record_lines(lines: DataFrame, is_start: Column) -> DataFrame:
-    """One row per record with its lines in order (``lines`` array of strings)."""
-    assigned = assign_record_start(distinct_lines(lines), is_start)
+    """One row per record with its lines in order (``lines`` array of strings).
+
+    Lines shipped more than once are identical (line number and text), so collecting
+    the record's lines as a set drops the copies without a separate de-duplication
+    shuffle over all lines.
+    """
+    assigned = assign_record_start(lines, is_start)
     grouped = (assigned.filter(F.col("start_line").isNotNull())
                .groupBy(*FILE_KEY, "start_line")
-               .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_l")))
+               .agg(F.array_sort(F.collect_set(F.struct("line_no", "line"))).alias("_l")))
     return grouped.select(*FILE_KEY, "start_line",
                           F.transform("_l", lambda x: x["line"]).alias("lines"))
 
@@ -142,13 +150,15 @@ def slow_digest(fingerprinted: DataFrame, top: int = 20) -> DataFrame:
                       F.sum("rows_sent").alias("_sent"),
                       F.count_distinct("instance_id").alias("n_instances"),
                       F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
-    grand_total = fingerprinted.select(F.sum("query_time_s")).scalar()
+    # The grand total is taken over the per-shape aggregate (one row per shape), which
+    # avoids a second pass over the statements.
+    shares = per_shape.withColumn("_grand", F.sum("total_time_s").over(Window.partitionBy()))
     order = [F.col("total_time_s").desc_nulls_last(), F.col("fp_hash").asc()]
-    top_rows = per_shape.orderBy(*order).limit(top)
+    top_rows = shares.orderBy(*order).limit(top)
     return top_rows.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "fp_hash", "fingerprint", "calls", "total_time_s", "avg_time_s", "p95_time_s",
-        "max_time_s", (F.col("total_time_s") / grand_total).alias("time_share"),
+        "max_time_s", (F.col("total_time_s") / F.col("_grand")).alias("time_share"),
         F.when(F.col("_sent") != 0, F.col("_examined") / F.col("_sent")).alias("examined_per_sent"),
         "n_instances", "first_seen", "last_seen")
 
