@@ -323,7 +323,8 @@ def change_activity(changes: DataFrame, minutes: int = 10, burst_factor: float =
                     F.count_if(F.col("op") == "D").alias("n_delete"),
                     F.count_distinct("order_id").alias("n_orders")))
     counted = buckets.withColumn("n_changes", F.col("n_insert") + F.col("n_update") + F.col("n_delete"))
-    median = counted.select(F.median("n_changes")).scalar()
+    # The median is taken over the period rows (one per period), not over the changes.
+    median = F.median("n_changes").over(Window.partitionBy())
     return counted.select(
         "bucket_start", "n_insert", "n_update", "n_delete", "n_changes", "n_orders",
         (F.col("n_changes") > F.lit(burst_factor) * median).alias("is_burst"))
@@ -353,12 +354,14 @@ def hot_keys(changes: DataFrame, key: str = "shop_id", top: int = 10) -> DataFra
     The counts are a partial (map-side combined) aggregation, and the top k is taken with
     a per-partition top-k followed by a merge of k rows per partition.
     """
-    total = changes.select(F.count(F.lit(1))).scalar()
     counts = (changes.groupBy(key)
               .agg(F.count(F.lit(1)).alias("n_changes"),
                    F.count_distinct("order_id").alias("n_orders")))
-    ranked = counts.orderBy(F.col("n_changes").desc(), F.col(key).asc_nulls_last()).limit(top)
+    # The total is summed over the per-key counts (one row per key), so the changes are
+    # read once.
+    with_total = counts.withColumn("_total", F.sum("n_changes").over(Window.partitionBy()))
+    ranked = with_total.orderBy(F.col("n_changes").desc(), F.col(key).asc_nulls_last()).limit(top)
     w = Window.orderBy(F.col("n_changes").desc(), F.col(key).asc_nulls_last())
     return ranked.select(
         F.row_number().over(w).cast("int").alias("rank"), key, "n_changes", "n_orders",
-        (F.col("n_changes").cast("double") / total).alias("share"))
+        (F.col("n_changes").cast("double") / F.col("_total")).alias("share"))

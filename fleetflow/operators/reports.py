@@ -161,13 +161,14 @@ def returning_buyers(current: DataFrame, start: str, end: str) -> DataFrame:
 def shops_above_average(current: DataFrame) -> DataFrame:
     """Shops whose live amount exceeds the mean over shops, with their share of the total."""
     per_shop = current.groupBy("shop_id").agg(money_sum().alias("amount_total"))
-    stats = per_shop.select(F.avg("amount_total").alias("avg_shop"),
-                            F.sum("amount_total").alias("total"))
-    avg_shop = stats.select("avg_shop").scalar()
-    total = stats.select("total").scalar()
-    return (per_shop.filter(F.col("amount_total") > avg_shop)
+    # Mean and total over the per-shop rows (one per shop): the orders are read once.
+    everyone = Window.partitionBy()
+    stats = per_shop.select("shop_id", "amount_total",
+                            F.avg("amount_total").over(everyone).alias("_avg"),
+                            F.sum("amount_total").over(everyone).alias("_total"))
+    return (stats.filter(F.col("amount_total") > F.col("_avg"))
             .select("shop_id", "amount_total",
-                    (F.col("amount_total").cast("double") / total.cast("double")).alias("share")))
+                    (F.col("amount_total").cast("double") / F.col("_total").cast("double")).alias("share")))
 
 
 def amount_bands(current: DataFrame, width: int = 100) -> DataFrame:

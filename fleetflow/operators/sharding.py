@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.ranks import keep_first
@@ -53,10 +53,12 @@ def shard_balance(df: DataFrame, old_key: str, new_key: str, n_shards: int = 64)
                  .groupBy("shard_no")
                  .agg(F.count(F.lit(1)).alias("n_rows"),
                       F.count_if(~F.col("_old").eqNullSafe(F.col("shard_no"))).alias("n_moved")))
-    total = df.select(F.count(F.lit(1))).scalar()
     shards = spark.range(n_shards).select(F.col("id").cast("int").alias("shard_no"))
-    return (shards.join(per_shard, "shard_no", "left")
-            .select("shard_no", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-                    F.coalesce("n_moved", F.lit(0)).cast("bigint").alias("n_moved"),
-                    F.try_divide(F.coalesce("n_rows", F.lit(0)).cast("double"),
-                                 total.cast("double") / F.lit(n_shards)).alias("skew")))
+    counted = shards.join(per_shard, "shard_no", "left").select(
+        "shard_no", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("n_moved", F.lit(0)).cast("bigint").alias("n_moved"))
+    # The total is summed over the shard rows (``n_shards`` of them).
+    total = F.sum("n_rows").over(Window.partitionBy())
+    return counted.select("shard_no", "n_rows", "n_moved",
+                          F.try_divide(F.col("n_rows").cast("double"),
+                                       total.cast("double") / F.lit(n_shards)).alias("skew"))
