@@ -44,7 +44,11 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("sql", T.StringType()),
     T.StructField("data", T.ArrayType(_ROW_MAP, True)),
     T.StructField("old", T.ArrayType(_ROW_MAP, True)),
+    # Filled with the raw text when the payload is not valid JSON; the other fields are
+    # then NULL rather than a partial parse of a truncated message.
+    T.StructField("_corrupt_record", T.StringType()),
 ])
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Operation codes of the change rows, keyed by the envelope's ``type``.
 OP_CODES = {"INSERT": "I", "UPDATE": "U", "DELETE": "D"}
@@ -82,13 +86,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed fields cannot be pushed beneath it, so Catalyst never substitutes one
     ``from_json`` call per field use and each payload is parsed exactly once.
     """
-    return messages.select("*", F.explode(F.array(F.from_json("payload", PAYLOAD_SCHEMA))).alias("msg"))
+    parsed = F.from_json("payload", PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    return messages.select("*", F.explode(F.array(parsed)).alias("msg"))
 
 
 def _reject_reason() -> Column:
     m = F.col("msg")
-    unparsed = (m.isNull() | (m["type"].isNull() & m["isDdl"].isNull() & m["data"].isNull()
-                              & m["serverId"].isNull()))
+    unparsed = (m.isNull() | m["_corrupt_record"].isNotNull()
+                | (m["type"].isNull() & m["isDdl"].isNull() & m["data"].isNull() & m["serverId"].isNull()))
     return (F.when(unparsed, F.lit("not a JSON envelope"))
              .when(~m["type"].isin(*OP_CODES) | m["type"].isNull(), F.lit("unknown type"))
              .when(m["data"].isNull() | (F.size(m["data"]) == 0), F.lit("no row images"))
@@ -104,6 +109,7 @@ def classify_messages(parsed: DataFrame) -> DataFrame:
     reason = _reject_reason()
     return (parsed
             .withColumn("kind", F.when(_is_ddl() & F.col("msg").isNotNull()
+                                       & F.col("msg")["_corrupt_record"].isNull()
                                        & F.col("msg")["type"].isNotNull(), F.lit("ddl"))
                                  .when(reason.isNull(), F.lit("change"))
                                  .otherwise(F.lit("reject")))
@@ -183,7 +189,8 @@ def decode_changes(messages: DataFrame) -> DecodedChanges:
 def ddl_changes(messages: DataFrame) -> DataFrame:
     """Every schema change in the stream once, with the number of queue rows carrying it."""
     parsed = parse_messages(messages).filter(
-        F.col("msg").isNotNull() & F.coalesce(F.col("msg")["isDdl"], F.lit(False)))
+        F.col("msg").isNotNull() & F.col("msg")["_corrupt_record"].isNull()
+        & F.coalesce(F.col("msg")["isDdl"], F.lit(False)))
     m = F.col("msg")
     keyed = parsed.select(
         m["serverId"].alias("server_id"), m["binlog"].alias("binlog"), m["pos"].alias("pos"),
@@ -365,3 +372,32 @@ def hot_keys(changes: DataFrame, key: str = "shop_id", top: int = 10) -> DataFra
     return ranked.select(
         F.row_number().over(w).cast("int").alias("rank"), key, "n_changes", "n_orders",
         (F.col("n_changes").cast("double") / F.col("_total")).alias("share"))
+
+
+def capture_delay(messages: DataFrame) -> DataFrame:
+    """Delay from commit to receipt of each distinct change message, per queue partition
+    and commit hour: count, median, p95 (nearest rank) and maximum in milliseconds."""
+    from fleetflow.functions.ranks import nearest_rank, with_value_rank
+    from fleetflow.functions.timecols import millis_between
+
+    classified = classify_messages(parse_messages(messages))
+    m = F.col("msg")
+    valid = classified.filter(F.col("kind") == "change").select(
+        *ARRIVAL, m["serverId"].alias("server_id"), m["binlog"].alias("binlog"),
+        m["pos"].alias("pos"), millis_to_ntz(m["es"]).alias("commit_ts"))
+    first = keep_first(valid, ["server_id", "binlog", "pos"], _arrival_order())
+    delays = first.select("partition_no", bucket_start("commit_ts", 60).alias("hour_start"),
+                          millis_between("received_at", "commit_ts").alias("delay_ms"))
+    keys = ["partition_no", "hour_start"]
+    ranked = with_value_rank(delays, keys, "delay_ms")
+    return (ranked.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n_messages"), nearest_rank("delay_ms", 0.5).alias("p50_ms"),
+                 nearest_rank("delay_ms", 0.95).alias("p95_ms"), F.max("delay_ms").alias("max_ms")))
+
+
+def quarantine_summary(messages: DataFrame) -> DataFrame:
+    """Malformed change messages per reason and queue partition."""
+    return (reject_messages(messages)
+            .groupBy("reason", "partition_no")
+            .agg(F.count(F.lit(1)).alias("n_messages"), F.min("received_at").alias("first_received"),
+                 F.max("received_at").alias("last_received")))

@@ -119,3 +119,13 @@ def never_changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     touched = change_copies(spark, data_dir).select("order_id")
     return (base_orders(spark, data_dir).join(touched, "order_id", "left_anti")
             .select("order_id", "shard_table", "status", "created_at"))
+
+
+def change_capture_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit-to-receipt delay of distinct change messages per queue partition and hour."""
+    return cdc.capture_delay(messages(spark, data_dir))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed change messages per reason and queue partition."""
+    return cdc.quarantine_summary(messages(spark, data_dir))
