@@ -108,3 +108,12 @@ def fleet_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.coalesce(F.sum("slow_time_s"), F.lit(0.0)).alias("slow_time_s"),
                  F.coalesce(F.sum("n_errors"), F.lit(0)).cast("bigint").alias("n_errors"),
                  F.max("max_lag_ms").alias("max_lag_ms")))
+
+
+def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each slow-statement shape, the best usable index and whether it covers the
+    statement's columns."""
+    from fleetflow.plans.logs import fingerprinted
+    shapes = (fingerprinted(spark, data_dir).groupBy("fp_hash")
+              .agg(F.min("fingerprint").alias("fingerprint"), F.count(F.lit(1)).alias("calls")))
+    return indexes.index_coverage(shapes, read_table(spark, data_dir, "index_catalog"))
