@@ -7,8 +7,10 @@ source progress under ``<out_root>/checkpoint`` and keeps its tables as committe
 Each job returns its final table after the stream has consumed what is available.
 
 Late data is never dropped: none of these jobs puts a watermark in front of state whose
-result must equal the batch answer. Jobs that keep per-key state recompute only the keys
-(orders, files, instances, windows) that a batch touched.
+result must equal the batch answer. Keyed results are merge-on-read tables: a batch
+appends only what it changed (the keys, files, instances or windows it touched) and
+readers resolve the newest rows, with periodic compaction. Raw inputs that a recompute
+needs (lines, events, samples, applies) are append-only logs.
 """
 
 from __future__ import annotations
@@ -23,7 +25,10 @@ from fleetflow.functions.timecols import bucket_start
 from fleetflow.operators import cdc, logs, monitoring, replication
 from fleetflow.sources.sinks import write_table
 from fleetflow.sources.tables import SCHEMAS
-from fleetflow.streaming.state import VersionedTable, merge_latest, replace_groups, run_available
+from fleetflow.streaming.state import (MARKER, MergeOnReadTable, VersionedTable, first_per_key,
+                                       latest_batch_per_group, run_available, with_group_markers)
+
+COMPACT_EVERY = 10
 
 
 def _stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -31,26 +36,34 @@ def _stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_ba
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
+def _with_marker_field(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType())])
+
+
+def _public(df: DataFrame) -> DataFrame:
+    return df.drop("_batch", MARKER)
+
+
 def cdc_stream_sync(spark: SparkSession, messages_dir: str, snapshot: DataFrame, out_root: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep the orders table current from a stream of change messages.
 
     State is the last event per order, deletes included (a tombstone keeps its ordering
-    position, so a late older update cannot revive the order). Each batch merges its
-    decoded changes into a new committed version; malformed messages are quarantined with
-    the batch. The result is the final table without tombstones.
+    position, so a late older update cannot revive the order). Each batch appends only the
+    last event per order within the batch, with its malformed messages as a quarantine
+    side output; reads resolve the last event per order over the base and the deltas, and
+    compaction periodically folds the deltas into a new base. The result is the final
+    table without tombstones.
     """
     base = cdc.base_events(cdc.snapshot_base(snapshot))
-    state = VersionedTable(spark, f"{out_root}/state", base.schema)
+    resolve = first_per_key(["order_id"], cdc.event_order(descending=True))
+    state = MergeOnReadTable(spark, f"{out_root}/state", base.schema, resolve, compact_every)
     if state.last_batch() is None:
-        state.commit(-1, lambda _: base)
-    merge = merge_latest(["order_id"], cdc.event_order(descending=True))
+        state.commit(-1, base)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = cdc.decode_changes(batch)
-        events = cdc.change_events(decoded.changes)
-        state.commit(batch_id, lambda current: merge(current, events),
-                     {"quarantine": decoded.rejects})
+        events = cdc.change_events(cdc.change_copies(batch))
+        state.commit(batch_id, resolve(events), {"quarantine": cdc.reject_messages(batch)})
 
     stream = _stream(spark, messages_dir, SCHEMAS["change_messages"], files_per_batch)
     run_available(stream, on_batch, f"{out_root}/checkpoint")
@@ -77,21 +90,20 @@ def _message_identity(messages: DataFrame) -> DataFrame:
 
 
 def message_dedup_stream(spark: SparkSession, messages_dir: str, out_root: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Pass each distinct change message once: per identity, the earliest-received copy.
 
     The seen identities are the committed state; a copy arriving in any later batch, however
     late, only replaces the kept one if it was received earlier.
     """
     empty = _message_identity(spark.createDataFrame([], SCHEMAS["change_messages"]))
-    state = VersionedTable(spark, f"{out_root}/state", empty.schema)
     order = [F.col("received_at").asc_nulls_last(), F.col("partition_no").asc_nulls_last(),
              F.col("msg_offset").asc_nulls_last()]
-    merge = merge_latest(DEDUP_KEY, order)
+    resolve = first_per_key(DEDUP_KEY, order)
+    state = MergeOnReadTable(spark, f"{out_root}/state", empty.schema, resolve, compact_every)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        identified = _message_identity(batch)
-        state.commit(batch_id, lambda current: merge(current, identified))
+        state.commit(batch_id, resolve(_message_identity(batch)))
 
     stream = _stream(spark, messages_dir, SCHEMAS["change_messages"], files_per_batch)
     run_available(stream, on_batch, f"{out_root}/checkpoint")
@@ -99,35 +111,36 @@ def message_dedup_stream(spark: SparkSession, messages_dir: str, out_root: str,
 
 
 def slowlog_ingest_stream(spark: SparkSession, lines_dir: str, out_root: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Parse newly shipped slow-log lines into the statements table, continuously.
 
     Lines are kept in an append-only log (one committed folder per batch). A batch
-    re-parses only the files it touched, from all their lines so far, and replaces those
-    files' statements; a record still open at a file's end is replaced when more of it
-    arrives. Files shipped twice or late are de-duplicated by (instance, file, line).
+    re-parses only the files it touched, from all their lines so far, and appends those
+    files' statements; readers keep, per file, the statements of the newest batch that
+    parsed it. A record still open at a file's end is replaced when more of it arrives.
+    Files shipped twice or late are de-duplicated by (instance, file, line).
     """
     lines_schema = SCHEMAS["slowlog_lines"]
     line_log = VersionedTable(spark, f"{out_root}/lines", lines_schema, mode="log")
     empty = logs.parse_slow_log(spark.createDataFrame([], lines_schema)).select(*logs.SLOW_RECORD_COLUMNS)
-    statements = VersionedTable(spark, f"{out_root}/statements", empty.schema)
-    replace = replace_groups(logs.FILE_KEY)
+    statements = MergeOnReadTable(spark, f"{out_root}/statements", _with_marker_field(empty.schema),
+                                  latest_batch_per_group(logs.FILE_KEY), compact_every)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         line_log.commit(batch_id, lambda _: batch)
         touched = batch.select(*logs.FILE_KEY).distinct()
         touched_lines = line_log.current().join(touched, logs.FILE_KEY, "left_semi")
         parsed = logs.parse_slow_log(touched_lines).select(*logs.SLOW_RECORD_COLUMNS)
-        statements.commit(batch_id, lambda current: replace(current, parsed, touched))
+        statements.commit(batch_id, with_group_markers(parsed, touched, logs.FILE_KEY))
 
     run_available(_stream(spark, lines_dir, lines_schema, files_per_batch), on_batch,
                   f"{out_root}/checkpoint")
-    return statements.current()
+    return _public(statements.current())
 
 
 def slow_alert_stream(spark: SparkSession, statements_dir: str, out_root: str,
                       window_minutes: int = 5, min_time_s: float = 2.0, min_count: int = 10,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Alert per instance and tumbling window with at least ``min_count`` slow statements.
 
     A native streaming aggregation keeps the window counts in Spark's state store (update
@@ -142,20 +155,17 @@ def slow_alert_stream(spark: SparkSession, statements_dir: str, out_root: str,
               .agg(F.count(F.lit(1)).alias("n_slow"), F.max("query_time_s").alias("max_time_s"))
               .select("instance_id", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "n_slow", "max_time_s"))
-    state_schema = T.StructType(counts.schema.fields)
-    state = VersionedTable(spark, f"{out_root}/windows", state_schema)
     keys = ["instance_id", "window_start"]
+    newest = first_per_key(keys, [F.col("_batch").desc()])
+    state = MergeOnReadTable(spark, f"{out_root}/windows", counts.schema, newest, compact_every)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        def build(current: DataFrame) -> DataFrame:
-            kept = current.join(batch.select(*keys), keys, "left_anti")
-            return kept.unionByName(batch)
         previous = state.current().filter(F.col("n_slow") >= min_count).select(*keys)
         first_alerts = batch.filter(F.col("n_slow") >= min_count).join(previous, keys, "left_anti")
-        state.commit(batch_id, build, {"alerts": first_alerts})
+        state.commit(batch_id, batch, {"alerts": first_alerts})
 
     run_available(counts, on_batch, f"{out_root}/checkpoint", output_mode="update")
-    return state.current().filter(F.col("n_slow") >= min_count)
+    return _public(state.current().filter(F.col("n_slow") >= min_count))
 
 
 STATEMENT_SCHEMA = ("instance_id bigint, file_name string, start_line bigint, ts timestamp_ntz, "
@@ -178,8 +188,8 @@ def error_incidents_stream(spark: SparkSession, events_dir: str, out_root: str,
     schema = spark.createDataFrame([], EVENT_SCHEMA).schema
     event_log = VersionedTable(spark, f"{out_root}/events", schema, mode="log")
     empty = logs.error_incidents(spark.createDataFrame([], schema), gap_minutes)
-    incidents = VersionedTable(spark, f"{out_root}/incidents", empty.schema)
-    replace = replace_groups(["instance_id"])
+    incidents = MergeOnReadTable(spark, f"{out_root}/incidents", _with_marker_field(empty.schema),
+                                 latest_batch_per_group(["instance_id"]))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         errors = batch.filter(F.col("severity") == "ERROR")
@@ -188,11 +198,11 @@ def error_incidents_stream(spark: SparkSession, events_dir: str, out_root: str,
         events = (event_log.current().join(touched, "instance_id", "left_semi")
                   .dropDuplicates(["instance_id", "file_name", "line_no"]))
         fresh = logs.error_incidents(events, gap_minutes)
-        incidents.commit(batch_id, lambda current: replace(current, fresh, touched))
+        incidents.commit(batch_id, with_group_markers(fresh, touched, ["instance_id"]))
 
     run_available(_stream(spark, events_dir, schema, files_per_batch), on_batch,
                   f"{out_root}/checkpoint")
-    return incidents.current()
+    return _public(incidents.current())
 
 
 def _per_instance_stream(spark: SparkSession, samples_dir: str, out_root: str, name: str,
@@ -202,8 +212,8 @@ def _per_instance_stream(spark: SparkSession, samples_dir: str, out_root: str, n
     schema = SCHEMAS["metric_samples"]
     sample_log = VersionedTable(spark, f"{out_root}/samples", schema, mode="log")
     empty = compute(spark.createDataFrame([], schema))
-    result = VersionedTable(spark, f"{out_root}/{name}", empty.schema)
-    replace = replace_groups(group_keys)
+    result = MergeOnReadTable(spark, f"{out_root}/{name}", _with_marker_field(empty.schema),
+                              latest_batch_per_group(group_keys))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         sample_log.commit(batch_id, lambda _: batch)
@@ -211,11 +221,11 @@ def _per_instance_stream(spark: SparkSession, samples_dir: str, out_root: str, n
         samples = touched_of(sample_log.current(), keep_all=True).join(
             touched, group_keys, "left_semi")
         fresh = compute(samples)
-        result.commit(batch_id, lambda current: replace(current, fresh, touched))
+        result.commit(batch_id, with_group_markers(fresh, touched, group_keys))
 
     run_available(_stream(spark, samples_dir, schema, files_per_batch), on_batch,
                   f"{out_root}/checkpoint")
-    return result.current()
+    return _public(result.current())
 
 
 def fault_alert_stream(spark: SparkSession, samples_dir: str, out_root: str,
@@ -260,9 +270,9 @@ def lag_alert_stream(spark: SparkSession, applies_dir: str, commits: DataFrame,
     apply_log = VersionedTable(spark, f"{out_root}/applies", schema, mode="log")
     empty = replication.lag_alert_windows(
         replication.transaction_lags(commits.limit(0), spark.createDataFrame([], schema)), minutes, limit_ms)
-    alerts = VersionedTable(spark, f"{out_root}/alerts", empty.schema)
     keys = replication.PAIR + ["window_start"]
-    replace = replace_groups(keys)
+    alerts = MergeOnReadTable(spark, f"{out_root}/alerts", _with_marker_field(empty.schema),
+                              latest_batch_per_group(keys))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_log.commit(batch_id, lambda _: batch)
@@ -277,8 +287,8 @@ def lag_alert_stream(spark: SparkSession, applies_dir: str, commits: DataFrame,
                                            replication.PAIR, "left_semi")
         lags = replication.transaction_lags(window_commits.drop("window_start"), applies)
         fresh = replication.lag_alert_windows(lags, minutes, limit_ms).join(touched, keys, "left_semi")
-        alerts.commit(batch_id, lambda current: replace(current, fresh, touched))
+        alerts.commit(batch_id, with_group_markers(fresh, touched, keys))
 
     run_available(_stream(spark, applies_dir, schema, files_per_batch), on_batch,
                   f"{out_root}/checkpoint")
-    return alerts.current()
+    return _public(alerts.current())

@@ -13,7 +13,9 @@ one Parquet folder per committed micro-batch plus a commit log:
   version holds one batch's rows).
 
 Merging a batch reads the previous version from files, never from the lineage of earlier
-batches, so every batch starts from durable storage.
+batches, so every batch starts from durable storage. ``MergeOnReadTable`` applies the same
+commit rules to keyed tables that are too large to rewrite per batch: each batch appends a
+delta and readers resolve the newest rows, with periodic compaction into a new base.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,23 +87,6 @@ class VersionedTable:
         return True
 
 
-def merge_latest(keys: Sequence[str], order: Sequence[Column]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: per key, the first row by ``order`` over the old version and the batch."""
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return keep_first(current.unionByName(batch.select(*current.columns)), list(keys), list(order))
-    return merge
-
-
-def replace_groups(group_keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: groups present in the batch replace the old version's rows of them."""
-    def merge(current: DataFrame, batch: DataFrame, touched: DataFrame) -> DataFrame:
-        t = touched.select(*[F.col(k).alias(f"_t_{k}") for k in group_keys]).distinct()
-        cond = [current[k].eqNullSafe(t[f"_t_{k}"]) for k in group_keys]
-        kept = current.join(t, cond, "left_anti")
-        return kept.unionByName(batch.select(*current.columns))
-    return merge
-
-
 def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, checkpointed, then stop."""
@@ -109,3 +94,123 @@ def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+class MergeOnReadTable:
+    """A keyed table kept as a base version plus one delta per micro-batch.
+
+    A batch writes only its own rows (cost grows with the batch, not the table). Readers
+    resolve the base and the later deltas with ``resolve`` (for example "first row per key
+    by change order"). Every ``compact_every`` batches the resolved table is written as a
+    new base, so reads never have to merge a long tail of deltas. Commits, replays and
+    restarts follow the same rules as ``VersionedTable``.
+
+    Rows carry a ``_batch`` column (the batch that wrote them) so resolution can prefer
+    newer batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 resolve: Callable[[DataFrame], DataFrame], compact_every: int = 10):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
+        self.resolve = resolve
+        self.compact_every = compact_every
+
+    def _commits(self) -> list[tuple[int, str, str]]:
+        try:
+            rows = (self.spark.read.schema("batch_id bigint, path string, kind string")
+                    .parquet(f"{self.root}/_commits").collect())
+        except AnalysisException:
+            return []
+        return sorted((r["batch_id"], r["kind"] != "base", r["path"]) for r in rows)
+
+    def _live_paths(self) -> tuple[list[str], int]:
+        """Paths to read (latest base, then later deltas) and deltas since that base."""
+        commits = self._commits()
+        bases = [(b, p) for b, is_delta, p in commits if not is_delta]
+        if bases:
+            base_batch, base_path = bases[-1]
+            later = [p for b, is_delta, p in commits if is_delta and b > base_batch]
+            return [base_path] + later, len(later)
+        deltas = [p for _, is_delta, p in commits if is_delta]
+        return deltas, len(deltas)
+
+    def last_batch(self) -> int | None:
+        commits = self._commits()
+        return commits[-1][0] if commits else None
+
+    def raw(self) -> DataFrame:
+        paths, _ = self._live_paths()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{p}/table" for p in paths])
+
+    def current(self) -> DataFrame:
+        """The resolved table (with ``_batch``)."""
+        return self.resolve(self.raw())
+
+    def side_output(self, name: str, schema: T.StructType) -> DataFrame:
+        paths = [p for _, is_delta, p in self._commits() if is_delta]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{p}/{name}" for p in paths])
+
+    def _register(self, batch_id: int, path: str, kind: str) -> None:
+        (self.spark.createDataFrame([(batch_id, path, kind)], "batch_id bigint, path string, kind string")
+         .write.mode("append").parquet(f"{self.root}/_commits"))
+
+    def commit(self, batch_id: int, delta: DataFrame,
+               side_outputs: Mapping[str, DataFrame] | None = None) -> bool:
+        """Append ``delta`` as batch ``batch_id``; False, writing nothing, if replayed."""
+        last = self.last_batch()
+        if last is not None and batch_id <= last:
+            return False
+        path = f"{self.root}/d{batch_id}-{uuid.uuid4().hex[:8]}"
+        rows = delta.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{path}/table")
+        for name, df in (side_outputs or {}).items():
+            df.write.parquet(f"{path}/{name}")
+        self._register(batch_id, path, "delta")
+        _, deltas = self._live_paths()
+        if deltas >= self.compact_every:
+            self.compact()
+        return True
+
+    def compact(self) -> None:
+        """Write the resolved table as a new base at the last committed batch."""
+        last = self.last_batch()
+        if last is None:
+            return
+        path = f"{self.root}/b{last}-{uuid.uuid4().hex[:8]}"
+        self.current().select(*self.schema.fieldNames()).write.parquet(f"{path}/table")
+        self._register(last, path, "base")
+
+
+def first_per_key(keys: Sequence[str], order: Sequence[Column]) -> Callable[[DataFrame], DataFrame]:
+    """Resolution: per key, the first row by ``order``."""
+    return lambda rows: keep_first(rows, list(keys), list(order))
+
+
+MARKER = "_group_marker"
+
+
+def latest_batch_per_group(group_keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Resolution: per group, the rows of the newest batch that recomputed it.
+
+    A batch that recomputes a group writes its rows plus one marker row for the group, so
+    a group whose recomputation came out empty also replaces its older rows. Markers are
+    dropped after resolution.
+    """
+    def resolve(rows: DataFrame) -> DataFrame:
+        newest = F.max("_batch").over(Window.partitionBy(*group_keys))
+        return (rows.withColumn("_newest", newest).filter(F.col("_batch") == F.col("_newest"))
+                .filter(~F.coalesce(F.col(MARKER), F.lit(False))).drop("_newest"))
+    return resolve
+
+
+def with_group_markers(rows: DataFrame, touched: DataFrame, group_keys: Sequence[str]) -> DataFrame:
+    """``rows`` plus one marker row per touched group (other columns NULL)."""
+    data = rows.withColumn(MARKER, F.lit(False))
+    markers = touched.select(*group_keys).distinct().withColumn(MARKER, F.lit(True))
+    return data.unionByName(markers, allowMissingColumns=True)

@@ -57,3 +57,14 @@ def test_message_dedup_stream_keeps_earliest_copy(spark, root):
     keys = out.groupBy("partition_no", "msg_offset").count().filter("count > 1").count()
     assert keys == 0
     assert out.count() <= messages.count()
+
+
+def test_cdc_stream_with_compaction_equals_batch(spark, root):
+    data = f"{root}/sf0.001"
+    messages = read_table(spark, data, "change_messages")
+    snapshot = read_table(spark, data, "order_snapshot")
+    work = tempfile.mkdtemp(prefix="compact-test-")
+    land_parts(messages, f"{work}/landing", 5, ["received_at", "partition_no", "msg_offset"])
+    result = jobs.cdc_stream_sync(spark, f"{work}/landing", snapshot, f"{work}/job", compact_every=2)
+    batch = cdc.apply_changes(cdc.snapshot_base(snapshot), cdc.change_copies(messages))
+    assert normalise(r for r in result.collect()) == normalise(r for r in batch.collect())
