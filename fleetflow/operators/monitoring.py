@@ -51,13 +51,27 @@ def hourly_rollup(samples: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def counter_rate(samples: DataFrame, counter: str = "net_bytes_total") -> DataFrame:
-    """Per-second rate between consecutive samples; a drop is a restart from zero."""
-    series = distinct_samples(samples, [counter])
-    w = Window.partitionBy("instance_id").orderBy("sampled_at")
-    prev_val = F.lag(counter).over(w)
-    prev_at = F.lag("sampled_at").over(w)
-    with_prev = series.select("instance_id", "sampled_at", F.col(counter).alias("_v"),
-                              prev_val.alias("_pv"), prev_at.alias("_pt"))
+    """Per-second rate between consecutive samples; a drop is a restart from zero.
+
+    The series is cut into (instance, day) partitions so one busy instance is spread over
+    its days. Inside a day the predecessor is a ``lag``; the first sample of a day takes the
+    last sample of the instance's previous day with data, carried through a small
+    per-day table.
+    """
+    series = distinct_samples(samples, [counter]).withColumn("_day", F.to_date("sampled_at"))
+    day_key = ["instance_id", "_day"]
+    w = Window.partitionBy(*day_key).orderBy("sampled_at")
+    in_day = series.select(*day_key, "sampled_at", F.col(counter).alias("_v"),
+                           F.lag(counter).over(w).alias("_pv"), F.lag("sampled_at").over(w).alias("_pt"))
+    day_last = series.groupBy(*day_key).agg(
+        F.max_by(F.struct(F.col("sampled_at").alias("t"), F.col(counter).alias("v")), "sampled_at").alias("_last"))
+    days = Window.partitionBy("instance_id").orderBy("_day")
+    carry = day_last.select(*day_key, F.lag("_last").over(days).alias("_prev_day"))
+    joined = in_day.join(carry, day_key, "left")
+    with_prev = joined.select(
+        "instance_id", "sampled_at", "_v",
+        F.when(F.col("_pt").isNull(), F.col("_prev_day.v")).otherwise(F.col("_pv")).alias("_pv"),
+        F.coalesce(F.col("_pt"), F.col("_prev_day.t")).alias("_pt"))
     reset = F.col("_v") < F.col("_pv")
     delta = F.when(reset, F.col("_v")).otherwise(F.col("_v") - F.col("_pv"))
     seconds = micros_between("sampled_at", "_pt") / F.lit(1_000_000.0)
@@ -166,14 +180,26 @@ def config_drift(settings: DataFrame, instances: DataFrame, skip: tuple[str, ...
 
 
 def cpu_moving_average(samples: DataFrame, window_minutes: int = 60) -> DataFrame:
-    """Trailing moving average and maximum of CPU over (t - window, t] at every sample."""
-    series = distinct_samples(samples, ["cpu_pct"]).withColumn("_us", epoch_micros("sampled_at"))
+    """Trailing moving average and maximum of CPU over (t - window, t] at every sample.
+
+    Windows run per (instance, day) so a busy instance spreads over its days; samples in
+    the last ``window`` of a day are also copied into the next day's partition (flagged),
+    so the first samples of a day see their full trailing window. Copies are dropped from
+    the output.
+    """
     span = window_minutes * 60 * 1_000_000
-    w = Window.partitionBy("instance_id").orderBy("_us").rangeBetween(-(span - 1), 0)
-    return series.select("instance_id", "sampled_at", "cpu_pct",
-                         F.avg("cpu_pct").over(w).alias("avg_cpu_1h"),
-                         F.max("cpu_pct").over(w).alias("max_cpu_1h"),
-                         F.count(F.lit(1)).over(w).alias("n_in_window"))
+    series = distinct_samples(samples, ["cpu_pct"]).withColumn("_day", F.to_date("sampled_at"))
+    next_day_start = F.date_add("_day", 1).cast("timestamp_ntz")
+    copies = (series.filter(F.col("sampled_at") > F.timestamp_add("MINUTE", F.lit(-window_minutes), next_day_start))
+              .withColumn("_day", F.date_add("_day", 1)).withColumn("_copy", F.lit(True)))
+    rows = series.withColumn("_copy", F.lit(False)).unionByName(copies)
+    rows = rows.withColumn("_us", epoch_micros("sampled_at"))
+    w = Window.partitionBy("instance_id", "_day").orderBy("_us").rangeBetween(-(span - 1), 0)
+    windowed = rows.select("instance_id", "sampled_at", "cpu_pct", "_copy",
+                           F.avg("cpu_pct").over(w).alias("avg_cpu_1h"),
+                           F.max("cpu_pct").over(w).alias("max_cpu_1h"),
+                           F.count(F.lit(1)).over(w).alias("n_in_window"))
+    return windowed.filter(~F.col("_copy")).drop("_copy")
 
 
 def cpu_day_over_day(samples: DataFrame) -> DataFrame:
