@@ -377,7 +377,7 @@ def hot_keys(changes: DataFrame, key: str = "shop_id", top: int = 10) -> DataFra
 def capture_delay(messages: DataFrame) -> DataFrame:
     """Delay from commit to receipt of each distinct change message, per queue partition
     and commit hour: count, median, p95 (nearest rank) and maximum in milliseconds."""
-    from fleetflow.functions.ranks import nearest_rank, with_value_rank
+    from fleetflow.functions.ranks import exact_percentiles
     from fleetflow.functions.timecols import millis_between
 
     classified = classify_messages(parse_messages(messages))
@@ -389,10 +389,9 @@ def capture_delay(messages: DataFrame) -> DataFrame:
     delays = first.select("partition_no", bucket_start("commit_ts", 60).alias("hour_start"),
                           millis_between("received_at", "commit_ts").alias("delay_ms"))
     keys = ["partition_no", "hour_start"]
-    ranked = with_value_rank(delays, keys, "delay_ms")
-    return (ranked.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n_messages"), nearest_rank("delay_ms", 0.5).alias("p50_ms"),
-                 nearest_rank("delay_ms", 0.95).alias("p95_ms"), F.max("delay_ms").alias("max_ms")))
+    stats = exact_percentiles(delays, keys, "delay_ms", {"p50_ms": 0.5, "p95_ms": 0.95},
+                              other_aggs=[F.count(F.lit(1)).alias("n_messages"), F.max("delay_ms").alias("max_ms")])
+    return stats.select(*keys, "n_messages", "p50_ms", "p95_ms", "max_ms")
 
 
 def quarantine_summary(messages: DataFrame) -> DataFrame:

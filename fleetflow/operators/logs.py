@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.fingerprint import statement_fingerprint
-from fleetflow.functions.ranks import nearest_rank, with_value_rank
+from fleetflow.functions.ranks import exact_percentiles
 from fleetflow.functions.timecols import ntz_literal
 
 FILE_KEY = ["instance_id", "file_name"]
@@ -138,18 +138,17 @@ def with_fingerprint(records: DataFrame) -> DataFrame:
 
 def slow_digest(fingerprinted: DataFrame, top: int = 20) -> DataFrame:
     """Statement shapes ranked by total time, with calls, p95, time share and ratios."""
-    ranked_rows = with_value_rank(fingerprinted, ["fp_hash"], "query_time_s")
-    per_shape = (ranked_rows.groupBy("fp_hash")
-                 .agg(F.min("fingerprint").alias("fingerprint"),
+    per_shape = exact_percentiles(
+        fingerprinted, ["fp_hash"], "query_time_s", {"p95_time_s": 0.95},
+        other_aggs=[F.min("fingerprint").alias("fingerprint"),
                       F.count(F.lit(1)).alias("calls"),
                       F.sum("query_time_s").alias("total_time_s"),
                       F.avg("query_time_s").alias("avg_time_s"),
-                      nearest_rank("query_time_s", 0.95).alias("p95_time_s"),
                       F.max("query_time_s").alias("max_time_s"),
                       F.sum("rows_examined").alias("_examined"),
                       F.sum("rows_sent").alias("_sent"),
                       F.count_distinct("instance_id").alias("n_instances"),
-                      F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
+                      F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")])
     # The grand total is taken over the per-shape aggregate (one row per shape), which
     # avoids a second pass over the statements.
     shares = per_shape.withColumn("_grand", F.sum("total_time_s").over(Window.partitionBy()))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetflow.functions.ranks import keep_first, nearest_rank, with_value_rank
+from fleetflow.functions.ranks import exact_percentiles, keep_first
 from fleetflow.functions.timecols import bucket_start, epoch_micros, micros_between, ntz_literal
 
 GAUGES = ["cpu_pct", "io_util_pct", "mem_used_pct", "disk_used_bytes", "net_bytes_total",
@@ -35,11 +35,11 @@ def hourly_rollup(samples: DataFrame, start: str, end: str) -> DataFrame:
     inside = distinct_samples(samples, PERCENT_GAUGES).filter(
         (F.col("sampled_at") >= ntz_literal(start)) & (F.col("sampled_at") < ntz_literal(end)))
     hourly = inside.withColumn("hour_start", bucket_start("sampled_at", 60))
-    ranked = with_value_rank(hourly, ["instance_id", "hour_start"], "cpu_pct")
-    stats = (ranked.groupBy("instance_id", "hour_start")
-             .agg(F.count(F.lit(1)).alias("n_samples"), F.avg("cpu_pct").alias("avg_cpu"),
-                  F.max("cpu_pct").alias("max_cpu"), nearest_rank("cpu_pct", 0.95).alias("p95_cpu"),
-                  F.avg("io_util_pct").alias("avg_io"), F.max("mem_used_pct").alias("max_mem")))
+    stats = exact_percentiles(
+        hourly, ["instance_id", "hour_start"], "cpu_pct", {"p95_cpu": 0.95},
+        other_aggs=[F.count(F.lit(1)).alias("n_samples"), F.avg("cpu_pct").alias("avg_cpu"),
+                    F.max("cpu_pct").alias("max_cpu"),
+                    F.avg("io_util_pct").alias("avg_io"), F.max("mem_used_pct").alias("max_mem")])
     hours = F.sequence(ntz_literal(start), F.timestamp_add("HOUR", F.lit(-1), ntz_literal(end)),
                        F.expr("INTERVAL 1 HOUR"))
     grid = (samples.select("instance_id").distinct()

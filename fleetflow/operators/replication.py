@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetflow.functions.ranks import nearest_rank, with_value_rank
+from fleetflow.functions.ranks import exact_percentiles
 from fleetflow.functions.timecols import bucket_start, epoch_micros, millis_between
 
 PAIR = ["replica_instance_id", "source_instance_id"]
@@ -32,10 +32,9 @@ def lag_by_day(lags: DataFrame) -> DataFrame:
     """Median, p95 (nearest rank) and maximum lag per replica, source and commit day."""
     daily = lags.withColumn("day", F.to_date("commit_ts"))
     keys = PAIR + ["day"]
-    ranked = with_value_rank(daily, keys, "lag_ms")
-    return (ranked.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n_txn"), nearest_rank("lag_ms", 0.5).alias("p50_ms"),
-                 nearest_rank("lag_ms", 0.95).alias("p95_ms"), F.max("lag_ms").alias("max_ms")))
+    stats = exact_percentiles(daily, keys, "lag_ms", {"p50_ms": 0.5, "p95_ms": 0.95},
+                              other_aggs=[F.count(F.lit(1)).alias("n_txn"), F.max("lag_ms").alias("max_ms")])
+    return stats.select(*keys, "n_txn", "p50_ms", "p95_ms", "max_ms")
 
 
 def lag_timeline(lags: DataFrame, step_minutes: int = 10, trailing_steps: int = 6,

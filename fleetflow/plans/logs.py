@@ -47,9 +47,16 @@ def slowlog_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slowlog_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 20 statement shapes by total time across the fleet; writes the digest table."""
+    """Top 20 statement shapes by total time across the fleet; writes the digest table.
+
+    The fingerprinted statements are written first, so the shape aggregation and its
+    exact percentile read them from storage instead of re-parsing the logs per branch.
+    """
     out = new_run_dir(spark, "slowlog_digest")
-    return write_table(logs.slow_digest(fingerprinted(spark, data_dir), 20), f"{out}/digest")
+    statements = write_table(fingerprinted(spark, data_dir).select(
+        "instance_id", "ts", "query_time_s", "rows_sent", "rows_examined", "fingerprint", "fp_hash"),
+        f"{out}/fingerprinted")
+    return write_table(logs.slow_digest(statements, 20), f"{out}/digest")
 
 
 def query_regression(spark: SparkSession, data_dir: str) -> DataFrame:

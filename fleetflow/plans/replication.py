@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.functions.ranks import nearest_rank, with_value_rank
+from fleetflow.functions.ranks import exact_percentiles
 from fleetflow.operators import indexes, locks, monitoring, replication
 from fleetflow.plans.logs import error_events, slow_records
 from fleetflow.plans.orders import current_orders
@@ -78,8 +78,7 @@ def fleet_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cpu = monitoring.distinct_samples(read_table(spark, data_dir, "metric_samples"), ["cpu_pct"])
     cpu = cpu.withColumn("day", F.to_date("sampled_at"))
-    ranked = with_value_rank(cpu, ["instance_id", "day"], "cpu_pct")
-    cpu_day = ranked.groupBy("instance_id", "day").agg(nearest_rank("cpu_pct", 0.95).alias("p95_cpu"))
+    cpu_day = exact_percentiles(cpu, ["instance_id", "day"], "cpu_pct", {"p95_cpu": 0.95}).drop("n")
     slow_day = (slow_records(spark, data_dir).filter(F.col("ts").isNotNull())
                 .groupBy("instance_id", F.to_date("ts").alias("day"))
                 .agg(F.count(F.lit(1)).alias("n_slow"), F.sum("query_time_s").alias("slow_time_s")))
@@ -92,7 +91,9 @@ def fleet_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     applied_day = (applies(spark, data_dir)
                    .select(F.col("replica_instance_id").alias("instance_id"), F.to_date("apply_ts").alias("day"))
                    .distinct())
+    sample_days = cpu.select("instance_id", "day").distinct()
     parts = [
+        sample_days,
         cpu_day.select("instance_id", "day", "p95_cpu"),
         slow_day.select("instance_id", "day", "n_slow", "slow_time_s"),
         err_day.select("instance_id", "day", "n_errors"),

@@ -89,3 +89,25 @@ def test_nearest_rank(spark):
            .agg(nearest_rank("v", 0.5).alias("p50"), nearest_rank("v", 0.95).alias("p95")))
     got = {r["g"]: (r["p50"], r["p95"]) for r in out.collect()}
     assert got == {1: (3.0, 5.0), 2: (None, None)}
+
+
+def test_exact_percentiles_on_a_hot_group_with_ties(spark):
+    import math
+    import random
+    from fleetflow.functions.ranks import exact_percentiles
+    rnd = random.Random(3)
+    rows = ([("hot", rnd.randint(0, 50)) for _ in range(30000)] + [("cold", rnd.randint(0, 10**9)) for _ in range(37)]
+            + [("one", 5), ("nul", None), (None, 2), (None, 1)])
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    qs = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    out = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", qs, accuracy=1000).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert set(out) == set(groups) | {"nul"}
+    assert out["nul"]["p50"] is None and out["nul"]["n"] == 0
+    for g, vs in groups.items():
+        vs.sort()
+        for name, q in qs.items():
+            assert out[g][name] == vs[max(math.ceil(q * len(vs)), 1) - 1], (g, name)
