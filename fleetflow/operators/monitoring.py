@@ -277,22 +277,30 @@ def cpu_fault_alerts(samples: DataFrame, threshold: float = 80.0, run: int = 3)
     """Alerts after ``run`` consecutive CPU breaches, resolved at the first non-breach.
 
     Samples are de-duplicated (CPU maxed), NULL CPU samples skipped, and taken in
-    sampled_at order per instance. Runs of breaches are numbered by the count of
-    non-breaches before them (gaps and islands).
+    sampled_at order per instance. A run of breaches is numbered by the count of
+    non-breaches before it (gaps and islands). That running count is computed per
+    (instance, day) and offset by the counts of the instance's earlier days (a small
+    per-day table), so a busy instance spreads over its days and a run may cross
+    midnight. The non-breach that ends run r is the one that starts number r + 1.
     """
-    series = distinct_samples(samples, ["cpu_pct"]).filter(F.col("cpu_pct").isNotNull())
-    w = Window.partitionBy("instance_id").orderBy("sampled_at")
-    breach = F.col("cpu_pct") > threshold
-    marked = (series.withColumn("_breach", breach)
-              .withColumn("_run", F.sum(F.when(breach, 0).otherwise(1)).over(
-                  w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_next_at", F.lead("sampled_at").over(w)))
-    runs = (marked.filter("_breach")
+    series = (distinct_samples(samples, ["cpu_pct"]).filter(F.col("cpu_pct").isNotNull())
+              .withColumn("_day", F.to_date("sampled_at"))
+              .withColumn("_breach", F.col("cpu_pct") > threshold))
+    day_key = ["instance_id", "_day"]
+    in_day = Window.partitionBy(*day_key).orderBy("sampled_at").rowsBetween(Window.unboundedPreceding, 0)
+    local = series.withColumn("_local", F.sum(F.when(F.col("_breach"), 0).otherwise(1)).over(in_day))
+    per_day = series.groupBy(*day_key).agg(F.count_if(~F.col("_breach")).alias("_ok"))
+    earlier = Window.partitionBy("instance_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*day_key, F.coalesce(F.sum("_ok").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = local.join(offsets, day_key).withColumn("_run", F.col("_local") + F.col("_offset"))
+    runs = (numbered.filter("_breach")
             .groupBy("instance_id", "_run")
             .agg(F.count(F.lit(1)).alias("n_breaches"), F.max("cpu_pct").alias("peak_cpu"),
-                 F.sort_array(F.collect_list("sampled_at")).alias("_times"),
-                 F.max_by("_next_at", "sampled_at").alias("resolved_at")))
+                 F.sort_array(F.collect_list("sampled_at")).alias("_times")))
+    ends = (numbered.filter(~F.col("_breach"))
+            .select("instance_id", (F.col("_run") - 1).alias("_run"), F.col("sampled_at").alias("resolved_at")))
     return (runs.filter(F.col("n_breaches") >= run)
+            .join(ends, ["instance_id", "_run"], "left")
             .select("instance_id", F.try_element_at("_times", F.lit(run)).alias("fired_at"), "resolved_at",
                     "n_breaches", "peak_cpu"))
 
