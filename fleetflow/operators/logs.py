@@ -279,13 +279,27 @@ def approx_percentiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def error_incidents(events: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Bursts of events per instance: a new incident starts after more than ``gap`` of quiet.
 
-    Per-instance ordering is a window over event rows; an incident id is the running count
-    of gaps, and one grouping then summarises each incident.
+    Events are ordered per (instance, day); the first event of a day compares with the
+    last event of the instance's previous day with events (a small carried table). An
+    incident id is the running count of incident starts, offset by the starts of earlier
+    days, so an incident may cross midnight and one busy instance spreads over its days.
     """
-    w = Window.partitionBy("instance_id").orderBy("ts", "file_name", "line_no")
-    gap = F.timestamp_add("MINUTE", F.lit(gap_minutes), F.lag("ts").over(w))
-    starts = events.withColumn("_new", F.when(gap.isNull() | (F.col("ts") > gap), 1).otherwise(0))
-    numbered = starts.withColumn("_incident", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    order = ["ts", "file_name", "line_no"]
+    ev = events.filter(F.col("ts").isNotNull()).withColumn("_day", F.to_date("ts"))
+    day_key = ["instance_id", "_day"]
+    w = Window.partitionBy(*day_key).orderBy(*order)
+    day_last = ev.groupBy(*day_key).agg(F.max("ts").alias("_last"))
+    days = Window.partitionBy("instance_id").orderBy("_day")
+    carry = day_last.select(*day_key, F.lag("_last").over(days).alias("_prev_day_last"))
+    prev = F.coalesce(F.lag("ts").over(w), F.col("_prev_day_last"))
+    flagged = (ev.join(carry, day_key)
+               .withColumn("_new", F.when(prev.isNull() | (F.col("ts") > F.timestamp_add(
+                   "MINUTE", F.lit(gap_minutes), prev)), 1).otherwise(0)))
+    local = flagged.withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = flagged.groupBy(*day_key).agg(F.sum("_new").alias("_starts"))
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = starts.select(*day_key, F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = local.join(offsets, day_key).withColumn("_incident", F.col("_local") + F.col("_offset"))
     return (numbered.groupBy("instance_id", "_incident")
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
                  F.count(F.lit(1)).alias("n_events"),

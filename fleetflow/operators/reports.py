@@ -186,9 +186,27 @@ def amount_bands(current: DataFrame, width: int = 100) -> DataFrame:
 
 
 def orders_with_buyer_history(current: DataFrame) -> DataFrame:
-    """Each buyer's orders with the number of earlier orders and the previous order time."""
-    w = Window.partitionBy("buyer_id").orderBy("created_at", "order_id")
-    return (current.filter(F.col("buyer_id").isNotNull())
-            .select("order_id", "buyer_id", "created_at",
-                    (F.row_number().over(w) - 1).cast("bigint").alias("prior_orders"),
-                    F.lag("created_at").over(w).alias("prev_created_at")))
+    """Each buyer's orders with the number of earlier orders and the previous order time.
+
+    Orders are numbered per (buyer, creation month); the counts and the last order of the
+    buyer's earlier months are carried in through a small per-month table, so a buyer with
+    very many orders spreads over its months.
+    """
+    orders = (current.filter(F.col("buyer_id").isNotNull())
+              .select("order_id", "buyer_id", "created_at",
+                      F.trunc(F.to_date("created_at"), "month").alias("_month")))
+    key = ["buyer_id", "_month"]
+    w = Window.partitionBy(*key).orderBy("created_at", "order_id")
+    per_month = orders.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by("created_at", F.struct("created_at", "order_id")).alias("_last"))
+    months = Window.partitionBy("buyer_id").orderBy("_month")
+    carry = per_month.select(
+        *key, F.coalesce(F.sum("_n").over(months.rowsBetween(Window.unboundedPreceding, -1)),
+                         F.lit(0)).alias("_before"),
+        F.lag("_last").over(months).alias("_prev_month_last"))
+    numbered = orders.join(carry, key).select(
+        "order_id", "buyer_id", "created_at",
+        (F.row_number().over(w) - 1 + F.col("_before")).cast("bigint").alias("prior_orders"),
+        F.coalesce(F.lag("created_at").over(w), F.col("_prev_month_last")).alias("prev_created_at"))
+    return numbered
