@@ -34,10 +34,11 @@ def dml_update_stale_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_orders(spark, data_dir)
     stale = ((F.upper(F.trim(F.col("status"))) == "CREATED")
              & (F.col("created_at") < F.lit("2026-06-08 00:00:00").cast("timestamp_ntz")))
-    return tables.update_rows(current, stale, {
+    updated = tables.update_rows(current, stale, {
         "status": F.lit("CANCELLED"),
         "remark": F.concat(F.lit("auto-cancel, was "), F.col("status")),
     })
+    return updated.select(*cdc.IMAGE_COLUMNS)
 
 
 def dml_delete_old_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
