@@ -29,3 +29,12 @@ def test_no_cartesian_or_python_udf(spark, root, job):
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text
+
+
+def test_time_window_filter_reaches_the_scan(spark, root):
+    df = find_job("metric_rollup")(spark, f"{root}/sf0.001")
+    text = plan_text(df)
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "metric_samples" in line]
+    assert scans and any("PushedFilters: [" in s and "sampled_at" in s.split("PushedFilters: [")[1] for s in scans)
+    # only the gauges the rollup uses are read
+    assert all("disk_used_bytes" not in s.split("ReadSchema:")[1] for s in scans if "ReadSchema:" in s)
