@@ -1,18 +1,8 @@
-"""Ordering helpers: nearest-rank percentiles and "first row per key".
+"""Ordering helpers: "first row per key" and exact nearest-rank percentiles.
 
 Nearest rank is the smallest value with at least a share ``q`` of the group at or below it,
-so it is always a value that occurs in the data. Spark's ``percentile`` interpolates, so the
-exact form is built from a window: rows are numbered in value order inside each group (a
-sort that spills to disk, never an in-memory array of the group), and the percentile is the
-smallest value whose number reaches ``ceil(q * n)``.
-
-Usage::
-
-    ranked = with_value_rank(df, ["instance_id", "hour"], "cpu_pct")
-    ranked.groupBy("instance_id", "hour").agg(nearest_rank("cpu_pct", 0.95).alias("p95"))
-
-The grouping after ``with_value_rank`` reuses the window's partitioning, so it adds no
-shuffle.
+so it is always a value that occurs in the data (Spark's ``percentile`` interpolates).
+``exact_percentiles`` computes it without sorting any group on one task.
 """
 
 from __future__ import annotations
@@ -22,31 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RN = "_value_rn"
-_N = "_value_n"
-
-
-def with_value_rank(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add the row's rank by ``value`` (NULLs last) and the group's non-NULL count."""
-    ordered = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_last())
-    whole = Window.partitionBy(*keys)
-    return (df.withColumn(_RN, F.row_number().over(ordered))
-              .withColumn(_N, F.count(F.col(value)).over(whole)))
-
-
-def nearest_rank(value: str, q: float) -> Column:
-    """Aggregate over rows from ``with_value_rank``: the nearest-rank ``q`` percentile."""
-    target = F.greatest(F.ceil(F.lit(q) * F.col(_N)), F.lit(1))
-    return F.min(F.when(F.col(value).isNotNull() & (F.col(_RN) >= target), F.col(value)))
-
-
-def approx_rank(col: str, q: float, accuracy: int = 10_000) -> Column:
-    """Approximate percentile: an actual value whose rank is within n/accuracy of q*n.
-
-    A mergeable sketch with partial aggregation, for groups too large to sort.
-    """
-    return F.percentile_approx(F.col(col), q, accuracy)
-
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key by ``order`` (give a total order for a deterministic result).

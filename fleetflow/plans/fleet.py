@@ -99,12 +99,10 @@ def instance_activity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
            .select("instance_id", F.lit(False).alias("inv"), "s", zero.alias("q"), zero.alias("e")))
     slow = (slow_records(spark, data_dir).groupBy("instance_id").agg(F.count(F.lit(1)).alias("q"))
             .select("instance_id", F.lit(False).alias("inv"), zero.alias("s"), "q", zero.alias("e")))
-    err = (error_events(spark, data_dir).filter(F.col("severity") == "ERROR")
-           .groupBy("instance_id").agg(F.count(F.lit(1)).alias("e"))
+    err = (error_events(spark, data_dir).groupBy("instance_id")
+           .agg(F.count_if(F.col("severity") == "ERROR").alias("e"))
            .select("instance_id", F.lit(False).alias("inv"), zero.alias("s"), zero.alias("q"), "e"))
-    seen = (error_events(spark, data_dir).select("instance_id").distinct()
-            .select("instance_id", F.lit(False).alias("inv"), zero.alias("s"), zero.alias("q"), zero.alias("e")))
-    return (inv.unionByName(smp).unionByName(slow).unionByName(err).unionByName(seen)
+    return (inv.unionByName(smp).unionByName(slow).unionByName(err)
             .groupBy("instance_id")
             .agg(F.bool_or("inv").alias("in_inventory"), F.sum("s").alias("n_samples"),
                  F.sum("q").alias("n_slow"), F.sum("e").alias("n_errors")))

@@ -117,13 +117,16 @@ class MergeOnReadTable:
         self.resolve = resolve
         self.compact_every = compact_every
 
-    def _commits(self) -> list[tuple[int, str, str]]:
+    _LOG_SCHEMA = "batch_id bigint, path string, kind string, outputs string"
+
+    def _log(self) -> list:
         try:
-            rows = (self.spark.read.schema("batch_id bigint, path string, kind string")
-                    .parquet(f"{self.root}/_commits").collect())
+            return self.spark.read.schema(self._LOG_SCHEMA).parquet(f"{self.root}/_commits").collect()
         except AnalysisException:
             return []
-        return sorted((r["batch_id"], r["kind"] != "base", r["path"]) for r in rows)
+
+    def _commits(self) -> list[tuple[int, bool, str]]:
+        return sorted((r["batch_id"], r["kind"] != "base", r["path"]) for r in self._log())
 
     def _live_paths(self) -> tuple[list[str], int]:
         """Paths to read (latest base, then later deltas) and deltas since that base."""
@@ -151,13 +154,15 @@ class MergeOnReadTable:
         return self.resolve(self.raw())
 
     def side_output(self, name: str, schema: T.StructType) -> DataFrame:
-        paths = [p for _, is_delta, p in self._commits() if is_delta]
+        """Rows written under ``name`` by every committed batch that wrote it."""
+        paths = sorted(r["path"] for r in self._log()
+                       if r["kind"] == "delta" and name in (r["outputs"] or "").split(","))
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{p}/{name}" for p in paths])
 
-    def _register(self, batch_id: int, path: str, kind: str) -> None:
-        (self.spark.createDataFrame([(batch_id, path, kind)], "batch_id bigint, path string, kind string")
+    def _register(self, batch_id: int, path: str, kind: str, outputs: str = "") -> None:
+        (self.spark.createDataFrame([(batch_id, path, kind, outputs)], self._LOG_SCHEMA)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
     def commit(self, batch_id: int, delta: DataFrame,
@@ -171,7 +176,7 @@ class MergeOnReadTable:
         rows.select(*self.schema.fieldNames()).write.parquet(f"{path}/table")
         for name, df in (side_outputs or {}).items():
             df.write.parquet(f"{path}/{name}")
-        self._register(batch_id, path, "delta")
+        self._register(batch_id, path, "delta", ",".join(side_outputs or {}))
         _, deltas = self._live_paths()
         if deltas >= self.compact_every:
             self.compact()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetflow.functions.decimals import half_up_ratio
-from fleetflow.functions.ranks import nearest_rank, with_value_rank
+from fleetflow.functions.ranks import exact_percentiles
 from fleetflow.operators import backup, tables
 
 SCHEMA = "order_id bigint, status string, amount decimal(18,2), note string, at timestamp_ntz"
@@ -85,8 +85,7 @@ def test_half_up_ratio(spark, num, den, digits, expected):
 def test_nearest_rank(spark):
     df = spark.createDataFrame([(1, float(v)) for v in [5, 1, 4, 2, 3]] + [(1, None), (2, None)],
                                "g int, v double")
-    out = (with_value_rank(df, ["g"], "v").groupBy("g")
-           .agg(nearest_rank("v", 0.5).alias("p50"), nearest_rank("v", 0.95).alias("p95")))
+    out = exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95})
     got = {r["g"]: (r["p50"], r["p95"]) for r in out.collect()}
     assert got == {1: (3.0, 5.0), 2: (None, None)}
 
@@ -94,7 +93,6 @@ def test_nearest_rank(spark):
 def test_exact_percentiles_on_a_hot_group_with_ties(spark):
     import math
     import random
-    from fleetflow.functions.ranks import exact_percentiles
     rnd = random.Random(3)
     rows = ([("hot", rnd.randint(0, 50)) for _ in range(30000)] + [("cold", rnd.randint(0, 10**9)) for _ in range(37)]
             + [("one", 5), ("nul", None), (None, 2), (None, 1)])

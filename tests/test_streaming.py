@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fleetflow.operators import cdc
 from fleetflow.sources.tables import SCHEMAS, read_table
 from fleetflow.streaming import jobs
-from fleetflow.streaming.state import VersionedTable
+from fleetflow.streaming.state import MergeOnReadTable, VersionedTable
 
 from compare import normalise
 
@@ -35,6 +35,10 @@ def test_cdc_stream_restart_equals_batch(spark, root):
     result = jobs.cdc_stream_sync(spark, landing, snapshot, f"{work}/job")
     batch = cdc.apply_changes(cdc.snapshot_base(snapshot), cdc.change_copies(messages))
     assert normalise(r for r in result.collect()) == normalise(r for r in batch.collect())
+    state = MergeOnReadTable(spark, f"{work}/job/state", cdc.base_events(cdc.snapshot_base(snapshot)).schema,
+                             lambda rows: rows)
+    quarantined = state.side_output("quarantine", cdc.reject_messages(messages).schema)
+    assert quarantined.count() == cdc.reject_messages(messages).count()
 
 
 def test_replayed_batch_is_skipped(spark):
