@@ -4,10 +4,8 @@ Every message, order and value below is made up for the test.
 """
 
 import json
-import random
 from datetime import datetime
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -5,8 +5,6 @@ import math
 import tempfile
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from fleetflow.operators import logs
 from fleetflow.plans.logs import slow_records
 from fleetflow.sources.logfiles import read_log_lines

@@ -2,10 +2,11 @@
 
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetflow.operators import cdc
-from fleetflow.sources.tables import SCHEMAS, read_table
+from fleetflow.sources.tables import read_table
 from fleetflow.streaming import jobs
 from fleetflow.streaming.state import MergeOnReadTable, VersionedTable
 
@@ -13,9 +14,8 @@ from compare import normalise
 
 
 def land_parts(df, folder, n, order):
-    """Write ``df`` as ``n`` separately landed folders' worth of files, one at a time."""
-    parts = df.withColumn("_part", F.ntile(n).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(*order))).cache()
+    """Land ``df`` in ``folder`` as ``n`` files written one after another, in ``order``."""
+    parts = df.withColumn("_part", F.ntile(n).over(Window.orderBy(*order))).cache()
     for i in range(1, n + 1):
         parts.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(folder)
     parts.unpersist()
