@@ -34,11 +34,19 @@ def partition_sync(df: DataFrame, target: str, partition_cols: Sequence[str]) ->
     Partitions absent from ``df`` keep their rows. Running the same input twice leaves
     the same table (dynamic partition overwrite is idempotent per partition).
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.write.mode("overwrite").partitionBy(*partition_cols).parquet(target))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(target))
     return read_back(df, target)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict, mode: str = "append",
+               batch_size: int = 10_000, n_connections: int | None = None) -> None:
+    """Write ``df`` into a database table over JDBC, one connection per partition.
+
+    ``n_connections`` caps the writers (by coalescing partitions) so a large DataFrame
+    does not open more connections than the database accepts.
+    """
+    out = df.coalesce(n_connections) if n_connections else df
+    props = dict(properties)
+    props.setdefault("batchsize", str(batch_size))
+    out.write.jdbc(url, table, mode=mode, properties=props)

@@ -109,3 +109,14 @@ def test_exact_percentiles_on_a_hot_group_with_ties(spark):
         vs.sort()
         for name, q in qs.items():
             assert out[g][name] == vs[max(math.ceil(q * len(vs)), 1) - 1], (g, name)
+
+
+def test_partition_sync_replaces_only_present_partitions(spark):
+    from fleetflow.sources.sinks import partition_sync
+    target = tempfile.mkdtemp(prefix="sync-test-") + "/t"
+    first = spark.createDataFrame([("2026-05", 1), ("2026-06", 2)], "order_month string, n bigint")
+    partition_sync(first, target, ["order_month"])
+    second = spark.createDataFrame([("2026-06", 5), ("2026-07", 7)], "order_month string, n bigint")
+    partition_sync(second, target, ["order_month"])
+    again = partition_sync(second, target, ["order_month"])
+    assert sorted(tuple(r) for r in again.collect()) == [("2026-05", 1), ("2026-06", 5), ("2026-07", 7)]

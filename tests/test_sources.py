@@ -10,6 +10,8 @@ from fleetflow.plans.logs import slow_records
 from fleetflow.sources.logfiles import read_log_lines
 from fleetflow.sources.tables import SCHEMAS, read_table, table_scan
 
+from pyspark.sql import functions as F
+
 from compare import normalise
 
 SLOW_LOG = """/usr/sbin/server, started with:
@@ -73,3 +75,27 @@ def test_approx_percentiles_within_rank_error(spark, root):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks, (inst, col)
             assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n + 1, (inst, col)
+
+
+def test_validated_load_into_a_jdbc_table(spark):
+    # an embedded in-memory database inside this test's JVM: no server and no port
+    import uuid
+    from decimal import Decimal
+
+    from fleetflow.sources.loads import validated_load
+    from fleetflow.sources.sinks import write_jdbc
+
+    url = f"jdbc:derby:memory:load_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.createDataFrame(
+        [(i, "PAID" if i % 10 else None, Decimal("1.50")) for i in range(1, 41)],
+        "order_id bigint, status string, amount decimal(18,2)")
+    rules = [("status is NULL", F.col("status").isNull())]
+    quarantine = tempfile.mkdtemp(prefix="quarantine-test-") + "/q"
+    refused = validated_load(rows, rules, None, quarantine, 0.05,
+                             write_target=lambda df: write_jdbc(df, url, "ORDERS", props))
+    assert tuple(refused.first()) == (40, 0, 4, False)
+    ok = validated_load(rows, rules, None, quarantine + "2", 0.2,
+                        write_target=lambda df: write_jdbc(df, url, "ORDERS", props, n_connections=2))
+    assert tuple(ok.first()) == (40, 36, 4, True)
+    assert spark.read.jdbc(url, "ORDERS", properties=props).count() == 36
