@@ -25,6 +25,24 @@ def shard_split(df: DataFrame, key: str, current_table: str) -> DataFrame:
         "moved", ~F.col("target_table").eqNullSafe(F.col(current_table)))
 
 
+def cluster_by_shard(assigned: DataFrame, key: str, n_tables: int = 64,
+                     writers_per_shard: int | None = None) -> DataFrame:
+    """Group rows by target shard before a folder-per-shard write.
+
+    Without this, every task writes a file into every shard folder it has rows for (up to
+    ``n_tables`` small files per task). Hashing on (shard, key-derived salt) gives each
+    shard ``writers_per_shard`` writers (default: shuffle partitions / shards, at least
+    one), so a shard is written as a few large files, and the salt spreads a large shard
+    over several tasks.
+    """
+    spark = assigned.sparkSession
+    if writers_per_shard is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        writers_per_shard = max(1, partitions // n_tables)
+    salt = F.pmod(F.floor(F.col(key) / n_tables), F.lit(writers_per_shard))
+    return assigned.repartition(n_tables * writers_per_shard, F.col("target_table"), salt)
+
+
 def shard_merge_check(snapshot: DataFrame, key: str = "order_id") -> DataFrame:
     """Keys found in more than one shard table, with the copy a merge would keep."""
     kept = keep_first(snapshot, [key], [F.col("updated_at").desc_nulls_last(),

@@ -66,7 +66,8 @@ def shard_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every current order to its shard by the modulo rule; one folder per shard."""
     assigned = sharding.shard_split(current_orders(spark, data_dir), "order_id", "shard_table")
     out = new_run_dir(spark, "shard_split")
-    written = write_table(assigned, f"{out}/shards", partition_by=["target_db", "target_table"])
+    written = write_table(sharding.cluster_by_shard(assigned, "order_id"), f"{out}/shards",
+                          partition_by=["target_db", "target_table"])
     return written.select("order_id", "target_db", "target_table", "moved")
 
 
