@@ -26,7 +26,8 @@ from fleetflow.operators import cdc, logs, monitoring, replication
 from fleetflow.sources.sinks import write_table
 from fleetflow.sources.tables import SCHEMAS
 from fleetflow.streaming.state import (MARKER, MergeOnReadTable, VersionedTable, first_per_key,
-                                       latest_batch_per_group, run_available, with_group_markers)
+                                       latest_batch_per_group, newest_batch_per_group, run_available,
+                                       with_group_markers)
 
 COMPACT_EVERY = 10
 
@@ -114,28 +115,53 @@ def slowlog_ingest_stream(spark: SparkSession, lines_dir: str, out_root: str,
                           files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Parse newly shipped slow-log lines into the statements table, continuously.
 
-    Lines are kept in an append-only log (one committed folder per batch). A batch
-    re-parses only the files it touched, from all their lines so far, and appends those
-    files' statements; readers keep, per file, the statements of the newest batch that
-    parsed it. A record still open at a file's end is replaced when more of it arrives.
-    Files shipped twice or late are de-duplicated by (instance, file, line).
+    State per file is its open tail: the lines from its last record start on. A batch
+    parses, per touched file, the tail plus the batch's lines at or after the tail's start,
+    and upserts the records by (file, start line); record starts are only ever added, so
+    an upsert never leaves a stale record behind. Lines below a file's tail are checked
+    against the append-only line log: copies (a file shipped twice) are skipped, and a
+    genuinely new earlier line sends that file to a full re-parse from the log. In the
+    common case a batch therefore reads only its own lines and the tails, not the log.
+    Statements are committed before tails, so a replay after a crash between the two
+    parses the same input again.
     """
     lines_schema = SCHEMAS["slowlog_lines"]
+    key = logs.FILE_KEY
     line_log = VersionedTable(spark, f"{out_root}/lines", lines_schema, mode="log")
     empty = logs.parse_slow_log(spark.createDataFrame([], lines_schema)).select(*logs.SLOW_RECORD_COLUMNS)
-    statements = MergeOnReadTable(spark, f"{out_root}/statements", _with_marker_field(empty.schema),
-                                  latest_batch_per_group(logs.FILE_KEY), compact_every)
+    statements = MergeOnReadTable(spark, f"{out_root}/statements", empty.schema,
+                                  first_per_key(key + ["start_line"], [F.col("_batch").desc()]),
+                                  compact_every)
+    tails = MergeOnReadTable(spark, f"{out_root}/tails", lines_schema,
+                             newest_batch_per_group(key), compact_every)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier_log = line_log.current()
         line_log.commit(batch_id, lambda _: batch)
-        touched = batch.select(*logs.FILE_KEY).distinct()
-        touched_lines = line_log.current().join(touched, logs.FILE_KEY, "left_semi")
-        parsed = logs.parse_slow_log(touched_lines).select(*logs.SLOW_RECORD_COLUMNS)
-        statements.commit(batch_id, with_group_markers(parsed, touched, logs.FILE_KEY))
+        touched = batch.select(*key).distinct()
+        old_tail = tails.current().join(touched, key, "left_semi").drop("_batch")
+        tail_start = old_tail.groupBy(*key).agg(F.min("line_no").alias("_from"))
+        placed = batch.join(tail_start, key, "left")
+        ahead = placed.filter(F.col("_from").isNull() | (F.col("line_no") >= F.col("_from"))).drop("_from")
+        behind = placed.filter(F.col("line_no") < F.col("_from")).drop("_from")
+        novel = behind.join(earlier_log, logs.LINE_KEY, "left_anti")
+        full_files = novel.select(*key).distinct()
+        tail_files = touched.join(full_files, key, "left_anti")
+        tail_lines = (old_tail.join(tail_files, key, "left_semi")
+                      .unionByName(ahead.join(tail_files, key, "left_semi")))
+        full_lines = line_log.current().join(full_files, key, "left_semi")
+        lines = tail_lines.unionByName(full_lines)
+        parsed = logs.parse_slow_log(lines).select(*logs.SLOW_RECORD_COLUMNS)
+        last_start = parsed.groupBy(*key).agg(F.max("start_line").alias("_last"))
+        new_tail = (lines.join(last_start, key, "left")
+                    .filter(F.col("_last").isNull() | (F.col("line_no") >= F.col("_last"))).drop("_last")
+                    .dropDuplicates(logs.LINE_KEY))
+        statements.commit(batch_id, parsed)
+        tails.commit(batch_id, new_tail)
 
     run_available(_stream(spark, lines_dir, lines_schema, files_per_batch), on_batch,
                   f"{out_root}/checkpoint")
-    return _public(statements.current())
+    return statements.current().drop("_batch")
 
 
 def slow_alert_stream(spark: SparkSession, statements_dir: str, out_root: str,

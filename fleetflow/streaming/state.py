@@ -214,6 +214,15 @@ def latest_batch_per_group(group_keys: Sequence[str]) -> Callable[[DataFrame], D
     return resolve
 
 
+def newest_batch_per_group(group_keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Resolution: per group, the rows of the newest batch that wrote the group. For tables
+    where every write to a group is non-empty (no markers needed)."""
+    def resolve(rows: DataFrame) -> DataFrame:
+        newest = F.max("_batch").over(Window.partitionBy(*group_keys))
+        return rows.withColumn("_newest", newest).filter(F.col("_batch") == F.col("_newest")).drop("_newest")
+    return resolve
+
+
 def with_group_markers(rows: DataFrame, touched: DataFrame, group_keys: Sequence[str]) -> DataFrame:
     """``rows`` plus one marker row per touched group (other columns NULL)."""
     data = rows.withColumn(MARKER, F.lit(False))

@@ -72,3 +72,18 @@ def test_cdc_stream_with_compaction_equals_batch(spark, root):
     result = jobs.cdc_stream_sync(spark, f"{work}/landing", snapshot, f"{work}/job", compact_every=2)
     batch = cdc.apply_changes(cdc.snapshot_base(snapshot), cdc.change_copies(messages))
     assert normalise(r for r in result.collect()) == normalise(r for r in batch.collect())
+
+
+def test_slowlog_ingest_with_copies_and_compaction_equals_batch(spark, root):
+    from fleetflow.operators import logs
+    data = f"{root}/odd"
+    lines = read_table(spark, data, "slowlog_lines")
+    work = tempfile.mkdtemp(prefix="ingest-test-")
+    # lines of each file in order, cut into 6 landings; then one file shipped again
+    land_parts(lines, f"{work}/landing", 6, ["instance_id", "file_name", "line_no"])
+    first_file = lines.select("instance_id", "file_name").orderBy("instance_id", "file_name").first()
+    again = lines.filter((F.col("instance_id") == first_file[0]) & (F.col("file_name") == first_file[1]))
+    again.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+    out = jobs.slowlog_ingest_stream(spark, f"{work}/landing", f"{work}/job", compact_every=2)
+    batch = logs.parse_slow_log(lines).select(*logs.SLOW_RECORD_COLUMNS)
+    assert normalise(r for r in out.collect()) == normalise(r for r in batch.collect())
