@@ -6,7 +6,9 @@ import pytest
 from fleetflow.plans import find_job
 
 BATCH_JOBS = ["cdc_sync_report", "slowlog_digest", "metric_rollup", "replication_gaps",
-              "index_redundancy", "bottleneck_attribution", "table_diff", "config_drift"]
+              "index_redundancy", "bottleneck_attribution", "table_diff", "config_drift",
+              "approx_distinct_buyers", "replication_lag", "shops_above_average", "hot_key_changes",
+              "index_drift", "fleet_health_daily", "change_capture_delay", "shard_balance"]
 
 
 def plan_text(df):
