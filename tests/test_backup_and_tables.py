@@ -120,3 +120,28 @@ def test_partition_sync_replaces_only_present_partitions(spark):
     partition_sync(second, target, ["order_month"])
     again = partition_sync(second, target, ["order_month"])
     assert sorted(tuple(r) for r in again.collect()) == [("2026-05", 1), ("2026-06", 5), ("2026-07", 7)]
+
+
+def _table_rows(draw_rows):
+    return [(k, s, None if a is None else Decimal(a) / 100, n, None) for k, s, a, n in draw_rows]
+
+
+def test_restore_round_trip_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.integers(0, 12), st.sampled_from(["PAID", "DONE", None, ""]),
+                    st.one_of(st.none(), st.integers(-500, 500)), st.sampled_from([None, "x", "N"]))
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(row, max_size=10, unique_by=lambda r: r[0]),
+           st.lists(row, max_size=10, unique_by=lambda r: r[0]))
+    def round_trip(old, new):
+        root = tempfile.mkdtemp(prefix="backup-prop-")
+        v1, v2 = rows(spark, _table_rows(old)), rows(spark, _table_rows(new))
+        backup.backup_full(v1, root, 1)
+        backup.backup_incremental(backup.read_backup(v1, root, 1), v2, ["order_id"], root, 2)
+        restored = backup.restore(root, backup.read_backup(v1, root, 1), ["order_id"], [2], f"{root}/r")
+        assert sorted(map(tuple, restored.collect()), key=repr) == sorted(map(tuple, v2.collect()), key=repr)
+
+    round_trip()
