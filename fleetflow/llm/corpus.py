@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.session import checkpoint_dir, ship_package
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.llm import packing, quality_rules, token_files
-from fleetflow.llm.corpus import read_corpus
+from fleetflow.llm import (
+    near_vectors,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    token_files,
+)
+from fleetflow.llm.corpus import bucket_of, read_corpus
 from fleetflow.llm.tokens import tokenizer_path
 
 
@@ -28,3 +35,27 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                           tokenizer_path(), end_id=2)
     return token_files.read_token_files(files).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of near duplicates it is in."""
+    found = simhash.near_duplicates(read_corpus(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias(
+        "fingerprint"), F.col("component").alias("component_id"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's near duplicates of its label, and whether it stands for its group."""
+    found = near_vectors.near_duplicates(read_corpus(spark, data_dir, "embeddings"))
+    return found.withColumnRenamed("component", "component_id")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned from three quarters of the labelled ones."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = bucket_of(F.col("doc_id"), 4) == 2
+    model = quality_classifier.train(
+        docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return quality_classifier.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= quality_classifier.KEEP_SCORE).cast("int").alias("predicted"))

@@ -60,7 +60,7 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     """
     if not len(start):
         return np.empty(0, np.uint64)
-    raised, lowered = powers(max(23, len(data).bit_length()))
+    raised, lowered = powers(max(22, len(data).bit_length()))
     cuts = np.stack((start, end), axis=1).ravel()
     sums = np.add.reduceat(BYTE_CODES[data] * raised[:len(data)],
                            cuts[:-1] if cuts[-1] == len(data) else cuts)[::2]
