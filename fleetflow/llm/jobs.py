@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.llm import (
+    licenses,
     near_vectors,
     packing,
     quality_classifier,
@@ -59,3 +60,10 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= quality_classifier.KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    found = licenses.find_licenses(read_corpus(spark, data_dir, "documents"))
+    return found.withColumnsRenamed({"n_exact": "n_base", "exact_labels": "base_labels"}
+                                    ).drop("spans")
