@@ -9,6 +9,7 @@ from fleetflow.llm import (
     licenses,
     near_vectors,
     packing,
+    personal_data,
     quality_classifier,
     quality_rules,
     simhash,
@@ -67,3 +68,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     found = licenses.find_licenses(read_corpus(spark, data_dir, "documents"))
     return found.withColumnsRenamed({"n_exact": "n_base", "exact_labels": "base_labels"}
                                     ).drop("spans")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in each document, with counts and a digest of the fixed kinds."""
+    found = personal_data.find_personal_data(read_corpus(spark, data_dir, "documents"))
+    counts = [personal_data.count_of(F.col("base"), kind).alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"))
