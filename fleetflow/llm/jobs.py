@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.llm import (
+    language_model,
     licenses,
     near_vectors,
     packing,
@@ -78,3 +79,13 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
         personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a model of four fifths of all documents."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = bucket_of(F.col("doc_id"), 5) == 1
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
