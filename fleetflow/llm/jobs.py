@@ -13,6 +13,7 @@ from fleetflow.llm import (
     personal_data,
     quality_classifier,
     quality_rules,
+    segmentation,
     simhash,
     token_files,
 )
@@ -89,3 +90,14 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three sampled segmentations of each document, with digests of the ids and of the text
+    that they decode to."""
+    path = tokenizer_path(name=segmentation.MODEL_FILE)
+    drawn = segmentation.sample_segmentations(read_corpus(spark, data_dir, "documents"), path)
+    sized = drawn.withColumns({"n_tokens": (F.octet_length("ids") / 4).cast("long"),
+                               "ids_crc32": F.crc32("ids")})
+    return segmentation.decode_ids(sized, path).withColumn(
+        "text_crc32", F.crc32(F.col("text").cast("binary"))).drop("text")
