@@ -65,10 +65,11 @@ class Pieces:
         names = [p.id_to_piece(i) for i in ids]
         sizes = np.array([len(name) for name in names])
         points, start = characters(names)
+        sums = running_sums(points)
         keys = np.empty(len(ids), np.uint64)
         for size in np.unique(sizes):
             some = sizes == size
-            keys[some] = self.hashes(points, int(size))[start[some]]
+            keys[some] = hashes(sums, start[some], int(size))
         order = np.argsort(keys)
         total = np.log(len(ids)) + 1
         self.longest = int(sizes.max())
@@ -76,13 +77,18 @@ class Pieces:
         self.weights = -np.log((order + 2) * total)
         self.rare = float(-np.log((len(ids) + 2) * total))
 
-    @staticmethod
-    def hashes(points: np.ndarray, size: int) -> np.ndarray:
-        """A hash of the ``size`` characters from each place on."""
-        raised, lowered = powers(max(22, len(points).bit_length()))
-        sums = np.concatenate(([np.uint64(0)], np.cumsum(
-            mix(points + np.uint64(1)) * raised[:len(points)], dtype=np.uint64)))
-        return mix((sums[size:] - sums[:-size]) * lowered[:len(sums) - size])
+
+def running_sums(points: np.ndarray) -> np.ndarray:
+    """Sums of the characters' codes, each weighted by its place, up to every place."""
+    raised, _ = powers(max(22, len(points).bit_length()))
+    return np.concatenate(([np.uint64(0)], np.cumsum(
+        mix(points + np.uint64(1)) * raised[:len(points)], dtype=np.uint64)))
+
+
+def hashes(sums: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` characters from each place on."""
+    _, lowered = powers(max(22, (len(sums) - 1).bit_length()))
+    return (sums[at + size] - sums[at]) * lowered[at]
 
 
 @lru_cache(maxsize=1)
@@ -107,13 +113,13 @@ class Lattice(NamedTuple):
 def lattice(pieces: Pieces, units: list[str]) -> Lattice:
     """Build the lattices of all units together, from their ends to their starts."""
     points, start = characters(units)
-    inside = points != 0
+    sums, inside = running_sums(points), points != 0
     ends = np.flatnonzero(~inside)
     to_end = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(points))
     node, size, piece, weight = [], [], [], []
     for length in range(1, min(pieces.longest, int(to_end.max(initial=0))) + 1):
         at = np.flatnonzero(to_end >= length)
-        keys = pieces.hashes(points, length)[at]
+        keys = hashes(sums, at, length)
         found = np.minimum(np.searchsorted(pieces.keys, keys), len(pieces.keys) - 1)
         known = pieces.keys[found] == keys
         node.append(at[known])
