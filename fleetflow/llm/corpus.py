@@ -61,11 +61,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str,
 
 
 def map_text(df: DataFrame, column: str, schema: str,
-             function: Callable[[pa.RecordBatch], pa.RecordBatch | None]) -> DataFrame:
+             function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
+             max_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply a function to every slice of rows in turn; it returns the rows to keep."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, column):
+        for part in text_slices(batches, column, max_bytes):
             result = function(part)
             if result is not None and result.num_rows:
                 yield result

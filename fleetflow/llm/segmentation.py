@@ -30,6 +30,7 @@ from fleetflow.llm.words import mix, powers
 
 MODEL_FILE = "piece_bpe_32k.model"
 UNIT = re.compile("▁+[^▁]*|[^▁]+")  # pieces never hold a word border behind another character
+SLICE_BYTES = 1 << 20  # a lattice takes some hundred times the room of its text
 PIECE_LIMIT = 64  # characters; a node has at most one edge for each length
 STEP, LAYER = np.uint64(0xD1342543DE82EF95), np.uint64(0xA0761D6478BD642F)
 
@@ -297,7 +298,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 3,
             "ids": pa.array(ids, pa.binary()), "log_prob": log_prob, "inclusion": inclusion})
 
     return map_text(rows, "text", f"id {kind}, sample int, ids binary, log_prob double, "
-                    "inclusion double", run).withColumnRenamed("id", id_column)
+                    "inclusion double", run, SLICE_BYTES).withColumnRenamed("id", id_column)
 
 
 def decode_ids(rows: DataFrame, model_file: str, ids_column: str = "ids") -> DataFrame:
