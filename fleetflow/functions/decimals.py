@@ -27,6 +27,8 @@ def half_up_ratio(num: Column, den: Column, digits: int) -> Column:
     """
     n = _whole(num, 2 + digits)
     d = _whole(den, 2)
-    q = F.floor((F.lit(2) * F.abs(n) + F.abs(d)) / (F.lit(2) * F.abs(d)))
+    # taking the remainder away first leaves a division without a rest, which never rounds
+    top, base = F.lit(2) * F.abs(n) + F.abs(d), F.lit(2) * F.abs(d)
+    q = F.floor((top - F.when(d != 0, F.pmod(top, base))) / F.when(d != 0, base))
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     return F.when(d != 0, signed.cast(_WHOLE) / F.lit(10 ** digits)).cast(f"decimal(38,{digits})")

@@ -25,18 +25,17 @@ from pyspark.sql import types as T
 
 from fleetflow.functions.ranks import keep_first
 from fleetflow.functions.timecols import bucket_start, millis_to_ntz
+from fleetflow.session import materialised
 
 _ROW_MAP = T.MapType(T.StringType(), T.StringType(), True)
 
+# Only the fields that jobs use: an odd value in any other must not reject a change.
 PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
     T.StructField("database", T.StringType()),
     T.StructField("table", T.StringType()),
-    T.StructField("pkNames", T.ArrayType(T.StringType())),
     T.StructField("isDdl", T.BooleanType()),
     T.StructField("type", T.StringType()),
     T.StructField("es", T.LongType()),
-    T.StructField("ts", T.LongType()),
     T.StructField("serverId", T.LongType()),
     T.StructField("site", T.StringType()),
     T.StructField("binlog", T.StringType()),
@@ -364,14 +363,13 @@ def hot_keys(changes: DataFrame, key: str = "shop_id", top: int = 10) -> DataFra
     counts = (changes.groupBy(key)
               .agg(F.count(F.lit(1)).alias("n_changes"),
                    F.count_distinct("order_id").alias("n_orders")))
-    # The total is summed over the per-key counts (one row per key), so the changes are
-    # read once.
-    with_total = counts.withColumn("_total", F.sum("n_changes").over(Window.partitionBy()))
-    ranked = with_total.orderBy(F.col("n_changes").desc(), F.col(key).asc_nulls_last()).limit(top)
+    counts = materialised(counts)
+    total = counts.agg(F.sum("n_changes")).scalar()
+    ranked = counts.orderBy(F.col("n_changes").desc(), F.col(key).asc_nulls_last()).limit(top)
     w = Window.orderBy(F.col("n_changes").desc(), F.col(key).asc_nulls_last())
     return ranked.select(
         F.row_number().over(w).cast("int").alias("rank"), key, "n_changes", "n_orders",
-        (F.col("n_changes").cast("double") / F.col("_total")).alias("share"))
+        (F.col("n_changes").cast("double") / total).alias("share"))
 
 
 def capture_delay(messages: DataFrame) -> DataFrame:

@@ -101,6 +101,36 @@ CYCLE_SCHEMA = ("instance_id bigint, snapshot_at timestamp_ntz, members array<bi
                 "cycle_len int, locked_tables array<string>")
 
 
+def edges_on_cycles(succ: dict[int, list[int]]) -> dict[int, list[int]]:
+    """The edges whose two ends reach each other. Only these can be part of a cycle, so a long
+    queue without a deadlock leaves nothing to search."""
+    def finished(graph: dict[int, list[int]], starts, group: dict[int, int]) -> list[int]:
+        order = []
+        for start in starts:
+            if start in group:
+                continue
+            group[start] = start
+            stack = [(start, iter(graph.get(start, ())))]
+            while stack:
+                node, rest = stack[-1]
+                following = next((n for n in rest if n not in group), None)
+                if following is None:
+                    order.append(stack.pop()[0])
+                else:
+                    group[following] = start
+                    stack.append((following, iter(graph.get(following, ()))))
+        return order
+
+    back: dict[int, list[int]] = {}
+    for node, others in succ.items():
+        for other in others:
+            back.setdefault(other, []).append(node)
+    group: dict[int, int] = {}
+    finished(back, reversed(finished(succ, sorted(succ), {})), group)
+    kept = {node: [n for n in others if group[n] == group[node]] for node, others in succ.items()}
+    return {node: others for node, others in kept.items() if others}
+
+
 def _cycles_of_snapshot(edges: pd.DataFrame) -> pd.DataFrame:
     """Every simple cycle of one snapshot, each once, starting from its smallest member.
 
@@ -115,6 +145,7 @@ def _cycles_of_snapshot(edges: pd.DataFrame) -> pd.DataFrame:
         table_of[(w, b)] = t
     for k in succ:
         succ[k] = sorted(set(succ[k]))
+    succ = edges_on_cycles(succ)
     rows = []
     for start in sorted(succ):
         stack = [(start, iter(succ.get(start, ())))]

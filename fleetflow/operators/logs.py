@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetflow.functions.texts import stripped
+from fleetflow.session import materialised
 from fleetflow.functions.fingerprint import statement_fingerprint
 from fleetflow.functions.ranks import exact_percentiles
 from fleetflow.functions.timecols import ntz_literal
@@ -149,15 +151,15 @@ def slow_digest(fingerprinted: DataFrame, top: int = 20) -> DataFrame:
                       F.sum("rows_sent").alias("_sent"),
                       F.count_distinct("instance_id").alias("n_instances"),
                       F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")])
-    # The grand total is taken over the per-shape aggregate (one row per shape), which
-    # avoids a second pass over the statements.
-    shares = per_shape.withColumn("_grand", F.sum("total_time_s").over(Window.partitionBy()))
+    # the totals per shape are written once and read for the grand total and the ranking
+    shapes = materialised(per_shape)
+    grand = shapes.agg(F.sum("total_time_s")).scalar()
     order = [F.col("total_time_s").desc_nulls_last(), F.col("fp_hash").asc()]
-    top_rows = shares.orderBy(*order).limit(top)
+    top_rows = shapes.orderBy(*order).limit(top)
     return top_rows.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "fp_hash", "fingerprint", "calls", "total_time_s", "avg_time_s", "p95_time_s",
-        "max_time_s", (F.col("total_time_s") / F.col("_grand")).alias("time_share"),
+        "max_time_s", (F.col("total_time_s") / grand).alias("time_share"),
         F.when(F.col("_sent") != 0, F.col("_examined") / F.col("_sent")).alias("examined_per_sent"),
         "n_instances", "first_seen", "last_seen")
 
@@ -233,7 +235,7 @@ def slow_bands(records: DataFrame) -> DataFrame:
 
 def normalised_cluster(col: str = "cluster_name") -> Column:
     """Cluster key: surrounding white space removed, lower-cased."""
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(stripped(col))
 
 
 def slow_by_cluster(records: DataFrame, instances: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetflow.functions.texts import stripped
 from fleetflow.functions.ranks import exact_percentiles, keep_first
 from fleetflow.functions.timecols import bucket_start, epoch_micros, micros_between, ntz_literal
 
@@ -134,7 +135,7 @@ def normalised_settings(settings: DataFrame) -> DataFrame:
     named = settings.withColumn("param", F.lower(F.col("param_name")))
     one = keep_first(named, ["instance_id", "collected_at", "param"],
                      [F.col("param_name").asc(), F.col("param_value").asc_nulls_last()])
-    return one.withColumn("norm_value", F.lower(F.trim(F.col("param_value"))))
+    return one.withColumn("norm_value", F.lower(stripped("param_value")))
 
 
 def setting_changes(settings: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ def config_drift(settings: DataFrame, instances: DataFrame, skip: tuple[str, ...
     norm = normalised_settings(settings)
     last = F.max("collected_at").over(Window.partitionBy("instance_id"))
     latest = norm.withColumn("_last", last).filter(F.col("collected_at") == F.col("_last"))
-    cluster = instances.select("instance_id", F.lower(F.trim("cluster_name")).alias("cluster"))
+    cluster = instances.select("instance_id", F.lower(stripped("cluster_name")).alias("cluster"))
     members = latest.select("instance_id").distinct().join(cluster, "instance_id")
     held = (latest.filter(~F.col("param").isin(*skip) & F.col("norm_value").isNotNull())
             .join(cluster, "instance_id")
@@ -258,7 +259,7 @@ def clean_metric_load(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def cluster_key(col: str = "cluster_name") -> Column:
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(stripped(col))
 
 
 def instance_name_parts(instances: DataFrame) -> DataFrame:

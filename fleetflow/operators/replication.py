@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetflow.functions.texts import stripped
 from fleetflow.functions.ranks import exact_percentiles
 from fleetflow.functions.timecols import bucket_start, epoch_micros, millis_between
 
@@ -80,7 +81,7 @@ def replication_gaps(commits: DataFrame, applies: DataFrame, instances: DataFram
     Replicas of a source are the other members of its cluster (cluster names compared
     trimmed and case-insensitively).
     """
-    cluster = instances.select("instance_id", F.lower(F.trim("cluster_name")).alias("cluster"))
+    cluster = instances.select("instance_id", F.lower(stripped("cluster_name")).alias("cluster"))
     sources = commits.select("source_instance_id").distinct()
     src = sources.join(cluster.withColumnRenamed("instance_id", "source_instance_id"), "source_instance_id")
     replicas = (src.join(cluster.withColumnRenamed("instance_id", "replica_instance_id"), "cluster")

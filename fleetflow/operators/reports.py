@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.decimals import half_up_ratio
+from fleetflow.functions.texts import stripped
 from fleetflow.functions.timecols import ntz_literal
+from fleetflow.session import materialised
 
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -30,6 +32,15 @@ def synced_report(current: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_orders"), money_sum().alias("amount_total")))
 
 
+def refreshable_report(current: DataFrame) -> DataFrame:
+    """``synced_report`` with the number of known amounts, which tells a group whose total is
+    unknown from one whose total is zero when rows are taken away later."""
+    return (current.groupBy("province", "currency",
+                            F.date_format("created_at", "yyyy-MM").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.count("amount").alias("n_amounts"),
+                 money_sum().alias("amount_total")))
+
+
 def created_between(df: DataFrame, start: str, end: str) -> DataFrame:
     """Orders created in [start, end)."""
     return df.filter((F.col("created_at") >= ntz_literal(start)) & (F.col("created_at") < ntz_literal(end)))
@@ -37,7 +48,7 @@ def created_between(df: DataFrame, start: str, end: str) -> DataFrame:
 
 def shop_status_summary(current: DataFrame, min_orders: int = 100) -> DataFrame:
     """Per shop with at least ``min_orders`` live orders: counts and amount statistics."""
-    cancelled = F.upper(F.trim(F.col("status"))) == "CANCELLED"
+    cancelled = F.upper(stripped("status")) == "CANCELLED"
     per_shop = (current.groupBy("shop_id")
                 .agg(F.count(F.lit(1)).alias("n_orders"), money_sum().alias("amount_total"),
                      F.min("amount").alias("amount_min"), F.max("amount").alias("amount_max"),
@@ -56,23 +67,11 @@ def distinct_buyers_per_shop(current: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_orders")))
 
 
-def approx_distinct(rows: DataFrame, group: str, col: str, rsd: float = 0.01,
-                    exact_below: int = 1000) -> DataFrame:
-    """Distinct non-NULL ``col`` per ``group``: a HyperLogLog++ estimate, made exact for
-    small groups.
-
-    Every group first gets a mergeable sketch estimate (relative error ``rsd``). Groups whose
-    estimate is under ``exact_below`` are then counted exactly over their own rows only, so
-    the exact pass touches only groups that are small by construction. NULL group values
-    are matched null-safely.
-    """
-    estimate = (rows.groupBy(group)
-                .agg(F.approx_count_distinct(col, rsd).alias("approx_n")))
-    small = estimate.filter(F.col("approx_n") < exact_below).select(F.col(group).alias("_g"))
-    small_rows = rows.join(small, rows[group].eqNullSafe(small["_g"]), "left_semi")
-    exact = small_rows.groupBy(F.col(group).alias("_g")).agg(F.count_distinct(col).alias("exact_n"))
-    joined = estimate.join(exact, estimate[group].eqNullSafe(exact["_g"]), "left")
-    return joined.select(group, F.coalesce("exact_n", "approx_n").alias("approx_n"))
+def approx_distinct(rows: DataFrame, group: str, col: str, precision: int = 14) -> DataFrame:
+    """Distinct non-NULL ``col`` per ``group``, estimated by one mergeable HyperLogLog sketch
+    per group in a single pass. The typical relative error is below 1%."""
+    sketch = F.hll_sketch_agg(col, precision)
+    return rows.groupBy(group).agg(F.hll_sketch_estimate(sketch).alias("approx_n"))
 
 
 def revenue_rollup(current: DataFrame, hierarchy: Sequence[str] = ("province", "currency", "status")) -> DataFrame:
@@ -160,15 +159,13 @@ def returning_buyers(current: DataFrame, start: str, end: str) -> DataFrame:
 
 def shops_above_average(current: DataFrame) -> DataFrame:
     """Shops whose live amount exceeds the mean over shops, with their share of the total."""
-    per_shop = current.groupBy("shop_id").agg(money_sum().alias("amount_total"))
-    # Mean and total over the per-shop rows (one per shop): the orders are read once.
-    everyone = Window.partitionBy()
-    stats = per_shop.select("shop_id", "amount_total",
-                            F.avg("amount_total").over(everyone).alias("_avg"),
-                            F.sum("amount_total").over(everyone).alias("_total"))
-    return (stats.filter(F.col("amount_total") > F.col("_avg"))
+    per_shop = materialised(
+        current.groupBy("shop_id").agg(money_sum().alias("amount_total")))
+    mean = per_shop.agg(F.avg("amount_total")).scalar()
+    total = per_shop.agg(F.sum("amount_total").cast("double")).scalar()
+    return (per_shop.filter(F.col("amount_total") > mean)
             .select("shop_id", "amount_total",
-                    (F.col("amount_total").cast("double") / F.col("_total").cast("double")).alias("share")))
+                    (F.col("amount_total").cast("double") / total).alias("share")))
 
 
 def amount_bands(current: DataFrame, width: int = 100) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetflow.functions.texts import stripped
 from fleetflow.operators import cdc, reports, tables
 from fleetflow.plans.orders import base_orders, current_orders, decoded, snapshot
 from fleetflow.session import new_run_dir
@@ -32,7 +33,7 @@ def dml_insert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def dml_update_stale_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancel orders still CREATED before the cut-off, recording the old status."""
     current = current_orders(spark, data_dir)
-    stale = ((F.upper(F.trim(F.col("status"))) == "CREATED")
+    stale = ((F.upper(stripped("status")) == "CREATED")
              & (F.col("created_at") < F.lit("2026-06-08 00:00:00").cast("timestamp_ntz")))
     updated = tables.update_rows(current, stale, {
         "status": F.lit("CANCELLED"),

@@ -119,15 +119,17 @@ def refresh_summary(summary: DataFrame, old_rows: DataFrame, new_rows: DataFrame
     grouping merge them with the stored sums. Groups left with no orders disappear.
     """
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return (reports.synced_report(rows)
+        return (reports.refreshable_report(rows)
                 .select("province", "currency", "order_month",
                         (F.col("n_orders") * sign).alias("n_orders"),
+                        (F.col("n_amounts") * sign).alias("n_amounts"),
                         (F.col("amount_total") * sign).alias("amount_total")))
     merged = (summary.unionByName(signed(old_rows, -1)).unionByName(signed(new_rows, 1))
               .groupBy("province", "currency", "order_month")
-              .agg(F.sum("n_orders").alias("n_orders"),
+              .agg(F.sum("n_orders").alias("n_orders"), F.sum("n_amounts").alias("n_amounts"),
                    F.sum("amount_total").cast(reports.MONEY_TOTAL).alias("amount_total")))
-    return merged.filter(F.col("n_orders") != 0)
+    return merged.filter(F.col("n_orders") != 0).withColumn(
+        "amount_total", F.when(F.col("n_amounts") != 0, F.col("amount_total")))
 
 
 def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +137,9 @@ def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "backup")
     changes = _two_versions(spark, data_dir, root)
     v1 = backup.read_backup(current_orders(spark, data_dir), root, 1)
-    stored = write_table(reports.synced_report(v1), f"{root}/summary_v1")
+    stored = write_table(reports.refreshable_report(v1), f"{root}/summary_v1")
     changed_keys = changes.select(*KEY)
     old_rows = v1.join(changed_keys, KEY, "left_semi")
     new_rows = changes.filter(F.col("change_type") != "D").drop("change_type")
     refreshed = refresh_summary(stored, old_rows, new_rows)
-    return write_table(refreshed, f"{root}/summary_v2")
+    return write_table(refreshed, f"{root}/summary_v2").drop("n_amounts")

@@ -16,25 +16,28 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "fleetflow.output.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "fleetflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the settings every job assumes: UTC, AQE, no UI."""
+                  shuffle_partitions: int | None = None,
+                  extra: dict | None = None) -> SparkSession:
+    """A session with the settings every job assumes: UTC, AQE, no UI. The number of shuffle
+    partitions stays the cluster's own unless one is given."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -60,6 +63,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """The rows written to the checkpoint folder, to be read more than once."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_root(spark: SparkSession) -> str:
     """Shared folder under which jobs write their tables."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)

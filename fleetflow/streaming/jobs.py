@@ -77,11 +77,11 @@ MESSAGE_COLUMNS = ["partition_no", "msg_offset", "msg_key", "received_at", "payl
 
 
 def _message_identity(messages: DataFrame) -> DataFrame:
-    """Identity of each message: (serverId, binlog, pos) when it parses as a change or
-    schema change, else its queue position (partition, offset)."""
+    """Identity of each message: (serverId, binlog, pos) when it parses as a row change, else
+    its queue position (partition, offset). Schema changes count by position."""
     classified = cdc.classify_messages(cdc.parse_messages(messages))
     m = F.col("msg")
-    parsed = F.col("kind") != "reject"
+    parsed = F.col("kind") == "change"
     return classified.select(
         *MESSAGE_COLUMNS,
         F.when(parsed, F.lit("m")).otherwise(F.lit("q")).alias("_id_kind"),
