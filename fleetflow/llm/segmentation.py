@@ -16,7 +16,9 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections.abc import Collection
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +32,12 @@ from fleetflow.llm.words import mix, powers
 
 MODEL_FILE = "piece_bpe_32k.model"
 UNIT = re.compile("▁+[^▁]*|[^▁]+")  # pieces never hold a word border behind another character
-SLICE_BYTES = 1 << 20  # a lattice takes some hundred times the room of its text
+SLICE_BYTES = 1 << 19  # a lattice takes some hundred times the room of its text
+KEPT_EDGES = 3 << 20  # a process keeps the lattices of the words it met, about 40 bytes an edge
 PIECE_LIMIT = 64  # characters; a node has at most one edge for each length
+MARK_BITS = 20  # leading bits of a hash that say whether a piece may begin so
+DECODED_ROWS = 200  # texts that a task holds at a time while it decodes
+DRAWS = 16  # numbers drawn ahead for each path
 STEP, LAYER = np.uint64(0xD1342543DE82EF95), np.uint64(0xA0761D6478BD642F)
 
 
@@ -42,11 +48,6 @@ def uniform(seed: np.ndarray | np.uint64, number: np.ndarray | int) -> np.ndarra
     return ((bits >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0**-52
 
 
-def uniform_seed(seed: np.uint64, number: int) -> np.uint64:
-    """A seed for the draws of one numbered path."""
-    return mix(np.array([seed]) + np.uint64(number + 1) * np.array([LAYER]))[0]
-
-
 def characters(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all units in a row with a 0 after each, and where each unit starts."""
     sizes = np.fromiter(map(len, units), np.int64, len(units)) + 1
@@ -68,30 +69,49 @@ class Pieces:
         points, start = characters(names)
         sums = running_sums(points)
         keys = np.empty(len(ids), np.uint64)
-        for size in np.unique(sizes):
-            some = sizes == size
-            keys[some] = hashes(sums, start[some], int(size))
+        self.begun = np.zeros((int(sizes.max()) + 1, 1 << MARK_BITS), bool)
+        for size in range(1, int(sizes.max()) + 1):
+            begun = hashes(sums, start[sizes >= size], size)
+            self.begun[size, marks(begun)] = True
+            keys[sizes == size] = begun[sizes[sizes >= size] == size]
         order = np.argsort(keys)
         total = np.log(len(ids)) + 1
         self.longest = int(sizes.max())
-        self.keys, self.ids = keys[order], np.array(ids)[order]
-        self.weights = -np.log((order + 2) * total)
+        self.keys = np.append(keys[order], np.uint64(2**64 - 1))
+        self.ids, self.weights = np.array(ids)[order], -np.log((order + 2) * total)
+        self.place = np.searchsorted(
+            self.keys, np.arange(1 << MARK_BITS, dtype=np.uint64) << np.uint64(64 - MARK_BITS))
         self.rare = float(-np.log((len(ids) + 2) * total))
 
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of the first piece whose hash is not below each key."""
+        place = self.place[marks(keys)]
+        below = np.flatnonzero(self.keys[place] < keys)
+        while len(below):
+            place[below] += 1
+            below = below[self.keys[place[below]] < keys[below]]
+        return np.minimum(place, len(self.ids) - 1)
+
+
 def running_sums(points: np.ndarray) -> np.ndarray:
     """Sums of the characters' codes, each weighted by its place, up to every place."""
-    raised, _ = powers(max(22, len(points).bit_length()))
+    raised, _ = powers(max(20, len(points).bit_length()))
     return np.concatenate(([np.uint64(0)], np.cumsum(
         mix(points + np.uint64(1)) * raised[:len(points)], dtype=np.uint64)))
 
 
 def hashes(sums: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` characters from each place on."""
-    _, lowered = powers(max(22, (len(sums) - 1).bit_length()))
+    _, lowered = powers(max(20, (len(sums) - 1).bit_length()))
     return (sums[at + size] - sums[at]) * lowered[at]
 
 
+def marks(keys: np.ndarray) -> np.ndarray:
+    """The leading bits of hashes."""
+    return (keys >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+
+
 @lru_cache(maxsize=1)
 def vocabulary(path: str) -> Pieces:
     """The vocabulary of this Python process."""
@@ -117,48 +137,104 @@ def lattice(pieces: Pieces, units: list[str]) -> Lattice:
     sums, inside = running_sums(points), points != 0
     ends = np.flatnonzero(~inside)
     to_end = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(points))
-    node, size, piece, weight = [], [], [], []
-    for length in range(1, min(pieces.longest, int(to_end.max(initial=0))) + 1):
-        at = np.flatnonzero(to_end >= length)
+    inner = at = np.flatnonzero(inside)
+    if not len(inner):
+        nothing = np.empty(0, np.int64)
+        return Lattice(start, nothing, nothing, nothing, nothing, nothing, nothing)
+    by_length, counts = [], np.zeros(len(points), np.int64)
+    for length in range(1, min(pieces.longest, int(to_end.max())) + 1):
+        at = at[to_end[at] >= length]
         keys = hashes(sums, at, length)
-        found = np.minimum(np.searchsorted(pieces.keys, keys), len(pieces.keys) - 1)
+        if length > 1:  # go on only where some piece may begin with these characters
+            begun = pieces.begun[length, marks(keys)]
+            at, keys = at[begun], keys[begun]
+        found = pieces.find(keys)
         known = pieces.keys[found] == keys
-        node.append(at[known])
-        piece.append(pieces.ids[found[known]])
-        weight.append(pieces.weights[found[known]])
         if length == 1:  # a character without a piece is spelled in bytes
-            node.append(at[~known])
-            piece.append(-1 - points[at[~known]].astype(np.int64))
-            weight.append(np.full(len(node[-1]), pieces.rare))
-        size.append(np.full(len(at) if length == 1 else len(node[-1]), length))
-    if not node:
-        nothing = np.empty(0, np.int64)
-        return Lattice(start, nothing, nothing, nothing, nothing, nothing, nothing)
-    node, size, piece, weight = map(np.concatenate, (node, size, piece, weight))
-    order = np.argsort((to_end[node] << 32 | node) * PIECE_LIMIT - size)
-    node, size, piece, weight = node[order], size[order], piece[order], weight[order]
-    begins = np.flatnonzero(np.diff(node, prepend=-1))
-    steps = np.searchsorted(to_end[node[begins]], np.arange(1, to_end.max() + 2))
+            edges = (at, np.where(known, pieces.ids[found], -1 - points[at].astype(np.int64)),
+                     np.where(known, pieces.weights[found], pieces.rare))
+        else:
+            edges = at[known], pieces.ids[found[known]], pieces.weights[found[known]]
+        counts[edges[0]] += 1
+        by_length.append(edges)
+    left = to_end[inner]  # narrow integers sort in linear time
+    order = np.argsort(left.astype(np.min_scalar_type(left.max())), kind="stable")
+    nodes, left = inner[order], left[order]
+    counts = counts[nodes]
+    begins = np.cumsum(counts) - counts
+    first = np.zeros(len(points), np.int64)
+    first[nodes] = begins
+    node = np.repeat(nodes, counts)
+    target, piece, weight = np.empty_like(node), np.empty_like(node), np.empty(len(node))
+    free = first.copy()
+    for length in range(len(by_length), 0, -1):
+        at, ids, weights = by_length[length - 1]
+        place = free[at]
+        free[at] += 1
+        target[place], piece[place], weight[place] = at + length, ids, weights
+    steps = np.searchsorted(left, np.arange(1, left[-1] + 2))
     reach = np.zeros(len(points))
     for a, b in zip(steps[:-1], steps[1:], strict=True):
         some = slice(begins[a], begins[b] if b < len(begins) else len(node))
-        weight[some] += reach[node[some] + size[some]]
-        reach[node[begins[a:b]]] = np.logaddexp.reduceat(weight[some], begins[a:b] - begins[a])
+        weight[some] += reach[target[some]]
+        reach[nodes[a:b]] = np.logaddexp.reduceat(weight[some], begins[a:b] - begins[a])
     share = weight - reach[node]
-    total = np.cumsum(np.exp(share))
-    counts = np.diff(begins, append=len(node))
-    upto = total - np.repeat(total[begins] - np.exp(share[begins]), counts)
+    upto = np.exp(share)
+    place, more = begins, counts
+    while len(place):  # add up within each node alone, so that a word's numbers never vary
+        some = more > 1
+        place, more = place[some] + 1, more[some] - 1
+        upto[place] += upto[place - 1]
     upto[begins + counts - 1] = 2.0  # the last edge takes what rounding leaves
-    first = np.zeros(len(points), np.int64)
-    first[node[begins]] = begins
-    target = node + size
     return Lattice(start, first, node, piece, share, upto, np.where(inside[target], target, -1))
 
 
+class Lattices:
+    """The lattices of the words that this process met, in shared arrays. When these are full,
+    all words are forgotten."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self.make_room(KEPT_EDGES, KEPT_EDGES)
+
+    def make_room(self, nodes: int, edges: int) -> None:
+        self.start: dict[str, int] = {}
+        self.nodes = self.edges = 0
+        self.all = Lattice(np.empty(0, np.int64), np.empty(nodes, np.int64),
+                           np.full(edges, -1, np.int32), np.empty(edges, np.int32), np.empty(edges),
+                           np.empty(edges), np.empty(edges, np.int64))
+
+    def add(self, words: Collection[str]) -> None:
+        """Build the lattices of words not known yet."""
+        new = [word for word in words if word not in self.start]
+        found, kept = lattice(self.pieces, new), self.all
+        nodes, edges = self.nodes + len(found.first), self.edges + len(found.node)
+        if nodes > len(kept.first) or edges > len(kept.node):
+            if self.start:
+                self.make_room(KEPT_EDGES, KEPT_EDGES)
+                return self.add(words)
+            self.make_room(nodes, edges)
+            kept = self.all
+        own = slice(self.edges, edges)
+        kept.first[self.nodes:nodes] = found.first + self.edges
+        kept.node[own] = found.node + self.nodes
+        kept.target[own] = np.where(found.target < 0, -1, found.target + self.nodes)
+        kept.piece[own], kept.share[own], kept.upto[own] = found.piece, found.share, found.upto
+        self.start.update(zip(new, (found.start + self.nodes).tolist(), strict=True))
+        self.nodes, self.edges = nodes, edges
+
+
+@lru_cache(maxsize=1)
+def known_lattices(path: str) -> Lattices:
+    """The lattices of this Python process."""
+    return Lattices(vocabulary(path))
+
+
 def walk(found: Lattice, node: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A random path through each unit's lattice: all edges in order, and their units."""
     first, upto, target = found.first, found.upto, found.target
     unit, edges, units, step = np.arange(len(node)), [], [], 0
+    length = np.zeros(len(node), np.int64)
     while len(node):
         draw, edge = uniform(seed[unit], step), first[node]
         more = np.flatnonzero(upto[edge] < draw)
@@ -167,76 +243,114 @@ def walk(found: Lattice, node: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray
             more = more[upto[edge[more]] < draw[more]]
         edges.append(edge)
         units.append(unit)
+        length[unit] += 1
         node = target[edge]
         unit, node, step = unit[node >= 0], node[node >= 0], step + 1
-    if not edges:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    order = np.argsort(units := np.concatenate(units), kind="stable")
-    return np.concatenate(edges)[order], units[order]
+    start, result = np.cumsum(length) - length, np.empty(length.sum(), np.int64)
+    for step, (edge, unit) in enumerate(zip(edges, units, strict=True)):
+        result[start[unit] + step] = edge
+    return result, np.repeat(np.arange(len(length)), length)
+
+
+def finish(found: Lattice, node: int, draws: list[float], seed: np.uint64) -> list[int]:
+    """The edges of one random path from a node to the end of its unit."""
+    edges = []
+    while node >= 0:
+        if len(edges) == len(draws):
+            draws = draws + uniform(seed, DRAWS + len(draws) + np.arange(64)).tolist()
+        edge, draw = int(found.first[node]), draws[len(edges)]
+        while found.upto[edge] < draw:
+            edge += 1
+        edges.append(edge)
+        node = found.target[edge]
+    return edges
+
+
+class Path(NamedTuple):
+    """A path through all units of a text."""
+
+    edges: np.ndarray
+    units: np.ndarray  # of each edge
+    reached: np.ndarray  # log probability of the path's beginning, before each edge and at the end
+
+
+class Branch(NamedTuple):
+    """The paths that leave a drawn path at one of its edges from ``since`` up to ``stop``, and
+    there take no edge of ``taken``. ``best`` is the largest sum among them."""
 
+    best: float
+    path: Path
+    since: int
+    stop: int
+    taken: tuple[int, ...] = ()
 
-def below(place: np.ndarray, bound: float, draw: np.ndarray) -> np.ndarray:
+
+def path_through(found: Lattice, edges: np.ndarray, units: np.ndarray) -> Path:
+    return Path(edges, units, np.concatenate(([0.0], np.cumsum(found.share[edges]))))
+
+
+def below(place: float, bound: float, draw: float) -> float:
     """Gumbel noise around ``place``, given that the sum is below ``bound``."""
-    return place - np.log(np.exp(place - bound) - np.log(draw))
+    return place - math.log(math.exp(min(place - bound, 700.0)) - math.log(draw))
+
 
+def leaving(path: Path, since: int, stop: int, bound: float, draw: float) -> list[Branch]:
+    """The branch of a range of edges, if any path leaves there. The largest of many sums with
+    Gumbel noise has Gumbel noise itself, around the log of their whole probability."""
+    kept = path.reached[stop] - path.reached[since]
+    if kept >= 0.0:
+        return []
+    return [Branch(below(path.reached[since] + math.log(-math.expm1(kept)), bound, draw),
+                   path, since, stop)]
 
-class Path:
-    """A sampled path and, for each of its edges, the best sum among the paths that leave it
-    there for another edge."""
 
-    def __init__(self, found: Lattice, edges, units, best, since, bound, seed):
-        self.edges, self.units, self.best = edges, units, best
-        shares = found.share[edges]
-        with np.errstate(divide="ignore"):
-            rest = np.log(-np.expm1(np.minimum(shares, 0.0)))
-        self.before = np.cumsum(shares) - shares
-        self.log_share = float(shares.sum())
-        self.next = np.full(len(edges), -np.inf)
-        later = slice(since, None)
-        self.next[later] = below(self.before[later] + rest[later], bound,
-                                 uniform(seed, np.arange(since, len(edges))))
-        self.left: dict[int, set[int]] = {}
+def leaving_edge(branch: Branch, draw: float) -> int:
+    """Where the branch's best path leaves: an edge, drawn by the probability that leaves there."""
+    kept = branch.path.reached[branch.since + 1:branch.stop + 1] - branch.path.reached[branch.since]
+    level = max(math.log1p(draw * math.expm1(kept[-1])), kept[-1])
+    return branch.since + int(np.searchsorted(-kept, -level))
 
 
 def sample_text(found: Lattice, layers: list[tuple[np.ndarray, np.ndarray]],
-                seed: np.uint64) -> tuple[list[Path], float]:
+                seeds: np.ndarray, noise: list[list[float]]) -> tuple[list[Path], float]:
     """The paths with the largest sums, best first, and the next sum after them. ``layers``
-    has one independent random path through all units for each of them."""
-    share, target = found.share, found.target
-    root = -math.log(-math.log(uniform(seed, 1 << 40)[0]))
-    paths = [Path(found, *layers[0], root, 0, root, uniform_seed(seed, 0))]
-    for number in range(1, len(layers) + 1):
-        tops = [path.next.max(initial=-np.inf) for path in paths]
-        value = max(tops)
-        if number == len(layers) or value == -np.inf:
+    has one independent random path through all units for each of them, ``seeds`` a seed and
+    ``noise`` the first ``DRAWS`` numbers drawn from it."""
+    root, first, *_ = noise[0]
+    root = -math.log(-math.log(root))
+    paths = [path_through(found, *layers[0])]
+    branches = leaving(paths[0], 0, len(paths[0].edges), root, first)
+    for number in range(1, len(layers)):
+        if not branches:
             break
-        path = paths[tops.index(value)]
-        at = int(path.next.argmax())
-        noise = uniform_seed(seed, number)
-        draws = iter(uniform(noise, (1 << 41) + np.arange(4 + len(path.edges))))
+        branch = max(branches, key=lambda x: x.best)
+        branches.remove(branch)
+        best, path, since, stop, taken = branch
+        draws = noise[number]
+        at = since if taken else leaving_edge(branch, draws[0])
+        if not taken:
+            taken = (int(path.edges[at]),)
+            branches += leaving(path, since, at, best, draws[1])
+            branches += leaving(path, at + 1, stop, best, draws[2])
         # leave the path at this edge for one not taken there yet
         origin = found.node[path.edges[at]]
-        taken = path.left.setdefault(at, {int(path.edges[at])})
-        stop = found.first[origin] + PIECE_LIMIT
-        free = [e for e in range(found.first[origin], min(stop, len(share)))
-                if found.node[e] == origin and e not in taken]
-        odds = np.cumsum(np.exp(share[free]))
-        edge = free[min(int(np.searchsorted(odds, next(draws) * odds[-1])), len(free) - 1)]
-        taken.add(edge)
-        path.next[at] = -np.inf if len(free) == 1 else below(
-            path.before[at] + math.log(max(odds[-1] - math.exp(share[edge]), 1e-300)), value,
-            next(draws))
-        tail, node, unit = [edge], target[edge], path.units[at]
-        if node >= 0:  # finish the unit; those after it follow this number's own random path
-            more = walk(found, np.array([node]), np.atleast_1d(noise))[0]
-            tail += more.tolist()
+        from_here = found.node[found.first[origin]:found.first[origin] + PIECE_LIMIT] == origin
+        free = [e for e in (found.first[origin] + np.flatnonzero(from_here)).tolist()
+                if e not in taken]
+        odds = np.cumsum(np.exp(found.share[free]))
+        edge = free.pop(min(int(np.searchsorted(odds, draws[3] * odds[-1])), len(free) - 1))
+        if free:
+            place = path.reached[at] + float(np.logaddexp.reduce(found.share[free]))
+            branches.append(Branch(below(place, best, draws[4]), path, at, at + 1, (*taken, edge)))
+        # finish the unit; those after it follow this number's own random path
+        tail = [edge, *finish(found, found.target[edge], draws[6:], seeds[number])]
         edges, units = layers[number]
-        onward = int(np.searchsorted(units, unit, side="right"))
-        paths.append(Path(
+        onward = int(np.searchsorted(units, path.units[at], side="right"))
+        paths.append(path_through(
             found, np.concatenate((path.edges[:at], tail, edges[onward:])),
-            np.concatenate((path.units[:at], np.full(len(tail), unit), units[onward:])),
-            value, at + 1, value, noise))
-    return paths, value
+            np.concatenate((path.units[:at], np.full(len(tail), path.units[at]), units[onward:]))))
+        branches += leaving(paths[-1], at + 1, len(paths[-1].edges), best, draws[5])
+    return paths, max((branch.best for branch in branches), default=-math.inf)
 
 
 def piece_ids(processor: SentencePieceProcessor, pieces: np.ndarray) -> np.ndarray:
@@ -272,10 +386,11 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 3,
         units = [UNIT.findall(pieces.processor.normalize(x))
                  for x in part.column("text").to_pylist()]
         sizes = np.fromiter(map(len, units), np.int64, len(units))
-        numbers: dict[str, int] = {}
-        unit_of = [numbers.setdefault(unit, len(numbers)) for text in units for unit in text]
-        found = lattice(pieces, list(numbers))
-        nodes = found.start[np.array(unit_of, np.int64)]
+        lattices = known_lattices(model_file)
+        lattices.add(dict.fromkeys(chain.from_iterable(units)))
+        found = lattices.all
+        nodes = np.fromiter(map(lattices.start.__getitem__, chain.from_iterable(units)),
+                            np.int64, sizes.sum())
         bounds = np.concatenate(([0], np.cumsum(sizes)))
         place = np.arange(len(nodes)) - np.repeat(bounds[:-1], sizes)
         own = mix(np.repeat(mix(seeds * LAYER), sizes) + place.astype(np.uint64))
@@ -283,15 +398,18 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 3,
         for number in range(samples):
             edges, unit = walk(found, nodes, own * LAYER + np.uint64(number))
             layers.append((edges, unit, np.searchsorted(unit, bounds)))
+        own = mix(seeds[:, None] + np.arange(1, samples + 1, dtype=np.uint64) * LAYER)
+        noise = uniform(own[:, :, None], np.arange(DRAWS)).tolist()
         result = []
-        for i, seed in enumerate(seeds):
+        for i in range(len(seeds)):
             drawn, following = sample_text(found, [
                 (edges[cut[i]:cut[i + 1]], unit[cut[i]:cut[i + 1]])
-                for edges, unit, cut in layers], seed)
+                for edges, unit, cut in layers], own[i], noise[i])
             for number, path in enumerate(drawn):
-                chance = -math.expm1(-math.exp(min(path.log_share - following, 700.0)))
+                log_prob = float(path.reached[-1])
+                chance = -math.expm1(-math.exp(min(log_prob - following, 700.0)))
                 result.append((i, number, piece_ids(pieces.processor, found.piece[path.edges]).tobytes(),
-                               path.log_share, chance))
+                               log_prob, chance))
         row, number, ids, log_prob, inclusion = zip(*result, strict=True)
         return pa.RecordBatch.from_pydict({
             "id": part.column("id").take(pa.array(row)), "sample": pa.array(number, pa.int32()),
@@ -301,18 +419,41 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 3,
                     "inclusion double", run, SLICE_BYTES).withColumnRenamed("id", id_column)
 
 
+def spelled_pieces(processor: SentencePieceProcessor) -> np.ndarray:
+    """The bytes that each id stands for."""
+    p, spelled = processor, np.empty(processor.get_piece_size(), object)
+    for i in range(len(spelled)):
+        name = p.id_to_piece(i)
+        spelled[i] = (" ⁇ ".encode() if p.is_unknown(i) else b"" if p.is_control(i) else
+                      bytes([int(name[3:5], 16)]) if p.is_byte(i) else
+                      name.replace("▁", " ").encode())
+    return spelled
+
+
 def decode_ids(rows: DataFrame, model_file: str, ids_column: str = "ids") -> DataFrame:
     """The rows with the text that their ids stand for in place of the ids; null stays null."""
     others = [f for f in rows.schema if f.name != ids_column]
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others)
 
     def run(batches):
-        processor = vocabulary(model_file).processor
+        processor = SentencePieceProcessor(model_file=model_file)
+        spelled = spelled_pieces(processor)
+
+        def decoded(ids: bytes | None) -> str | None:
+            if ids is None:
+                return None
+            numbers = np.frombuffer(ids, "<u4")
+            try:
+                return b"".join(spelled[numbers].tolist()).decode().removeprefix(" ")
+            except UnicodeDecodeError:  # the library has its own way with broken characters
+                return processor.decode(numbers.tolist())
+
         for batch in batches:
-            texts = [None if ids is None else processor.decode(np.frombuffer(ids, "<u4").tolist())
-                     for ids in batch.column(ids_column).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in others), pa.array(texts, pa.string())],
-                [*(f.name for f in others), "text"])
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                texts = [decoded(ids) for ids in part.column(ids_column).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(f.name) for f in others), pa.array(texts, pa.string())],
+                    [*(f.name for f in others), "text"])
 
     return with_python(rows).mapInArrow(run, f"{kinds}, `text` string")

@@ -214,6 +214,22 @@ def test_segmentations_differ_and_decode(docs, texts, nothing):
     assert segmentation.sample_segmentations(nothing, path).count() == 0
 
 
+def test_segmentations_are_drawn_by_probability(spark):
+    """Over many keys, the first and second draws follow sampling without replacement."""
+    keys = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("on a hill").alias("text"))
+    rows = segmentation.sample_segmentations(
+        keys, tokenizer_path(name=segmentation.MODEL_FILE)).collect()
+    chance = {bytes(r["ids"]): math.exp(r["log_prob"]) for r in rows}
+    drawn = [Counter(bytes(r["ids"]) for r in rows if r["sample"] == n) for n in (0, 1)]
+    for ids, own in chance.items():
+        second = sum(p * own / (1 - p) for other, p in chance.items() if other != ids)
+        for expected, found in zip((own, second), drawn, strict=True):
+            assert abs(found[ids] / 6000 - expected) < 0.03
+    # weighted by their inclusion, the segmentations drawn for a text stand for all of them
+    total = sum(math.exp(r["log_prob"]) / r["inclusion"] for r in rows)
+    assert abs(total / 6000 - 1) < 0.001
+
+
 def test_language_model_scores(docs, texts, nothing):
     tokens = [[*split(lowered(text)), None] for _, text in texts]
     single = Counter(word for text in tokens for word in text)
