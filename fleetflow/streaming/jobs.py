@@ -122,8 +122,8 @@ def slowlog_ingest_stream(spark: SparkSession, lines_dir: str, out_root: str,
     against the append-only line log: copies (a file shipped twice) are skipped, and a
     genuinely new earlier line sends that file to a full re-parse from the log. In the
     common case a batch therefore reads only its own lines and the tails, not the log.
-    Statements are committed before tails, so a replay after a crash between the two
-    parses the same input again.
+    Statements are committed before tails, and copies are looked for in earlier batches
+    only, so a replay after a crash between any two commits parses the same input again.
     """
     lines_schema = SCHEMAS["slowlog_lines"]
     key = logs.FILE_KEY
@@ -136,7 +136,6 @@ def slowlog_ingest_stream(spark: SparkSession, lines_dir: str, out_root: str,
                              newest_batch_per_group(key), compact_every)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier_log = line_log.current()
         line_log.commit(batch_id, lambda _: batch)
         touched = batch.select(*key).distinct()
         old_tail = tails.current().join(touched, key, "left_semi").drop("_batch")
@@ -144,7 +143,7 @@ def slowlog_ingest_stream(spark: SparkSession, lines_dir: str, out_root: str,
         placed = batch.join(tail_start, key, "left")
         ahead = placed.filter(F.col("_from").isNull() | (F.col("line_no") >= F.col("_from"))).drop("_from")
         behind = placed.filter(F.col("line_no") < F.col("_from")).drop("_from")
-        novel = behind.join(earlier_log, logs.LINE_KEY, "left_anti")
+        novel = behind.join(line_log.before(batch_id), logs.LINE_KEY, "left_anti")
         full_files = novel.select(*key).distinct()
         tail_files = touched.join(full_files, key, "left_anti")
         tail_lines = (old_tail.join(tail_files, key, "left_semi")

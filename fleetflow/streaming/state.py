@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,16 @@ from fleetflow.functions.ranks import keep_first
 COMMITS_SCHEMA = "batch_id bigint, path string"
 
 
+def read_commits(spark: SparkSession, root: str, schema: str) -> list[Row]:
+    """The commit log of a table; empty only if none was ever written."""
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/_commits").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, mode: str = "snapshot"):
         if mode not in ("snapshot", "log"):
@@ -43,10 +53,7 @@ class VersionedTable:
         self.mode = mode
 
     def _commits(self) -> list[tuple[int, str]]:
-        try:
-            rows = self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.root}/_commits").collect()
-        except AnalysisException:
-            return []
+        rows = read_commits(self.spark, self.root, COMMITS_SCHEMA)
         return sorted((r["batch_id"], r["path"]) for r in rows)
 
     def last_batch(self) -> int | None:
@@ -64,6 +71,10 @@ class VersionedTable:
             paths = paths[-1:]
         return self._read(paths, "table", self.schema)
 
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all batches before one, which a replay of that batch sees unchanged."""
+        return self._read([p for b, p in self._commits() if b < batch_id], "table", self.schema)
+
     def side_output(self, name: str, schema: T.StructType) -> DataFrame:
         """Rows written under ``name`` by every committed batch."""
         return self._read([p for _, p in self._commits()], name, schema)
@@ -119,11 +130,8 @@ class MergeOnReadTable:
 
     _LOG_SCHEMA = "batch_id bigint, path string, kind string, outputs string"
 
-    def _log(self) -> list:
-        try:
-            return self.spark.read.schema(self._LOG_SCHEMA).parquet(f"{self.root}/_commits").collect()
-        except AnalysisException:
-            return []
+    def _log(self) -> list[Row]:
+        return read_commits(self.spark, self.root, self._LOG_SCHEMA)
 
     def _commits(self) -> list[tuple[int, bool, str]]:
         return sorted((r["batch_id"], r["kind"] != "base", r["path"]) for r in self._log())

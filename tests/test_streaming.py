@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -87,3 +89,25 @@ def test_slowlog_ingest_with_copies_and_compaction_equals_batch(spark, root):
     out = jobs.slowlog_ingest_stream(spark, f"{work}/landing", f"{work}/job", compact_every=2)
     batch = logs.parse_slow_log(lines).select(*logs.SLOW_RECORD_COLUMNS)
     assert normalise(r for r in out.collect()) == normalise(r for r in batch.collect())
+
+
+def test_slowlog_ingest_loses_nothing_when_stopped_between_its_commits(spark, root, monkeypatch):
+    from fleetflow.operators import logs
+    lines = read_table(spark, f"{root}/odd", "slowlog_lines")
+    work = tempfile.mkdtemp(prefix="ingest-stop-test-")
+    # each file's last lines arrive first, so the second batch brings lines before the open tail
+    land_parts(lines, f"{work}/landing", 2, [F.col("line_no").desc()])
+    commit = MergeOnReadTable.commit
+
+    def stop_before_second_statements(self, batch_id, *rest):
+        if batch_id == 1 and self.root.endswith("/statements"):
+            raise RuntimeError("stopped here")
+        return commit(self, batch_id, *rest)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(MergeOnReadTable, "commit", stop_before_second_statements)
+        with pytest.raises(StreamingQueryException, match="stopped here"):
+            jobs.slowlog_ingest_stream(spark, f"{work}/landing", f"{work}/job")
+    out = jobs.slowlog_ingest_stream(spark, f"{work}/landing", f"{work}/job")
+    batch = logs.parse_slow_log(lines).select(*logs.SLOW_RECORD_COLUMNS)
+    assert normalise(r for r in out.collect()) == normalise(r for r in batch.collect())
