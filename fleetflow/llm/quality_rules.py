@@ -5,8 +5,9 @@ slogans. Such lines are removed, and a document with little else is rejected.
 
 Copies of a document repeat all its lines too, which does not make them furniture. So each
 line is counted twice: over the distinct texts that hold it, and over the *families* of
-those texts. Texts with the same smallest line hash are one family; near copies nearly
-always agree in it, unrelated texts hardly ever.
+those texts. A text's family is the smallest hash of its *own* lines: those that are neither
+frequent on the host nor a frequent line with a few changed words. Near copies have no own
+lines and are one family; pages that only share their furniture are each their own.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 MAX_DOCUMENTS = 20
 MIN_FAMILY_SHARE = 0.25
-MIN_LINE_WORDS = 3
+EDGE_CHARACTERS = 12
 MIN_SHARE_LEFT = 0.3
+MAX_BROADCAST = 200_000
 
 
 def repeated(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,24 +91,39 @@ def normal_lines(text: Column) -> Column:
 
 
 def keyed_lines(text: Column) -> Column:
-    """Hash and word count of each line long enough to count as furniture."""
-    lines = F.transform(normal_lines(text), lambda line: F.struct(
-        F.xxhash64(line).alias("key"), F.size(F.split(line, " ")).alias("words")))
-    return F.filter(lines, lambda line: line["words"] >= MIN_LINE_WORDS)
+    """Hash and word count of each line that is not blank, and hashes of its two ends."""
+    lines = F.filter(normal_lines(text), lambda line: line != "")
+    return F.transform(lines, lambda line: F.struct(
+        F.xxhash64(line).alias("key"), F.size(F.split(line, " ")).alias("words"),
+        F.xxhash64(F.left(line, F.lit(EDGE_CHARACTERS))).alias("head"),
+        F.xxhash64(F.right(line, F.lit(EDGE_CHARACTERS))).alias("tail")))
 
 
 def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Lines (host, key) found in more than ``max_documents`` texts of one host that belong
     to enough different families. ``lines`` has host, text_key and lines per document."""
     texts = lines.where(F.size("lines") > 0).groupBy("host", "text_key").agg(
-        F.any_value("lines.key").alias("keys"))
-    held = texts.select("host", F.array_min("keys").alias("family"),
-                        F.explode(F.array_distinct("keys")).alias("key"))
-    by_family = held.groupBy("host", "key", "family").agg(F.count("*").alias("texts"))
+        F.any_value("lines").alias("lines"))
+    held = texts.select("host", "text_key", F.inline(F.array_distinct("lines")))
+    often = saved(held.groupBy("host", "key").agg(
+        F.count("*").alias("texts"), F.any_value("head").alias("head"),
+        F.any_value("tail").alias("tail")).where(F.col("texts") > max_documents))
+    few = often.count() <= MAX_BROADCAST
+
+    def listed(*names: str) -> DataFrame:
+        rows = often.select("host", *names).distinct()
+        return F.broadcast(rows) if few else rows
+
+    # a changed word leaves at least one end of a line as it was
+    own = held.join(listed("head"), ["host", "head"], "left_anti").join(
+        listed("tail"), ["host", "tail"], "left_anti")
+    families = own.groupBy("host", "text_key").agg(F.min("key").alias("family"))
+    by_family = (held.select("host", "text_key", "key").join(listed("key"), ["host", "key"])
+                 .join(families, ["host", "text_key"], "left")
+                 .groupBy("host", "key", "family").agg(F.count("*").alias("texts")))
     counted = by_family.groupBy("host", "key").agg(
         F.sum("texts").alias("texts"), F.count("*").alias("families"))
-    return counted.where((F.col("texts") > max_documents)
-                         & (F.col("families") >= MIN_FAMILY_SHARE * F.col("texts"))
+    return counted.where(F.col("families") >= MIN_FAMILY_SHARE * F.col("texts")
                          ).select("host", "key")
 
 
@@ -136,10 +153,10 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     measured = saved(map_text(
         rows, "text", f"id {kind}, host string, text_key bigint, "
-        "lines array<struct<key: bigint, words: int>>, "
+        "lines array<struct<key: bigint, words: int, head: bigint, tail: bigint>>, "
         + ", ".join(f"{name} bigint" for name in MEASURES), measure))
     numbered = measured.withColumn("row", F.monotonically_increasing_id())
-    removed = (numbered.select("row", "host", F.inline("lines"))
+    removed = (numbered.select("row", "host", F.inline("lines")).drop("head", "tail")
                .join(frequent_lines(measured, max_documents), ["host", "key"])
                .groupBy("row").agg(F.collect_set("key").alias("removed"),
                                    F.sum("words").alias("lost")))

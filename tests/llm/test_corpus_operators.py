@@ -90,6 +90,25 @@ def test_lines_of_many_documents_are_removed_but_copies_stay(spark):
     assert kept[100] == copy and 200 not in kept
 
 
+def test_pages_that_are_mostly_menu_are_rejected_but_near_copies_stay(spark):
+    menu = ["Home", "联系我们", *(f"Our page {i} of things" for i in range(18))]
+    story = [" ".join(f"{word}{i}" for word in "they went far out and back".split()) for i in range(20)]
+
+    def changed(i):
+        return [line.replace("far", f"near{i}") if j == i % 20 else line for j, line in enumerate(story)]
+
+    def own(i):
+        return [" ".join(f"{word}{i}-{j}" for word in "only this page says so".split()) for j in range(3)]
+
+    rows = [(i, "\n".join(menu[:10] + own(i) + menu[10:]), "menus", "", 0, "") for i in range(60)]
+    rows += [(100 + i, "\n".join(changed(i)), "copies", "", 0, "") for i in range(60)]
+    found = {r["doc_id"]: r for r in quality_rules.judge_documents(
+        spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(len(found[i]["removed"]) == len(menu) and not found[i]["kept"]
+               and not found[i]["base_failed"] for i in range(60))
+    assert all(found[i]["kept"] and not found[i]["removed"] for i in range(100, 160))
+
+
 def test_classifier_tells_held_out_texts_apart(spark, nothing):
     def text(i):
         words = prose(i, 40)
