@@ -156,8 +156,15 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id",
     """(id, base, spans) per document, each an array of (start, end, kind) in code points by
     start and kind: ``base`` has the fixed kinds, ``spans`` the learned ones (``id``) too.
     Null texts count as empty; rows with equal or null ids are documents of their own."""
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
+    found = spans_beside(docs.select(F.col(id_column).alias("carried"),
+                                     F.col(text_column).alias("text")))
+    return found.select(F.col("carried").alias(id_column), "base", "spans")
+
+
+def spans_beside(rows: DataFrame) -> DataFrame:
+    """(carried, base, spans) for each row (carried, text): what is carried stays beside the
+    spans of its own text, so rows need no key."""
+    kind = rows.schema["carried"].dataType.simpleString()
     span = "array<struct<start: bigint, end: bigint, kind: int>>"
     context = ("array<struct<pattern: bigint, instance: bigint, known: boolean, seen: double, "
                "start: bigint, end: bigint>>")
@@ -170,10 +177,10 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id",
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
         spans, contexts = examine(part.column("text"))
         return pa.RecordBatch.from_pydict({
-            "id": part.column("id"), "base": pa.array(spans, span_type),
+            "carried": part.column("carried"), "base": pa.array(spans, span_type),
             "contexts": pa.array(contexts, context_type)})
 
-    seen = saved(map_text(rows, "text", f"id {kind}, base {span}, contexts {context}", run)
+    seen = saved(map_text(rows, "text", f"carried {kind}, base {span}, contexts {context}", run)
                  ).withColumn("row", F.monotonically_increasing_id())
     contexts = seen.select("row", F.inline("contexts"))
     edges = saved(contexts.groupBy("pattern", "instance").agg(
@@ -183,7 +190,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id",
                    F.struct("start", "end", F.lit(len(KINDS)).alias("kind"))).alias("more")))
     by_start = F.concat("base", F.coalesce("more", F.array().cast(span)))
     return seen.join(learned, "row", "left").select(
-        F.col("id").alias(id_column), "base",
+        "carried", "base",
         F.array_sort(by_start, lambda a, b: F.when(
             (a["start"] < b["start"]) | ((a["start"] == b["start"]) & (a["kind"] < b["kind"])),
             -1).otherwise(1)).alias("spans"))
@@ -202,15 +209,14 @@ def count_of(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda x: x["kind"] == number)).cast("long")
 
 
-def mask_personal_data(docs: DataFrame, id_column: str = "doc_id",
-                       text_column: str = "text") -> DataFrame:
+def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents with each span replaced by its kind, as in ``<email>``; of overlapping
-    spans the first counts. Ids should be unique: rows that share one are left out of account
-    when texts are matched to spans unless their texts are equal."""
-    found = find_personal_data(docs, id_column, text_column).where(F.size("spans") > 0)
-    spans = found.select(F.col(id_column).alias("found_id"), F.col("spans").alias("found_spans"))
-    joined = docs.join(spans, docs[id_column].eqNullSafe(spans["found_id"]), "left").drop(
-        "found_id")
+    spans the first counts. Rows may share an id or have none."""
+    # numbered names, as a struct's type is written out and a column may have any name
+    whole = F.struct(*[docs[name].alias(f"c{i}") for i, name in enumerate(docs.columns)])
+    found = spans_beside(docs.select(whole.alias("carried"), F.col(text_column).alias("text")))
+    joined = found.select(*[F.col(f"carried.c{i}").alias(name) for i, name in enumerate(
+        docs.columns)], F.col("spans").alias("found_spans"))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
     def run(part: pa.RecordBatch) -> pa.RecordBatch:

@@ -117,8 +117,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX
 
 def keep_first(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS,
                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id. Rows
-    without an id stay."""
-    found = near_duplicates(docs, shingle_words, max_bits, id_column, text_column)
-    copies = found.where(F.col(id_column) != F.col("component")).select(id_column)
-    return docs.join(copies, id_column, "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: one with the smallest id. Rows without an id
+    come last; rows of equal id are copies like any others."""
+    numbered = saved(docs.select(F.struct("*").alias("doc"),
+                                 F.monotonically_increasing_id().alias("row")))
+    named = numbered.select(
+        F.struct(F.col("doc")[id_column].isNull().alias("unnamed"),
+                 F.col("doc")[id_column].alias("id"), "row").alias("name"),
+        F.col("doc")[text_column].alias("text"))
+    first = near_duplicates(named, shingle_words, max_bits, "name", "text").where(
+        F.col("name.row") == F.col("component.row")).select("name.row")
+    return numbered.join(first, "row", "left_semi").select("doc.*")

@@ -179,6 +179,24 @@ def test_contexts_reveal_unknown_identifiers(spark, docs, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_rows_without_unique_ids_are_masked_each_by_its_own_spans(spark):
+    rows = [(i, f"{'pad ' * n}write to user{n}@mail.example.com now", "a", "", n, "")
+            for n, i in enumerate([None, None, None, 7, 7, 8])]
+    found = personal_data.mask_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["row"], r["text"]) for r in found) == [
+        (n, f"{'pad ' * n}write to <email> now") for n in range(6)]
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    one, other, third = prose(1, 80), prose(2, 80), prose(3, 80)
+    rows = [(5, one), (5, one), (None, one), (9, one), (None, other), (None, other), (5, third)]
+    docs = spark.createDataFrame([(i, text, "a", "", 0, "") for i, text in rows], SCHEMA)
+    kept = simhash.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(
+        [(5, one), (None, other), (5, third)])
+
+
 def test_licenses(spark, nothing):
     rows = [(1, "Under the MIT License; the (MIT) license."), (2, None), (3, "mit-licensed"),
             (4, "GNU General Public License"), (4, ""),
