@@ -35,10 +35,19 @@ class Block:
         self.values: np.ndarray | None = None
         self.label = np.empty(0, np.int64)
         self.links = np.empty(0, np.int64)
-
-    def add(self, node: np.ndarray, values: np.ndarray) -> None:
+        self.weight = np.empty(0, np.int64)
+
+    def add(self, node: np.ndarray, values: np.ndarray, weight: np.ndarray) -> None:
+        """More items at home. They visit the block themselves; those that were here before
+        do not come again, so their links to the new ones are counted now."""
+        links = np.zeros(len(node), np.int64)
+        step = max(1, COMPARED // max(1, len(node)))
+        for at in range(0, len(self.node), step):
+            some = slice(at, at + step)
+            links += self.weight[some] @ self.near(self.values[some], values)
         self.label = np.concatenate((self.label, len(self.node) + np.arange(len(node))))
-        self.links = np.concatenate((self.links, np.zeros(len(node), np.int64)))
+        self.links = np.concatenate((self.links, links))
+        self.weight = np.concatenate((self.weight, weight))
         self.values = values if self.values is None else np.concatenate((self.values, values))
         self.node = np.concatenate((self.node, node))
 
@@ -121,7 +130,7 @@ def compare_cells(rows: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.n
                     current, block = tuple(cell[:, a]), Block(near)
                 here = home[a:b]
                 if here.any():
-                    block.add(node[a:b][here], items[a:b][here])
+                    block.add(node[a:b][here], items[a:b][here], weight[a:b][here])
                 if len(block.node):
                     for x, y in block.visit(node[a:b], items[a:b], weight[a:b]):
                         yield result(x, y)

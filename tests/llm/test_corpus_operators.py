@@ -292,7 +292,17 @@ def test_language_model_scores(docs, texts, nothing):
     assert language_model.score(docs, untrained).count() == len(texts)
 
 
-def test_vector_links(spark):
+@pytest.fixture(params=[10_000, 16])
+def batch_rows(spark, request):
+    """Arrow batches that hold a whole cell, and batches that cut it."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield request.param
+    spark.conf.set(name, before)
+
+
+def test_vector_links(spark, batch_rows):
     pick = np.random.default_rng(5)
     base = pick.normal(size=(30, 8))
     rows = [(i, (base[i % 30] + 0.08 * pick.normal(size=8)).tolist(), i % 2) for i in range(150)]
