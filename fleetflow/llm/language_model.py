@@ -2,7 +2,7 @@
 
 The model is a trie of two levels. The first has all words in order of their hashes, with
 exact counts; a word's id is its place there. The second has the successors of each word that
-were seen at least twice. Pointers lead from a word to its successors: they ascend and are
+were seen. Pointers lead from a word to its successors: they ascend and are
 Elias-Fano coded. Successors are sorted within their context, where a search finds them, and
 each has its smoothed probability in one byte. Both levels are cut into files by range, so no
 task holds a whole level while it is made, and readers map the files instead of loading them.
@@ -29,7 +29,6 @@ from fleetflow.llm.words import split_words
 
 END = np.int64(-0x61C8864680B583EB)
 DISCOUNT = 0.75
-MIN_PAIRS = 2
 STEPS = 32  # of a quantised probability, per power of ten
 FILES = "low bigint, high bigint, n bigint, uri string"
 
@@ -190,14 +189,13 @@ def train(docs: DataFrame, text_column: str = "text", folder: str | None = None)
 
     def count_pairs(part: pa.RecordBatch) -> pa.RecordBatch:
         keys, bounds = tokens_of(part.column("text"))
-        ids, counts = look_up_words(model, keys)
+        ids, _ = look_up_words(model, keys)
         before = contexts_of(ids, bounds, int(ids[bounds[1] - 1]))
-        often = counts >= MIN_PAIRS  # a rarer word is in no pair that is kept
-        pairs, n = np.unique((before << 32 | ids + 1)[often], return_counts=True)
+        pairs, n = np.unique(before << 32 | ids + 1, return_counts=True)
         return pa.RecordBatch.from_pydict({"pair": pairs, "n": n})
 
     pairs = saved(map_text(texts, "text", "pair bigint, n bigint", count_pairs)
-                  .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_PAIRS))
+                  .groupBy("pair").agg(F.sum("n").alias("n")))
     return model._replace(pairs=listed(
         write_level(smoothed(pairs, model), "pair", folder, "pairs", pair_arrays), tight=True))
 

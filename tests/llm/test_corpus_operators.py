@@ -271,7 +271,6 @@ def test_language_model_scores(docs, texts, nothing):
     tokens = [[*split(lowered(text)), None] for _, text in texts]
     single = Counter(word for text in tokens for word in text)
     pairs = Counter(pair for text in tokens for pair in zip([None, *text], text, strict=False))
-    pairs = {pair: n for pair, n in pairs.items() if n > 1}
     used = Counter()
     for (first, _), n in pairs.items():
         used[first] += (n - 0.75) / single[first]
