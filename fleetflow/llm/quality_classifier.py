@@ -1,8 +1,8 @@
 """Text quality from labelled documents: a linear model on Naive Bayes features.
 
-Features are n-grams of word *shapes*, so they hold for words and languages never seen: a
-shape keeps the order of letter case, digits and marks, and tells a word that repeats the one
-before. Each n-gram's indicator is scaled by its log-count ratio between the classes, and a
+Features are n-grams of words, in lower case, and n-grams of word *shapes*, which hold for
+words and languages never seen: a shape keeps the order of letter case, digits and marks, and
+tells a word that repeats the one before. Each n-gram's indicator is scaled by its log-count ratio between the classes, and a
 hinge-loss model is fitted to that by dual coordinate descent.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetflow.llm.corpus import map_text, with_python
 from fleetflow.llm.words import Words, span_hashes, split_words, window_hashes
 
-FEATURE_BITS = 18
+FEATURE_BITS = 21  # the first tells words from shapes
 MAX_WORDS = 3
 MAX_ROWS = 20_000
 KEEP_SCORE = 0.7
@@ -57,10 +57,11 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     shaped = words._replace(key=word_shapes(words))
     pairs = []
-    for width in range(1, MAX_WORDS + 1):
-        value, at = window_hashes(shaped, width)
-        pairs.append(words.row[at] << FEATURE_BITS | (value >> np.uint64(64 - FEATURE_BITS)
-                                                      ).astype(np.int64))
+    for kind, some in enumerate((shaped, split_words(texts, lower=True))):
+        for width in range(1, MAX_WORDS + 1):
+            value, at = window_hashes(some, width)
+            feature = (value >> np.uint64(65 - FEATURE_BITS)).astype(np.int64)
+            pairs.append(some.row[at] << FEATURE_BITS | kind << (FEATURE_BITS - 1) | feature)
     both = np.unique(np.concatenate(pairs))
     return both >> FEATURE_BITS, both & ((1 << FEATURE_BITS) - 1)
 
@@ -135,10 +136,11 @@ def fit(features: list[np.ndarray], labels: np.ndarray) -> Model:
     for at, one in zip(features, positive, strict=True):
         counts[int(one), at] += 1
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
+    ratio[counts.sum(axis=0) == 2] = 0  # a feature never seen says nothing
     rows = []
     for at in features:
         values = ratio[at] / max(np.linalg.norm(ratio[at]), 1e-9)
-        rows.append((np.append(at, size), np.append(values, 1.0)))
+        rows.append((np.append(at, np.int32(size)), np.append(values, 1.0).astype(np.float32)))
     signs = np.where(positive, 1.0, -1.0)
     learn = np.arange(len(rows)) % 5 != 4
     if len(set(signs[learn])) < 2 or learn.all():

@@ -127,6 +127,21 @@ def test_classifier_tells_held_out_texts_apart(spark, nothing):
     assert quality_classifier.score(docs, untrained).where("score = 0.5").count() == len(rows)
 
 
+def test_classifier_tells_words_of_equal_shape_apart(spark):
+    topics = ["buy cheap pills order online today best price".split(),
+              "river valley farmers harvest autumn village people history".split()]
+
+    def text(i):
+        pick = random.Random(i)
+        return " ".join(pick.choice(topics[i % 2] + ["and", "the", "with"]) for _ in range(40))
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(200)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id bigint, quality int")
+    model = quality_classifier.train(docs, labels)
+    scores = {r["doc_id"]: r["score"] for r in quality_classifier.score(docs, model).collect()}
+    assert all((scores[i] >= 0.7) == (i % 2 > 0) for i in range(100, 200))
+
+
 def test_fingerprints_and_groups(docs, texts, nothing):
     def expected(text):
         words = split(lowered(text))
