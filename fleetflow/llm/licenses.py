@@ -4,7 +4,8 @@ Each pair of neighbouring words of a text meets the places where a template has
 pair, and votes for the offset between the two: the diagonal. A template that stands in the
 text gathers its votes on one diagonal; left-out or added words move the rest of them to a
 neighbouring one. So neighbouring diagonals are merged, and a span counts if it covers enough
-of the template's pairs.
+of the template's pairs, or all but those of one changed word. The words that tell one license
+from another may not be the changed ones.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ NOTICES = [
 ]
 MAX_SHIFT = 3
 MIN_COVER = 0.8
+# a changed word breaks two pairs; templates of fewer than four would keep less than half
+CHANGED_PAIRS = 2
+NAMES = ["apache", "attribution", "gnu", "mit", "mozilla", "nc", "sa"]
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -53,6 +57,14 @@ def word_pairs(rows: DataFrame) -> DataFrame:
     return zipped.select(*others, "place", F.col("pair.a").alias("a"), F.col("pair.b").alias("b"))
 
 
+def named_words(words: Column) -> Column:
+    """A bit for each word of a template that is one of ``NAMES``."""
+    bits = F.transform(words, lambda word, place: F.when(
+        word.isin(NAMES), F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    ).otherwise(F.lit(0).cast("long")))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+
+
 def template_pairs(spark: SparkSession, phrases: list[tuple[str, str]],
                    notices: list[tuple[str, str]]) -> DataFrame:
     """All templates' word pairs with their hash and bit, a row each. The templates are part
@@ -65,8 +77,9 @@ def template_pairs(spark: SparkSession, phrases: list[tuple[str, str]],
         F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"),
                  F.lit(exact).alias("exact"), words(F.lit(text)).alias("words"))
         for i, label, text, exact in listed])))
-    pairs = word_pairs(rows.withColumn("pairs", F.size("words") - 1)).where("b is not null")
-    return pairs.select("template", "label", "exact", "pairs", F.col("place").alias("at"),
+    pairs = word_pairs(rows.withColumn("pairs", F.size("words") - 1).withColumn(
+        "names", named_words(F.col("words")))).where("b is not null")
+    return pairs.select("template", "label", "exact", "pairs", "names", F.col("place").alias("at"),
                         F.pow(F.lit(2.0), "place").cast("long").alias("bit"),
                         F.xxhash64("a", "b").alias("key"), F.col("a").alias("ta"),
                         F.col("b").alias("tb"))
@@ -86,7 +99,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     pairs = word_pairs(texts.withColumn("n_words", F.size("words").cast("long")))
     templates = F.broadcast(template_pairs(docs.sparkSession, phrases, notices))
     doc = ["row", "id", "n_words"]
-    template = ["template", "label", "exact", "pairs"]
+    template = ["template", "label", "exact", "pairs", "names"]
     met = pairs.withColumn("key", F.xxhash64("a", "b")).join(
         templates, ["key"], "left").withColumn(
         "same", (F.col("a") == F.col("ta")) & (F.col("b") == F.col("tb")))
@@ -103,10 +116,16 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     runs = diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
         "run", F.sum("new").over(line))
     spans = runs.groupBy(*doc, *template, "run").agg(
-        (F.bit_count(F.bit_or("cover")) / F.first("pairs")).alias("cover"),
-        F.min("first").alias("first"), F.max("last").alias("last"))
+        F.bit_or("cover").alias("bits"),
+        F.min("first").alias("first"), F.max("last").alias("last")).withColumn(
+        "cover", F.bit_count("bits") / F.col("pairs"))
+    # a pair covers its own word and the next
+    covered = F.col("bits").bitwiseOR(F.shiftleft("bits", 1))
+    one_changed = ((F.col("pairs") >= 2 * CHANGED_PAIRS)
+                   & (F.bit_count("bits") >= F.col("pairs") - CHANGED_PAIRS)
+                   & (covered.bitwiseAND(F.col("names")) == F.col("names")))
     found = F.when(F.col("exact"), F.col("cover") == 1).otherwise(
-        (F.col("cover") >= MIN_COVER)
+        ((F.col("cover") >= MIN_COVER) | one_changed)
         & (F.col("last") - F.col("first") <= F.col("pairs") + MAX_SHIFT))
     place = F.when(found & F.col("exact"), F.col("first").cast("long"))
 

@@ -223,6 +223,15 @@ def test_licenses(spark, nothing):
     assert found.count() == 6 and licenses.find_licenses(nothing).count() == 0
 
 
+def test_notices_with_one_changed_word(spark):
+    expected = {"Licensed under CC BY-NC 3.0": "cc-by-nc", "Licensed under CC BY-SA 3.0.": "cc-by-sa",
+                "Licensed under CC BY-ND 4.0": "", "Distributed under the MIT license": "mit",
+                "Released under the new license": "", "All rights waived": ""}
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["labels"] for r in licenses.find_licenses(rows).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def encoded(texts, end):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end] for _, text in texts]
