@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.llm import (
+    alignment,
     language_model,
     licenses,
     near_vectors,
@@ -16,6 +17,7 @@ from fleetflow.llm import (
     segmentation,
     simhash,
     token_files,
+    toxicity,
 )
 from fleetflow.llm.corpus import bucket_of, read_corpus
 from fleetflow.llm.tokens import tokenizer_path
@@ -101,3 +103,23 @@ def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
                                "ids_crc32": F.crc32("ids")})
     return segmentation.decode_ids(sized, path).withColumn(
         "text_crc32", F.crc32(F.col("text").cast("binary"))).drop("text")
+
+
+def document_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from four fifths of the labelled ones."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = bucket_of(F.col("doc_id"), 5) == 0
+    model = toxicity.train(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document lie over each other,
+    with a digest of the groups that both cut alike."""
+    found = alignment.align_tokens(read_corpus(spark, data_dir, "documents"),
+                                   tokenizer_path(name=alignment.BYTE_FILE),
+                                   tokenizer_path(name=alignment.PIECE_FILE))
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", F.coalesce(digest, F.lit(""))).drop("groups")

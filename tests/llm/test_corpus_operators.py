@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and expected values. All texts, personal
 data, labels and vectors below are made up for the tests."""
 
+import hashlib
 import math
 import random
 import re
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetflow.llm import (
+    alignment,
+    conversation_trie,
     language_model,
     licenses,
     near_vectors,
@@ -24,6 +27,7 @@ from fleetflow.llm import (
     segmentation,
     simhash,
     token_files,
+    toxicity,
 )
 from fleetflow.llm.tokens import tokenizer_path
 
@@ -343,3 +347,124 @@ def test_vector_links(spark, batch_rows):
         assert found[row[0]]["component"] == min(good[j][0] for j in np.flatnonzero(reach[i]))
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(201, 207))
     assert near_vectors.near_duplicates(table.limit(0)).count() == 0
+
+
+PIECES = ["the", "don't", "'s", "'re", " ", "  ", "\n", "\n\n", "\t", "\r\n", " ", "　", "é",
+          "日本", "👍🏽", "龘", "<s>", "<0x41>", "<|endoftext|>", "3.14", "(foo)", "!!", "“hi”", "\x00",
+          "İ", "ﬁ", "x1", "\u0085", " a", "."]
+
+
+def aligned(encoders, text):
+    """Numbers, links and groups of one text, token by token."""
+    whole = f" {text}".encode()
+    found = []
+    for ids, vocabulary in ((encoders.a.encode(f" {text}", add_special_tokens=False).ids,
+                             encoders.bytes_a), (encoders.b.encode(text), encoders.bytes_b)):
+        names = [vocabulary.decoded(np.array([i])).tobytes() for i in ids]
+        if not text or b"".join(names) != whole:
+            return (0, 0, 0), [], ""
+        ends = np.cumsum([len(name) for name in names]).tolist()
+        found.append(list(zip(ids, [0, *ends[:-1]], ends, strict=True)))
+    a, b = found
+    links = [(x, y) for x, s, e in a for y, t, f in b if s < f and t < e]
+    groups, last = [], 0
+    for cut in sorted({e for *_, e in a} & {e for *_, e in b}):
+        groups.append("|".join(",".join(str(x) for x, s, e in side if last <= s and e <= cut)
+                               for side in found))
+        last = cut
+    return (len(a), len(b), len(groups)), links, ";".join(groups)
+
+
+def test_token_alignment_matches_a_walk_token_by_token(spark):
+    pick = random.Random(8)
+    texts = ["".join(pick.choices(PIECES, k=pick.randint(1, 30))) for _ in range(400)]
+    texts += [None, "", "▁", "a ▁b", " ", "\n", "  x", "word " * 9000, texts[0], texts[0]]
+    docs = spark.createDataFrame([(i % 405, text, 1) for i, text in enumerate(texts)],
+                                 "doc_id bigint, text string, groups int").repartition(3)
+    paths = [tokenizer_path(name=x) for x in (alignment.BYTE_FILE, alignment.PIECE_FILE)]
+    encoders = alignment.Encoders(*paths)
+    expected = {text: aligned(encoders, text) for text in set(texts) - {None}}
+    expected[None] = expected[""]
+    count = Counter(link for text in texts for link in expected[text][1])
+    best = Counter()
+    for (_, b), n in count.items():
+        best[b] = max(best[b], n)
+    wanted = sorted((i % 405, *numbers, len(links), sum(count[x] == best[x[1]] for x in links),
+                     sum(count[x] for x in links), groups)
+                    for i, (numbers, links, groups) in
+                    enumerate(expected[text] for text in texts))
+    got = alignment.align_tokens(docs, *paths)
+    assert got.columns == ["doc_id", *alignment.COUNTS, "groups"]
+    assert sorted(tuple(row) for row in got.collect()) == wanted
+    assert alignment.align_tokens(docs.limit(0), *paths).count() == 0
+
+
+@pytest.fixture(scope="module")
+def conversations(spark):
+    """Made-up chats that share openings, one of them very often; some have no turns."""
+    pick = random.Random(4)
+    rows = [(i, [(pick.choice(["user", None]), pick.choice(["hi", "", None, "ok then"]))
+                 for _ in range(pick.randint(0, 5))]) for i in range(300)]
+    rows += [(i, [("user", "hello"), ("bot", "héllo")]) for i in range(300, 500)]
+    rows += [(500, None), (501, [("user", "hello"), ("bot", "héllo")] * 300), (None, [("a", "b")]),
+             (7, rows[7][1])]
+    return spark.createDataFrame([(*row, "x") for row in rows],
+                                 "conv_id bigint, turns array<struct<role:string,text:string>>, "
+                                 "node string").repartition(5).persist()
+
+
+@pytest.mark.parametrize("shard", [3, 2048])
+def test_prefix_trie_matches_a_dictionary_of_prefixes(spark, conversations, monkeypatch, shard):
+    monkeypatch.setattr(conversation_trie, "SHARD", shard)
+    chats = [(row.conv_id, tuple((turn.role or "", turn.text or "") for turn in row.turns or []))
+             for row in conversations.collect() if row.conv_id is not None]
+    members, children, below = {}, {}, {}
+    for conv, turns in chats:
+        for depth in range(len(turns) + 1):
+            members.setdefault(turns[:depth], []).append(conv)
+    for prefix in sorted(members, key=len, reverse=True):
+        mine = children.get(prefix, [])
+        saved = (len(members[prefix]) - 1) * len(prefix[-1][1]) if prefix else 0
+        below[prefix] = (sum(below[x][0] for x in mine) or 1, saved + sum(below[x][1] for x in mine))
+        if prefix:
+            children.setdefault(prefix[:-1], []).append(prefix)
+    ended = Counter()
+    expected = []
+    for prefix, convs in members.items():
+        ids = sorted(conv for conv, turns in chats if turns == prefix)
+        parent = min(members[prefix[:-1]]) if prefix else -1
+        text = ",".join(map(str, ids))
+        ended[hashlib.sha256(text.encode()).hexdigest()] += bool(ids)
+        expected.append((len(prefix), min(convs), parent, len(convs),
+                         len(children.get(prefix, [])), *below[prefix]))
+    trie = conversation_trie.prefix_trie(conversations)
+    got = trie.nodes.fillna(-1, ["parent_conv_id"]).select(
+        "depth", "conv_id", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    assert sorted(tuple(row) for row in got.collect()) == sorted(expected)
+    digests = conversation_trie.digest_ends(trie.ends).select("ends_sha256").collect()
+    assert Counter(row[0] for row in digests) == +ended
+    assert conversation_trie.prefix_trie(conversations.limit(0)).nodes.count() == 0
+
+
+def test_toxicity_learns_marked_texts_and_scores_odd_ones(spark, nothing):
+    pick = random.Random(6)
+    # "zork" stands for an insult; every text is made up
+    texts = [(i, " ".join(pick.choices(WORDS, k=60)) + (" ZORKer" if i % 3 == 0 else " borker"))
+             for i in range(600)]
+    rows = [(i, text, "x", None, 1, "k") for i, text in texts]
+    odd = [(900, None), (901, ""), (902, "a"), (None, "a zorking text"), (903, "fine " * 200_000),
+           (903, "fine " * 5)]
+    docs = spark.createDataFrame(rows + [(*row, "x", None, 1, "k") for row in odd], SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(400)] + [(None, 1), (5, None)],
+                                   "doc_id bigint, toxic int")
+    model = toxicity.train(docs, labels)
+    found = toxicity.score(docs, model)
+    assert found.columns == ["doc_id", "score"] and found.count() == 606
+    by_id = {}
+    for row in found.collect():
+        by_id.setdefault(row.doc_id, []).append(row.score)
+    assert all((by_id[i][0] >= 0.5) == (i % 3 == 0) for i in range(400, 600))
+    assert by_id[900] == by_id[901] and by_id[None][0] >= 0.5 > max(by_id[903])
+    assert toxicity.score(nothing, model).count() == 0
+    unknown = toxicity.train(docs, labels.limit(0))
+    assert {row.score for row in toxicity.score(docs, unknown).collect()} == {0.5}
