@@ -9,11 +9,12 @@ any text has. A logistic model is fitted to the scaled features.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.llm.corpus import map_text, saved, with_python
@@ -100,12 +101,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, id_column: str, text_colu
                    label_column: str, max_rows: int) -> DataFrame:
     """(id, label, text) of at most ``max_rows / 2`` labelled ids of each label, chosen by the
     hashes of their ids."""
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = (labels.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull())
-              .select(F.col(id_column).alias("id"),
-                      (F.col(label_column) > 0).cast("int").alias("label"))
-              .withColumn("place", F.row_number().over(by_hash))
-              .where(F.col("place") <= max_rows // 2).drop("place"))
+    known = labels.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull()).select(
+        F.col(id_column).alias("id"), (F.col(label_column) > 0).cast("int").alias("label"))
+    chosen = reduce(DataFrame.union, [
+        known.where(F.col("label") == i).orderBy(F.xxhash64("id"), "id").limit(max_rows // 2)
+        for i in (0, 1)])
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
         F.broadcast(chosen), "id").select("id", "label", "text")
 
