@@ -17,6 +17,7 @@ limit before the shuffle, so each map task forwards at most one row per key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,8 +137,9 @@ def _arrival_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in ARRIVAL]
 
 
-def change_copies(messages: DataFrame) -> DataFrame:
-    """Typed change rows of every valid message copy, with the copy's queue position.
+def change_copies(messages: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
+    """Typed change rows of every valid message copy, with the copy's queue position, and
+    ``more`` columns taken from the row's ``image`` (a map of field names to text).
 
     Repeated copies of a change are all present here; they share the change identity and
     the ordering columns, so "last change wins" over these rows (with arrival as the
@@ -159,7 +161,7 @@ def change_copies(messages: DataFrame) -> DataFrame:
         "server_id", "site", "binlog", "pos", F.col("row_index").cast("int").alias("row_index"),
         op[F.col("type")].alias("op"), millis_to_ntz("es").alias("commit_ts"),
         "db_name", "table_name",
-        *[_image_value(F.col("image"), n, t).alias(n) for n, t in ORDER_IMAGE])
+        *[_image_value(F.col("image"), n, t).alias(n) for n, t in ORDER_IMAGE], *more)
 
 
 def reject_messages(messages: DataFrame) -> DataFrame:

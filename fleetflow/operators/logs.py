@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetflow.functions.texts import stripped
 from fleetflow.session import materialised
 from fleetflow.functions.fingerprint import statement_fingerprint
-from fleetflow.functions.ranks import exact_percentiles
+from fleetflow.functions.ranks import exact_percentiles, keep_first
 from fleetflow.functions.timecols import ntz_literal
 
 FILE_KEY = ["instance_id", "file_name"]
@@ -259,6 +259,17 @@ def slowest_per_instance(records: DataFrame, k: int = 3) -> DataFrame:
             .select("instance_id", "rank", "file_name", "start_line", "ts", "query_time_s", "sql_text"))
 
 
+def slowest_of_each_shape(fingerprinted: DataFrame) -> DataFrame:
+    """The slowest statement of every shape, whole, with where it was logged. Ties go to the
+    earliest, then to the smallest instance, file and line. Each map task sends one statement
+    per shape at most."""
+    return keep_first(fingerprinted, ["fp_hash"], [
+        F.col("query_time_s").desc_nulls_last(), F.col("ts").asc_nulls_last(),
+        F.col("instance_id").asc(), F.col("file_name").asc(), F.col("start_line").asc()]).select(
+        "fp_hash", "fingerprint", "instance_id", "file_name", "start_line", "ts", "query_time_s",
+        "db_name", "sql_text")
+
+
 def slow_by_local_hour(records: DataFrame, offset_hours: int = 8) -> DataFrame:
     """Slow statements by weekday (1 = Monday) and hour in a fixed-offset business zone."""
     local = F.timestamp_add("HOUR", F.lit(offset_hours), F.col("ts"))

@@ -92,3 +92,8 @@ def slow_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_query_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.approx_percentiles(slow_records(spark, data_dir))
+
+
+def slow_statement_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One full example, the slowest, for every statement shape."""
+    return logs.slowest_of_each_shape(fingerprinted(spark, data_dir))

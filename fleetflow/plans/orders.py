@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.operators import cdc
-from fleetflow.operators import reports
+from fleetflow.operators import order_stages, reports, schema_follow
 from fleetflow.session import new_run_dir
 from fleetflow.sources.sinks import write_table
 from fleetflow.sources.tables import read_table
@@ -129,3 +129,17 @@ def change_capture_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed change messages per reason and queue partition."""
     return cdc.quarantine_summary(messages(spark, data_dir))
+
+
+def cdc_schema_follow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the synced orders with every column that the source added, and list the values of
+    the added columns."""
+    out = new_run_dir(spark, "cdc_schema_follow")
+    orders, added = schema_follow.follow_schema(snapshot(spark, data_dir), messages(spark, data_dir))
+    return schema_follow.added_values(write_table(orders, f"{out}/orders"), added)
+
+
+def order_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders stay in each status before they move on."""
+    stages = order_stages.order_stages(base_orders(spark, data_dir), decoded(spark, data_dir).changes)
+    return order_stages.stage_times(stages)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.functions.ranks import exact_percentiles
-from fleetflow.operators import indexes, locks, monitoring, replication
+from fleetflow.operators import (failover, incidents, indexes, lag_causes, locks, monitoring,
+                                 replication)
 from fleetflow.plans.logs import error_events, slow_records
 from fleetflow.plans.orders import current_orders
+from fleetflow.session import materialised
 from fleetflow.sources.tables import read_table
 
 
@@ -118,3 +120,40 @@ def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = (fingerprinted(spark, data_dir).groupBy("fp_hash")
               .agg(F.min("fingerprint").alias("fingerprint"), F.count(F.lit(1)).alias("calls")))
     return indexes.index_coverage(shapes, read_table(spark, data_dir, "index_catalog"))
+
+
+CRASH_AT = "2026-06-10 12:00:00"
+
+
+def failover_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a crash of every primary: what each replica lacks, and which one to promote."""
+    return failover.failover_drill(commits(spark, data_dir), applies(spark, data_dir),
+                                   read_table(spark, data_dir, "db_instances"), CRASH_AT)
+
+
+def binlog_retention_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether replicas still need transactions that their primary's binary logs no longer have."""
+    return failover.binlog_retention(commits(spark, data_dir), applies(spark, data_dir),
+                                     read_table(spark, data_dir, "binlog_files"),
+                                     read_table(spark, data_dir, "db_instances"))
+
+
+def lag_spike_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each replication lag spike with the source's writes and the replica's load meanwhile."""
+    spikes = materialised(lag_causes.lag_spikes(lags(spark, data_dir)))
+    return lag_causes.spike_causes(spikes, commits(spark, data_dir),
+                                   read_table(spark, data_dir, "metric_samples"))
+
+
+def cluster_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors, CPU breaches, replication lag and deadlocks merged into incidents per cluster."""
+    samples = monitoring.distinct_samples(read_table(spark, data_dir, "metric_samples"), ["cpu_pct"])
+    stuck = deadlock_cycles(spark, data_dir).select("instance_id", "snapshot_at").distinct()
+    return incidents.cluster_incidents([
+        incidents.signal(error_events(spark, data_dir).where(F.col("severity") == "ERROR"),
+                         "error", "instance_id", "ts"),
+        incidents.signal(samples.where(F.col("cpu_pct") > 80), "cpu", "instance_id", "sampled_at"),
+        incidents.signal(lags(spark, data_dir).where(F.col("lag_ms") > lag_causes.SPIKE_MS),
+                         "lag", "replica_instance_id", "commit_ts"),
+        incidents.signal(stuck, "deadlock", "instance_id", "snapshot_at"),
+    ], read_table(spark, data_dir, "db_instances"))

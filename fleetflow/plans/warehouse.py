@@ -9,7 +9,10 @@ from fleetflow.operators import backup, cdc, reconcile, reports, sharding
 from fleetflow.plans.orders import base_orders, current_orders, orders_as_of, snapshot
 from fleetflow.session import new_run_dir
 from fleetflow.sources.jdbc import jdbc_extract
+from fleetflow.functions.texts import stripped
+from fleetflow.sources.dumps import read_dump
 from fleetflow.sources.loads import validated_load
+from fleetflow.sources.mapped_loads import Target, load_mapped
 from fleetflow.sources.sinks import partition_sync, write_table
 from fleetflow.sources.tables import SCHEMAS
 
@@ -143,3 +146,24 @@ def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     new_rows = changes.filter(F.col("change_type") != "D").drop("change_type")
     refreshed = refresh_summary(stored, old_rows, new_rows)
     return write_table(refreshed, f"{root}/summary_v2").drop("n_amounts")
+
+
+# The warehouse's own names and types for the columns of an orders export.
+WAREHOUSE_ORDERS = [
+    Target("order_key", "order_id", "bigint"),
+    Target("order_day", "created_at", "date"),
+    Target("shop_key", "shop_id", "int"),
+    Target("buyer_key", "buyer_id", "bigint"),
+    Target("status_code", "status", tidy=lambda text: F.upper(stripped(text))),
+    Target("amount", "amount", "decimal(10,2)"),
+    Target("region", "province"),
+    Target("note", "remark", max_bytes=500),
+]
+
+
+def load_orders_dump(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Load a text dump of the orders table into the warehouse's columns. The load is refused
+    if more than 5% of the rows don't fit."""
+    out = new_run_dir(spark, "load_orders_dump")
+    return load_mapped(read_dump(spark, path, columns), WAREHOUSE_ORDERS, f"{out}/orders",
+                       f"{out}/quarantine", 0.05)

@@ -67,6 +67,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("replica_instance_id", T.LongType()), ("source_instance_id", T.LongType()),
         ("txn_no", T.LongType()), ("apply_ts", _NTZ),
     ),
+    "binlog_files": _schema(
+        ("instance_id", T.LongType()), ("listed_at", _NTZ), ("file_name", T.StringType()),
+        ("first_txn_no", T.LongType()), ("started_at", _NTZ), ("size_bytes", T.LongType()),
+    ),
     "lock_waits": _schema(
         ("snapshot_at", _NTZ), ("instance_id", T.LongType()),
         ("waiting_trx_id", T.LongType()), ("blocking_trx_id", T.LongType()),

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["db_instances", "instance_settings", "metric_samples", "slowlog_lines",
           "errorlog_lines", "order_snapshot", "change_messages", "txn_commits",
-          "replica_applies", "lock_waits", "index_catalog"]
+          "replica_applies", "binlog_files", "lock_waits", "index_catalog"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
