@@ -17,6 +17,8 @@ Records are then grouped by (file, start line) -- bounded groups of one statemen
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from fleetflow.functions.timecols import ntz_literal
 FILE_KEY = ["instance_id", "file_name"]
 LINE_KEY = FILE_KEY + ["line_no"]
 CHUNK_LINES = 65_536
+RECORD_START = "# Time: "
 
 SLOW_RECORD_COLUMNS = ["instance_id", "file_name", "start_line", "ts", "conn_id",
                        "query_time_s", "lock_time_s", "rows_sent", "rows_examined",
@@ -104,8 +107,11 @@ def parse_slow_log(lines: DataFrame) -> DataFrame:
     optional 'use <db>;' line, a 'SET timestamp=...;' line (dropped) and the statement
     lines, which are joined by newlines with trailing white space removed.
     """
-    is_start = F.col("line").startswith("# Time: ")
-    recs = _record_lines(lines, is_start)
+    return typed_statements(_record_lines(lines, F.col("line").startswith(RECORD_START)))
+
+
+def typed_statements(recs: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Records (``lines`` in order) to typed statements, with ``more`` columns as they are."""
     p2 = F.when(F.coalesce(is_header(line_at(2)), F.lit(False)), 3).otherwise(2)
     p3 = F.when(F.coalesce(is_header(line_at(p2)), F.lit(False)) & (p2 == 3), 4).otherwise(p2)
     headers = F.slice("lines", 2, p3 - 2)
@@ -119,7 +125,7 @@ def parse_slow_log(lines: DataFrame) -> DataFrame:
     body = F.slice("lines", p5, F.greatest(F.size("lines") - p5 + 1, F.lit(0)))
     sql_text = F.regexp_replace(F.array_join(body, "\n"), r"\s+$", "")
     parsed = recs.select(
-        *FILE_KEY, "start_line",
+        *FILE_KEY, "start_line", *more,
         _iso_utc(F.regexp_extract(line_at(1), r"^# Time:\s*(\S+)", 1)).alias("ts"),
         _num(F.regexp_extract(user_line, r"Id:\s*(\d+)", 1), "bigint").alias("conn_id"),
         _num(F.regexp_extract(qt_line, r"Query_time:\s*([0-9.]+)", 1), "double").alias("query_time_s"),

@@ -1,319 +1,120 @@
-"""Continuous jobs: the streaming forms of the sync, log and monitoring jobs.
+"""Continuous jobs whose state is a streaming aggregation.
 
-Every job reads a landing folder as a file stream with a declared schema, processes it in
-micro-batches (``trigger(availableNow=True)`` here; any trigger works), checkpoints its
-source progress under ``<out_root>/checkpoint`` and keeps its tables as committed versions
-(``VersionedTable``), so a stop, restart or replayed batch never loses or doubles a row.
-Each job returns its final table after the stream has consumed what is available.
-
-Late data is never dropped: none of these jobs puts a watermark in front of state whose
-result must equal the batch answer. Keyed results are merge-on-read tables: a batch
-appends only what it changed (the keys, files, instances or windows it touched) and
-readers resolve the newest rows, with periodic compaction. Raw inputs that a recompute
-needs (lines, events, samples, applies) are append-only logs.
+Every job reads a landing folder as a file stream with a declared schema, processes what has
+landed (any trigger would do) and returns its result so far. The aggregates are chosen so that
+neither the order of arrival, nor batch boundaries, nor records that arrive twice or days late
+change the result, which equals that of the batch job over the same rows.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fleetflow.functions.timecols import bucket_start
-from fleetflow.operators import cdc, logs, monitoring, replication
+from fleetflow.functions.timecols import bucket_start, epoch_micros
+from fleetflow.operators import cdc, monitoring, replication
 from fleetflow.sources.sinks import write_table
 from fleetflow.sources.tables import SCHEMAS
-from fleetflow.streaming.state import (MARKER, MergeOnReadTable, VersionedTable, first_per_key,
-                                       latest_batch_per_group, newest_batch_per_group, run_available,
-                                       with_group_markers)
-
-COMPACT_EVERY = 10
-
-
-def _stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+from fleetflow.streaming.running import follow_updates, read_stream, run_available
 
-
-def _with_marker_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType())])
+MESSAGE_COLUMNS = ["partition_no", "msg_offset", "msg_key", "received_at", "payload"]
+STATEMENT_SCHEMA = ("instance_id bigint, file_name string, start_line bigint, ts timestamp_ntz, "
+                    "conn_id bigint, query_time_s double, lock_time_s double, rows_sent bigint, "
+                    "rows_examined bigint, db_name string, sql_text string, complete boolean")
 
 
-def _public(df: DataFrame) -> DataFrame:
-    return df.drop("_batch", MARKER)
+def _arrival(sign: int = 1) -> list[Column]:
+    """Columns that order copies of a message by arrival; with -1, the first copy is greatest."""
+    return [epoch_micros("received_at") * sign, F.col("partition_no") * sign, F.col("msg_offset") * sign]
 
 
 def cdc_stream_sync(spark: SparkSession, messages_dir: str, snapshot: DataFrame, out_root: str,
-                    files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
+                    files_per_batch: int = 1) -> DataFrame:
     """Keep the orders table current from a stream of change messages.
 
-    State is the last event per order, deletes included (a tombstone keeps its ordering
-    position, so a late older update cannot revive the order). Each batch appends only the
-    last event per order within the batch, with its malformed messages as a quarantine
-    side output; reads resolve the last event per order over the base and the deltas, and
-    compaction periodically folds the deltas into a new base. The result is the final
-    table without tombstones.
+    The state is the last event of each order. Deletes are events too, so a late older update
+    can't revive an order. Each run writes a new version of the table. Malformed messages are
+    added to ``quarantine``.
     """
-    base = cdc.base_events(cdc.snapshot_base(snapshot))
-    resolve = first_per_key(["order_id"], cdc.event_order(descending=True))
-    state = MergeOnReadTable(spark, f"{out_root}/state", base.schema, resolve, compact_every)
-    if state.last_batch() is None:
-        state.commit(-1, base)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        events = cdc.change_events(cdc.change_copies(batch))
-        state.commit(batch_id, resolve(events), {"quarantine": cdc.reject_messages(batch)})
-
-    stream = _stream(spark, messages_dir, SCHEMAS["change_messages"], files_per_batch)
-    run_available(stream, on_batch, f"{out_root}/checkpoint")
-    final = state.current().filter(F.col("op") != "D").select(*cdc.CURRENT_COLUMNS)
-    return write_table(final, f"{out_root}/orders-{uuid.uuid4().hex[:8]}")
-
-
-DEDUP_KEY = ["_id_kind", "_id_a", "_id_b", "_id_c"]
-MESSAGE_COLUMNS = ["partition_no", "msg_offset", "msg_key", "received_at", "payload"]
-
-
-def _message_identity(messages: DataFrame) -> DataFrame:
-    """Identity of each message: (serverId, binlog, pos) when it parses as a row change, else
-    its queue position (partition, offset). Schema changes count by position."""
-    classified = cdc.classify_messages(cdc.parse_messages(messages))
-    m = F.col("msg")
-    parsed = F.col("kind") == "change"
-    return classified.select(
-        *MESSAGE_COLUMNS,
-        F.when(parsed, F.lit("m")).otherwise(F.lit("q")).alias("_id_kind"),
-        F.when(parsed, m["serverId"]).otherwise(F.col("partition_no").cast("bigint")).alias("_id_a"),
-        F.when(parsed, m["binlog"]).alias("_id_b"),
-        F.when(parsed, m["pos"]).otherwise(F.col("msg_offset")).alias("_id_c"))
+    messages = read_stream(spark, messages_dir, SCHEMAS["change_messages"], files_per_batch)
+    run_available(cdc.reject_messages(messages), f"{out_root}/checkpoint-quarantine", "append",
+                  path=f"{out_root}/quarantine")
+    events = cdc.change_events(cdc.change_copies(messages))
+    place = F.struct("commit_ts", "site", "binlog", "pos", "row_index", *_arrival(-1))
+    last = events.groupBy("order_id").agg(F.max_by(F.struct(*[
+        name for name in events.columns if name != "order_id"]), place).alias("last"))
+    changed = follow_updates(last.select("order_id", "last.*"), ["order_id"], out_root)
+    untouched = cdc.snapshot_base(snapshot).join(changed, "order_id", "left_anti")
+    table = changed.where(F.col("op") != "D").select(*cdc.CURRENT_COLUMNS).unionByName(
+        untouched.withColumn("coupon_code", F.lit(None).cast("string")).select(*cdc.CURRENT_COLUMNS))
+    return write_table(table, f"{out_root}/orders-{uuid.uuid4().hex[:8]}")
 
 
 def message_dedup_stream(spark: SparkSession, messages_dir: str, out_root: str,
-                         files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Pass each distinct change message once: per identity, the earliest-received copy.
-
-    The seen identities are the committed state; a copy arriving in any later batch, however
-    late, only replaces the kept one if it was received earlier.
-    """
-    empty = _message_identity(spark.createDataFrame([], SCHEMAS["change_messages"]))
-    order = [F.col("received_at").asc_nulls_last(), F.col("partition_no").asc_nulls_last(),
-             F.col("msg_offset").asc_nulls_last()]
-    resolve = first_per_key(DEDUP_KEY, order)
-    state = MergeOnReadTable(spark, f"{out_root}/state", empty.schema, resolve, compact_every)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state.commit(batch_id, resolve(_message_identity(batch)))
-
-    stream = _stream(spark, messages_dir, SCHEMAS["change_messages"], files_per_batch)
-    run_available(stream, on_batch, f"{out_root}/checkpoint")
-    return state.current().select(*MESSAGE_COLUMNS)
-
-
-def slowlog_ingest_stream(spark: SparkSession, lines_dir: str, out_root: str,
-                          files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Parse newly shipped slow-log lines into the statements table, continuously.
+                         files_per_batch: int = 1) -> DataFrame:
+    """Pass each distinct change message once: of its copies, the one received first.
 
-    State per file is its open tail: the lines from its last record start on. A batch
-    parses, per touched file, the tail plus the batch's lines at or after the tail's start,
-    and upserts the records by (file, start line); record starts are only ever added, so
-    an upsert never leaves a stale record behind. Lines below a file's tail are checked
-    against the append-only line log: copies (a file shipped twice) are skipped, and a
-    genuinely new earlier line sends that file to a full re-parse from the log. In the
-    common case a batch therefore reads only its own lines and the tails, not the log.
-    Statements are committed before tails, and copies are looked for in earlier batches
-    only, so a replay after a crash between any two commits parses the same input again.
+    A row change is known by (serverId, binlog, pos); schema changes and malformed messages by
+    their queue position.
     """
-    lines_schema = SCHEMAS["slowlog_lines"]
-    key = logs.FILE_KEY
-    line_log = VersionedTable(spark, f"{out_root}/lines", lines_schema, mode="log")
-    empty = logs.parse_slow_log(spark.createDataFrame([], lines_schema)).select(*logs.SLOW_RECORD_COLUMNS)
-    statements = MergeOnReadTable(spark, f"{out_root}/statements", empty.schema,
-                                  first_per_key(key + ["start_line"], [F.col("_batch").desc()]),
-                                  compact_every)
-    tails = MergeOnReadTable(spark, f"{out_root}/tails", lines_schema,
-                             newest_batch_per_group(key), compact_every)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        line_log.commit(batch_id, lambda _: batch)
-        touched = batch.select(*key).distinct()
-        old_tail = tails.current().join(touched, key, "left_semi").drop("_batch")
-        tail_start = old_tail.groupBy(*key).agg(F.min("line_no").alias("_from"))
-        placed = batch.join(tail_start, key, "left")
-        ahead = placed.filter(F.col("_from").isNull() | (F.col("line_no") >= F.col("_from"))).drop("_from")
-        behind = placed.filter(F.col("line_no") < F.col("_from")).drop("_from")
-        novel = behind.join(line_log.before(batch_id), logs.LINE_KEY, "left_anti")
-        full_files = novel.select(*key).distinct()
-        tail_files = touched.join(full_files, key, "left_anti")
-        tail_lines = (old_tail.join(tail_files, key, "left_semi")
-                      .unionByName(ahead.join(tail_files, key, "left_semi")))
-        full_lines = line_log.current().join(full_files, key, "left_semi")
-        lines = tail_lines.unionByName(full_lines)
-        parsed = logs.parse_slow_log(lines).select(*logs.SLOW_RECORD_COLUMNS)
-        last_start = parsed.groupBy(*key).agg(F.max("start_line").alias("_last"))
-        new_tail = (lines.join(last_start, key, "left")
-                    .filter(F.col("_last").isNull() | (F.col("line_no") >= F.col("_last"))).drop("_last")
-                    .dropDuplicates(logs.LINE_KEY))
-        statements.commit(batch_id, parsed)
-        tails.commit(batch_id, new_tail)
-
-    run_available(_stream(spark, lines_dir, lines_schema, files_per_batch), on_batch,
-                  f"{out_root}/checkpoint")
-    return statements.current().drop("_batch")
+    messages = read_stream(spark, messages_dir, SCHEMAS["change_messages"], files_per_batch)
+    m, is_change = F.col("msg"), F.col("kind") == "change"
+    known = cdc.classify_messages(cdc.parse_messages(messages)).select(
+        *MESSAGE_COLUMNS, is_change.alias("is_change"),
+        F.when(is_change, m["serverId"]).otherwise(F.col("partition_no")).alias("id_a"),
+        F.when(is_change, m["binlog"]).alias("id_b"),
+        F.when(is_change, m["pos"]).otherwise(F.col("msg_offset")).alias("id_c"))
+    identity = ["is_change", "id_a", "id_b", "id_c"]
+    first = known.groupBy(*identity).agg(
+        F.min_by(F.struct(*MESSAGE_COLUMNS), F.struct(*_arrival())).alias("first"))
+    return follow_updates(first, identity, out_root).select("first.*")
 
 
 def slow_alert_stream(spark: SparkSession, statements_dir: str, out_root: str,
                       window_minutes: int = 5, min_time_s: float = 2.0, min_count: int = 10,
-                      files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Alert per instance and tumbling window with at least ``min_count`` slow statements.
-
-    A native streaming aggregation keeps the window counts in Spark's state store (update
-    mode, no watermark, so records days late still count). Updated windows are merged into
-    the committed alert table; a window's first crossing of the threshold is written once
-    to the alert log of that batch.
-    """
-    schema = spark.createDataFrame([], STATEMENT_SCHEMA).schema
-    records = _stream(spark, statements_dir, schema, files_per_batch)
-    slow = records.filter(F.col("ts").isNotNull() & (F.col("query_time_s") >= min_time_s))
-    counts = (slow.groupBy("instance_id", F.window("ts", f"{window_minutes} minutes").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_slow"), F.max("query_time_s").alias("max_time_s"))
-              .select("instance_id", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "n_slow", "max_time_s"))
-    keys = ["instance_id", "window_start"]
-    newest = first_per_key(keys, [F.col("_batch").desc()])
-    state = MergeOnReadTable(spark, f"{out_root}/windows", counts.schema, newest, compact_every)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = state.current().filter(F.col("n_slow") >= min_count).select(*keys)
-        first_alerts = batch.filter(F.col("n_slow") >= min_count).join(previous, keys, "left_anti")
-        state.commit(batch_id, batch, {"alerts": first_alerts})
-
-    run_available(counts, on_batch, f"{out_root}/checkpoint", output_mode="update")
-    return _public(state.current().filter(F.col("n_slow") >= min_count))
-
-
-STATEMENT_SCHEMA = ("instance_id bigint, file_name string, start_line bigint, ts timestamp_ntz, "
-                    "conn_id bigint, query_time_s double, lock_time_s double, rows_sent bigint, "
-                    "rows_examined bigint, db_name string, sql_text string, complete boolean")
-
-
-EVENT_SCHEMA = ("instance_id bigint, file_name string, line_no bigint, ts timestamp_ntz, "
-                "thread_id bigint, severity string, code string, subsystem string, message string")
-
-
-def error_incidents_stream(spark: SparkSession, events_dir: str, out_root: str,
-                           gap_minutes: int = 10, files_per_batch: int = 1) -> DataFrame:
-    """Group bursts of ERROR events per instance into incidents, continuously.
-
-    Events are kept in an append-only log; a batch recomputes the incidents of the
-    instances it touched from their events so far, so late events merge or split
-    incidents correctly.
-    """
-    schema = spark.createDataFrame([], EVENT_SCHEMA).schema
-    event_log = VersionedTable(spark, f"{out_root}/events", schema, mode="log")
-    empty = logs.error_incidents(spark.createDataFrame([], schema), gap_minutes)
-    incidents = MergeOnReadTable(spark, f"{out_root}/incidents", _with_marker_field(empty.schema),
-                                 latest_batch_per_group(["instance_id"]))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        errors = batch.filter(F.col("severity") == "ERROR")
-        event_log.commit(batch_id, lambda _: errors)
-        touched = errors.select("instance_id").distinct()
-        events = (event_log.current().join(touched, "instance_id", "left_semi")
-                  .dropDuplicates(["instance_id", "file_name", "line_no"]))
-        fresh = logs.error_incidents(events, gap_minutes)
-        incidents.commit(batch_id, with_group_markers(fresh, touched, ["instance_id"]))
-
-    run_available(_stream(spark, events_dir, schema, files_per_batch), on_batch,
-                  f"{out_root}/checkpoint")
-    return _public(incidents.current())
-
-
-def _per_instance_stream(spark: SparkSession, samples_dir: str, out_root: str, name: str,
-                         compute, group_keys: list[str], touched_of, files_per_batch: int) -> DataFrame:
-    """Shared shape of the metric streams: an append-only sample log, and a result table
-    whose groups touched by a batch are recomputed from their samples so far."""
-    schema = SCHEMAS["metric_samples"]
-    sample_log = VersionedTable(spark, f"{out_root}/samples", schema, mode="log")
-    empty = compute(spark.createDataFrame([], schema))
-    result = MergeOnReadTable(spark, f"{out_root}/{name}", _with_marker_field(empty.schema),
-                              latest_batch_per_group(group_keys))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sample_log.commit(batch_id, lambda _: batch)
-        touched = touched_of(batch).distinct()
-        samples = touched_of(sample_log.current(), keep_all=True).join(
-            touched, group_keys, "left_semi")
-        fresh = compute(samples)
-        result.commit(batch_id, with_group_markers(fresh, touched, group_keys))
-
-    run_available(_stream(spark, samples_dir, schema, files_per_batch), on_batch,
-                  f"{out_root}/checkpoint")
-    return _public(result.current())
-
-
-def fault_alert_stream(spark: SparkSession, samples_dir: str, out_root: str,
-                       threshold: float = 80.0, run: int = 3, files_per_batch: int = 1) -> DataFrame:
-    """Fire after ``run`` consecutive CPU breaches per instance, resolve on recovery.
-
-    Samples may arrive in any order; each batch re-derives the alerts of the instances it
-    touched from their samples in time order, so an out-of-order sample takes its turn.
-    """
-    def touched_of(df: DataFrame, keep_all: bool = False) -> DataFrame:
-        return df if keep_all else df.select("instance_id")
-
-    return _per_instance_stream(
-        spark, samples_dir, out_root, "alerts",
-        lambda s: monitoring.cpu_fault_alerts(s, threshold, run), ["instance_id"], touched_of,
-        files_per_batch)
+                      files_per_batch: int = 1) -> DataFrame:
+    """Alert per instance and window with at least ``min_count`` slow statements."""
+    records = read_stream(spark, statements_dir, STATEMENT_SCHEMA, files_per_batch)
+    slow = records.where(F.col("ts").isNotNull() & (F.col("query_time_s") >= min_time_s))
+    counts = slow.groupBy("instance_id", F.window("ts", f"{window_minutes} minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("n_slow"), F.max("query_time_s").alias("max_time_s")).select(
+        "instance_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "n_slow", "max_time_s")
+    windows = follow_updates(counts, ["instance_id", "window_start"], out_root)
+    return windows.where(F.col("n_slow") >= min_count)
 
 
 def metric_rollup_stream(spark: SparkSession, samples_dir: str, out_root: str,
                          files_per_batch: int = 1) -> DataFrame:
-    """Hourly per-instance gauge aggregates, maintained for the hours each batch touched."""
-    def touched_of(df: DataFrame, keep_all: bool = False) -> DataFrame:
-        hour = bucket_start("sampled_at", 60).alias("hour_start")
-        return df.select("*", hour) if keep_all else df.select("instance_id", hour)
-
-    def compute(samples: DataFrame) -> DataFrame:
-        return monitoring.hourly_stats(samples.drop("hour_start") if "hour_start" in samples.columns else samples)
+    """Hourly gauge statistics per instance. The state of an hour is its distinct samples."""
+    samples = read_stream(spark, samples_dir, SCHEMAS["metric_samples"], files_per_batch)
+    keys = ["instance_id", "hour_start"]
+    gauges = F.struct("sampled_at", *monitoring.PERCENT_GAUGES)
+    hours = samples.withColumn("hour_start", bucket_start("sampled_at", 60)).groupBy(*keys).agg(
+        F.collect_set(gauges).alias("samples"))
+    newest = follow_updates(hours, keys, out_root)
+    return monitoring.hourly_stats(newest.select("instance_id", F.inline("samples")))
 
-    return _per_instance_stream(spark, samples_dir, out_root, "hourly", compute,
-                                ["instance_id", "hour_start"], touched_of, files_per_batch)
 
-
-def lag_alert_stream(spark: SparkSession, applies_dir: str, commits: DataFrame, out_root: str,
+def lag_alert_stream(spark: SparkSession, applies_dir: str, commits_dir: str, out_root: str,
                      minutes: int = 10, limit_ms: int = 60_000, files_per_batch: int = 1) -> DataFrame:
     """Replication-lag alerts per replica, source and window of commit time.
 
-    Applies stream in and are joined to the (static) commits; a batch recomputes the
-    windows it touched from all applies so far, with repeated applies counting once at
-    their earliest time.
+    Commits and applies are one stream, and the state of a transaction is its commit and its
+    applies, so either may arrive first. Only transactions that some replica applied late are
+    written.
     """
-    schema = SCHEMAS["replica_applies"]
-    apply_log = VersionedTable(spark, f"{out_root}/applies", schema, mode="log")
-    empty = replication.lag_alert_windows(
-        replication.transaction_lags(commits.limit(0), spark.createDataFrame([], schema)), minutes, limit_ms)
-    keys = replication.PAIR + ["window_start"]
-    alerts = MergeOnReadTable(spark, f"{out_root}/alerts", _with_marker_field(empty.schema),
-                              latest_batch_per_group(keys))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_log.commit(batch_id, lambda _: batch)
-        touched = (batch.join(commits.select("source_instance_id", "txn_no", "commit_ts"),
-                              ["source_instance_id", "txn_no"])
-                   .select(*replication.PAIR, bucket_start("commit_ts", minutes).alias("window_start"))
-                   .distinct())
-        window_commits = (commits.withColumn("window_start", bucket_start("commit_ts", minutes))
-                          .join(touched.select("source_instance_id", "window_start").distinct(),
-                                ["source_instance_id", "window_start"], "left_semi"))
-        applies = apply_log.current().join(touched.select(*replication.PAIR).distinct(),
-                                           replication.PAIR, "left_semi")
-        lags = replication.transaction_lags(window_commits.drop("window_start"), applies)
-        fresh = replication.lag_alert_windows(lags, minutes, limit_ms).join(touched, keys, "left_semi")
-        alerts.commit(batch_id, with_group_markers(fresh, touched, keys))
-
-    run_available(_stream(spark, applies_dir, schema, files_per_batch), on_batch,
-                  f"{out_root}/checkpoint")
-    return _public(alerts.current())
+    key = ["source_instance_id", "txn_no"]
+    commits = read_stream(spark, commits_dir, SCHEMAS["txn_commits"], files_per_batch)
+    applies = read_stream(spark, applies_dir, SCHEMAS["replica_applies"], files_per_batch)
+    both = commits.select(*key, "commit_ts").unionByName(applies, allowMissingColumns=True)
+    apply = F.when(F.col("apply_ts").isNotNull(), F.struct("replica_instance_id", "apply_ts"))
+    known = both.groupBy(*key).agg(F.max("commit_ts").alias("commit_ts"), F.collect_set(apply).alias("applies"))
+    late = known.where(F.exists("applies", lambda one: epoch_micros(one["apply_ts"])
+                                - epoch_micros("commit_ts") > limit_ms * 1000))
+    found = follow_updates(late, key, out_root)
+    lags = replication.transaction_lags(found.select(*key, "commit_ts"),
+                                        found.select(*key, F.inline("applies")))
+    return replication.lag_alert_windows(lags, minutes, limit_ms)

@@ -1,19 +1,27 @@
-"""Streaming jobs: restart from the checkpoint, replayed batches, equality with batch."""
+"""Streams give the batch answer for any order of arrival, across restarts and replayed batches.
+The samples, events and log lines are made up for the tests."""
 
+import random
 import tempfile
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetflow.operators import cdc
-from fleetflow.sources.tables import read_table
-from fleetflow.streaming import jobs
-from fleetflow.streaming.state import MergeOnReadTable, VersionedTable
+from fleetflow.operators import cdc, logs, monitoring
+from fleetflow.sources.tables import SCHEMAS, read_table
+from fleetflow.streaming import fault_alerts, incidents, jobs, running, slow_log
 
 from compare import normalise
 
+T0 = datetime(2026, 6, 1)
+
+
+def at(minutes):
+    return T0 + timedelta(minutes=minutes)
+
 
 def land_parts(df, folder, n, order):
     """Land ``df`` in ``folder`` as ``n`` files written one after another, in ``order``."""
@@ -23,91 +31,195 @@ def land_parts(df, folder, n, order):
     parts.unpersist()
 
 
-def test_cdc_stream_restart_equals_batch(spark, root):
-    data = f"{root}/odd"
-    messages = read_table(spark, data, "change_messages")
-    snapshot = read_table(spark, data, "order_snapshot")
-    work = tempfile.mkdtemp(prefix="stream-test-")
-    landing = f"{work}/landing"
+def land_rows(spark, folder, schema, *batches):
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """Each partition keeps a state of its own, which takes time on a small machine."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.fixture
+def work():
+    return tempfile.mkdtemp(prefix="stream-test-")
+
+
+def same(a, b):
+    return normalise(a.collect()) == normalise(b.collect())
+
+
+def test_cdc_stream_restart_equals_batch(spark, root, work):
+    messages = read_table(spark, f"{root}/odd", "change_messages")
+    snapshot = read_table(spark, f"{root}/odd", "order_snapshot")
     order = ["received_at", "partition_no", "msg_offset"]
     first, second = messages.randomSplit([0.5, 0.5], seed=7)
-    land_parts(first, landing, 2, order)
-    jobs.cdc_stream_sync(spark, landing, snapshot, f"{work}/job")
-    land_parts(second, landing, 2, order)          # more files arrive; the job restarts
-    result = jobs.cdc_stream_sync(spark, landing, snapshot, f"{work}/job")
-    batch = cdc.apply_changes(cdc.snapshot_base(snapshot), cdc.change_copies(messages))
-    assert normalise(r for r in result.collect()) == normalise(r for r in batch.collect())
-    state = MergeOnReadTable(spark, f"{work}/job/state", cdc.base_events(cdc.snapshot_base(snapshot)).schema,
-                             lambda rows: rows)
-    quarantined = state.side_output("quarantine", cdc.reject_messages(messages).schema)
+    land_parts(second, f"{work}/landing", 2, order)  # the later half comes first
+    jobs.cdc_stream_sync(spark, f"{work}/landing", snapshot, f"{work}/job")
+    land_parts(first, f"{work}/landing", 2, order)
+    result = jobs.cdc_stream_sync(spark, f"{work}/landing", snapshot, f"{work}/job")
+    assert same(result, cdc.apply_changes(cdc.snapshot_base(snapshot), cdc.change_copies(messages)))
+    quarantined = spark.read.parquet(f"{work}/job/quarantine")
     assert quarantined.count() == cdc.reject_messages(messages).count()
 
 
-def test_replayed_batch_is_skipped(spark):
-    work = tempfile.mkdtemp(prefix="state-test-")
-    schema = spark.createDataFrame([], "k int, v string").schema
-    table = VersionedTable(spark, f"{work}/t", schema)
-    assert table.commit(0, lambda cur: spark.createDataFrame([(1, "a")], schema))
-    assert table.commit(1, lambda cur: cur.union(spark.createDataFrame([(2, "b")], schema)))
-    assert not table.commit(1, lambda cur: cur.union(spark.createDataFrame([(3, "c")], schema)))
-    assert sorted(tuple(r) for r in table.current().collect()) == [(1, "a"), (2, "b")]
-
-
-def test_message_dedup_stream_keeps_earliest_copy(spark, root):
-    data = f"{root}/odd"
-    messages = read_table(spark, data, "change_messages")
-    work = tempfile.mkdtemp(prefix="dedup-test-")
-    # deliver the copies in reverse arrival order: the earliest must still win
-    land_parts(messages, f"{work}/landing", 3, [F.col("received_at").desc()])
-    out = jobs.message_dedup_stream(spark, f"{work}/landing", f"{work}/job")
-    keys = out.groupBy("partition_no", "msg_offset").count().filter("count > 1").count()
-    assert keys == 0
-    assert out.count() <= messages.count()
-
-
-def test_cdc_stream_with_compaction_equals_batch(spark, root):
-    data = f"{root}/sf0.001"
-    messages = read_table(spark, data, "change_messages")
-    snapshot = read_table(spark, data, "order_snapshot")
-    work = tempfile.mkdtemp(prefix="compact-test-")
-    land_parts(messages, f"{work}/landing", 5, ["received_at", "partition_no", "msg_offset"])
-    result = jobs.cdc_stream_sync(spark, f"{work}/landing", snapshot, f"{work}/job", compact_every=2)
-    batch = cdc.apply_changes(cdc.snapshot_base(snapshot), cdc.change_copies(messages))
-    assert normalise(r for r in result.collect()) == normalise(r for r in batch.collect())
-
-
-def test_slowlog_ingest_with_copies_and_compaction_equals_batch(spark, root):
-    from fleetflow.operators import logs
-    data = f"{root}/odd"
-    lines = read_table(spark, data, "slowlog_lines")
-    work = tempfile.mkdtemp(prefix="ingest-test-")
-    # lines of each file in order, cut into 6 landings; then one file shipped again
-    land_parts(lines, f"{work}/landing", 6, ["instance_id", "file_name", "line_no"])
-    first_file = lines.select("instance_id", "file_name").orderBy("instance_id", "file_name").first()
-    again = lines.filter((F.col("instance_id") == first_file[0]) & (F.col("file_name") == first_file[1]))
-    again.coalesce(1).write.mode("append").parquet(f"{work}/landing")
-    out = jobs.slowlog_ingest_stream(spark, f"{work}/landing", f"{work}/job", compact_every=2)
-    batch = logs.parse_slow_log(lines).select(*logs.SLOW_RECORD_COLUMNS)
-    assert normalise(r for r in out.collect()) == normalise(r for r in batch.collect())
-
-
-def test_slowlog_ingest_loses_nothing_when_stopped_between_its_commits(spark, root, monkeypatch):
-    from fleetflow.operators import logs
-    lines = read_table(spark, f"{root}/odd", "slowlog_lines")
-    work = tempfile.mkdtemp(prefix="ingest-stop-test-")
-    # each file's last lines arrive first, so the second batch brings lines before the open tail
-    land_parts(lines, f"{work}/landing", 2, [F.col("line_no").desc()])
-    commit = MergeOnReadTable.commit
-
-    def stop_before_second_statements(self, batch_id, *rest):
-        if batch_id == 1 and self.root.endswith("/statements"):
-            raise RuntimeError("stopped here")
-        return commit(self, batch_id, *rest)
+def test_message_dedup_keeps_the_earliest_copy(spark, root, work):
+    messages = read_table(spark, f"{root}/odd", "change_messages")
+    copies = messages.withColumn("received_at", F.timestamp_add("HOUR", F.lit(1), "received_at")).withColumn(
+        "msg_offset", F.col("msg_offset") + 1_000_000).where(F.col("payload").contains('"type":"INSERT"'))
+    jobs_input = copies.unionByName(messages)
+    land_parts(jobs_input, f"{work}/landing", 3, [F.col("received_at").desc()])
+    found = jobs.message_dedup_stream(spark, f"{work}/landing", f"{work}/job")
+    assert found.count() > 0 and found.where("msg_offset >= 1000000").isEmpty()
+    assert found.groupBy("partition_no", "msg_offset").count().where("count > 1").isEmpty()
+
+
+def samples_of(seed):
+    """Sparse samples of three instances over five days, with NULLs and repeated times."""
+    rng = random.Random(seed)
+    rows = []
+    for instance in (1, 2, 3):
+        for minute in rng.sample(range(0, 5 * 1440, 60), 60):
+            cpu = rng.choice([None, 95.0, 81.0, 90.5, 99.0, 85.0, 20.0])
+            rows += [(instance, at(minute), at(minute), cpu, 1.0, 2.0, 1, 1, 1, 1)] * rng.choice([1, 1, 1, 2])
+            if rng.random() < 0.1:  # another sample of the same time
+                rows.append((instance, at(minute), at(minute), 10.0, 5.0, None, 1, 1, 1, 1))
+    rng.shuffle(rows)
+    return rows
+
+
+def test_fault_alerts_of_samples_in_any_order(spark, work):
+    schema = SCHEMAS["metric_samples"]
+    rows = samples_of(4)
+    cuts = [0, 5, 60, 61, 120, len(rows)]
+    parts = [rows[a:b] for a, b in zip(cuts, cuts[1:])]
+    landed = []
+    for i in (0, 3):  # two runs of the job
+        land_rows(spark, f"{work}/landing", schema, *parts[i:i + 3])
+        landed += [row for part in parts[i:i + 3] for row in part]
+        found = fault_alerts.fault_alert_stream(spark, f"{work}/landing", f"{work}/job")
+        batch = monitoring.cpu_fault_alerts(spark.createDataFrame(landed, schema))
+        assert batch.count() > 0 and same(found, batch)
+
+
+def test_a_late_sample_moves_splits_and_withdraws_alerts(spark, work):
+    def sample(minute, cpu):
+        return (1, at(minute), at(minute), cpu, None, None, 1, 1, 1, 1)
+
+    def alerts(*batch):
+        land_rows(spark, f"{work}/landing", SCHEMAS["metric_samples"], list(batch))
+        found = fault_alerts.fault_alert_stream(spark, f"{work}/landing", f"{work}/job")
+        return sorted(tuple(r)[1:] for r in found.collect())
+
+    day = 1440
+    assert alerts(*[sample(m, 90.0) for m in (day - 2, day - 1, 3 * day, 3 * day + 1)]) == [
+        (at(3 * day), None, 4, 90.0)]
+    # a whole day in between, in order of the clock: both runs are now too short
+    assert alerts(sample(2 * day, 5.0)) == []
+    assert alerts(sample(day - 3, 99.0), sample(3 * day + 2, 10.0)) == [(at(day - 1), at(2 * day), 3, 99.0)]
+
+
+def test_batch_that_stopped_after_writing_is_replayed(spark, work, monkeypatch):
+    rows = samples_of(5)
+    land_rows(spark, f"{work}/landing", SCHEMAS["metric_samples"], rows[:90], rows[90:])
+    append_to = running.append_to
+
+    def stops_in_the_second_batch(path):
+        def write(batch, batch_id):
+            append_to(path)(batch, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("stopped here")
+        return write
 
     with monkeypatch.context() as patch:
-        patch.setattr(MergeOnReadTable, "commit", stop_before_second_statements)
-        with pytest.raises(StreamingQueryException, match="stopped here"):
-            jobs.slowlog_ingest_stream(spark, f"{work}/landing", f"{work}/job")
-    out = jobs.slowlog_ingest_stream(spark, f"{work}/landing", f"{work}/job")
-    batch = logs.parse_slow_log(lines).select(*logs.SLOW_RECORD_COLUMNS)
-    assert normalise(r for r in out.collect()) == normalise(r for r in batch.collect())
+        patch.setattr(running, "append_to", stops_in_the_second_batch)
+        for job, name in [(fault_alerts.fault_alert_stream, "alerts"), (jobs.metric_rollup_stream, "hours")]:
+            with pytest.raises(StreamingQueryException, match="stopped here"):
+                job(spark, f"{work}/landing", f"{work}/{name}")
+    batch = spark.createDataFrame(rows, SCHEMAS["metric_samples"])
+    assert same(fault_alerts.fault_alert_stream(spark, f"{work}/landing", f"{work}/alerts"),
+                monitoring.cpu_fault_alerts(batch))
+    assert same(jobs.metric_rollup_stream(spark, f"{work}/landing", f"{work}/hours"),
+                monitoring.hourly_stats(batch))
+
+
+def test_a_late_event_joins_two_incidents(spark, work):
+    def event(line, minute, code="E1", severity="ERROR"):
+        return (7, "f", line, at(minute), 1, severity, code, "s", "m")
+
+    def found(*batch):
+        land_rows(spark, f"{work}/landing", incidents.EVENT_SCHEMA, list(batch))
+        rows = incidents.error_incidents_stream(spark, f"{work}/landing", f"{work}/job").collect()
+        return sorted(tuple(r)[1:] for r in rows)
+
+    assert found(event(1, 5), event(2, 25, "E2"), event(2, 25, "E2"), event(9, 15, severity="WARNING")) == [
+        (at(5), at(5), 1, ["E1"]), (at(25), at(25), 1, ["E2"])]
+    assert found(event(3, 15, "E0"), event(1, 5)) == [(at(5), at(25), 3, ["E0", "E1", "E2"])]
+    assert found(event(4, 4), event(5, 36)) == [
+        (at(4), at(25), 4, ["E0", "E1", "E2"]), (at(36), at(36), 1, ["E1"])]
+
+
+def test_incidents_of_events_in_any_order(spark, work):
+    rng = random.Random(3)
+    rows = [(rng.choice([1, 2]), "f", i, at(rng.randrange(900)), 1, "ERROR", rng.choice("abc"), "s", "m")
+            for i in range(150)]
+    land_rows(spark, f"{work}/landing", incidents.EVENT_SCHEMA, rows[:50], rows[40:51], rows[51:])
+    batch = logs.error_incidents(spark.createDataFrame(rows, incidents.EVENT_SCHEMA))
+    assert batch.count() > 10
+    assert same(incidents.error_incidents_stream(spark, f"{work}/landing", f"{work}/job"), batch)
+
+
+def test_applies_may_come_before_their_commits(spark, work):
+    land_rows(spark, f"{work}/applies", SCHEMAS["replica_applies"],
+              [(2, 1, 1, at(9)), (2, 1, 2, at(9)), (3, 1, 1, at(1))])
+    land_rows(spark, f"{work}/commits", SCHEMAS["txn_commits"], [(1, 2, "g", at(8), 1, 1)])
+
+    def alerts():
+        found = jobs.lag_alert_stream(spark, f"{work}/applies", f"{work}/commits", f"{work}/job")
+        return [tuple(r) for r in found.collect()]
+
+    assert alerts() == []
+    land_rows(spark, f"{work}/commits", SCHEMAS["txn_commits"], [(1, 1, "g", at(0), 1, 1)])
+    assert alerts() == [(2, 1, at(0), 540_000, 1)]
+    # an earlier copy of the same apply shows that there was no lag
+    land_rows(spark, f"{work}/applies", SCHEMAS["replica_applies"], [(2, 1, 1, at(0.5))])
+    assert alerts() == []
+
+
+def test_slow_log_lines_in_any_order_and_shipped_twice(spark, root, work):
+    lines = read_table(spark, f"{root}/sf0.001", "slowlog_lines")
+    twice = lines.unionByName(lines.where("instance_id % 2 = 0"))
+    land_parts(twice, f"{work}/landing", 4, [F.rand(3)])
+    found = slow_log.slowlog_ingest_stream(spark, f"{work}/landing", f"{work}/job")
+    assert same(found, logs.parse_slow_log(lines).select(*logs.SLOW_RECORD_COLUMNS))
+
+
+def record(second, seconds, *sql):
+    return [f"# Time: 2026-06-01T10:00:{second:02}.000000Z", "# User@Host: u[u] @ h []  Id: 1",
+            f"# Query_time: {seconds}  Lock_time: 0 Rows_sent: 1  Rows_examined: 1",
+            "SET timestamp=1;", *sql]
+
+
+def test_alerts_from_raw_lines_cut_anywhere(spark, work):
+    text = ["preamble", *record(1, 20, "SELECT 'a;", "b' FROM t;"), *record(2, 11, "SELECT 'x' FROM t;"),
+            *record(3, 50, "SELECT 1 FROM u;", "-- still the same record", ";")]
+    rows = [(1, "f", i + 1, line) for i, line in enumerate(text)]
+    fleet = spark.createDataFrame([(1, " Pay")], "instance_id long, cluster_name string")
+
+    def alerts(*batches):
+        land_rows(spark, f"{work}/landing", SCHEMAS["slowlog_lines"], *batches)
+        found = slow_log.slow_shape_alert_stream(spark, f"{work}/landing", fleet, f"{work}/job")
+        return sorted((r.cluster, r.n_calls, r.total_time_s, r.worst_sql) for r in found.collect())
+
+    of_t = ("pay", 2, 31.0, "SELECT 'a;\nb' FROM t;")
+    # the first record seems complete after "'a;", and the third after "u;"
+    assert alerts(rows[:6]) == []
+    assert alerts(rows[5:12]) == [of_t]
+    assert alerts(rows[12:-2]) == [("pay", 1, 50.0, "SELECT 1 FROM u;"), of_t]
+    assert alerts(rows[-1:], rows) == [
+        ("pay", 1, 50.0, "SELECT 1 FROM u;\n-- still the same record\n;"), of_t]
