@@ -15,25 +15,30 @@ from fleetflow.functions.timecols import epoch_micros
 CHUNK_ROWS = 65_536
 
 
-def last_marked(df: DataFrame, keys: Sequence[str], position: str, marked: Column, name: str,
-                chunk: int = CHUNK_ROWS) -> DataFrame:
-    """Add ``name``: the greatest position of the key, up to this row's, where ``marked`` is true
-    (NULL if there is none).
+def running_max(df: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[str],
+                value: Column, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the key up to this row, in ``order``.
 
-    A running maximum works within chunks of ``chunk`` positions; what earlier chunks found is
-    carried in through a table with one row per chunk.
+    Rows are sorted within chunks only (``chunk`` grows with ``order``); what earlier chunks
+    found is carried in through a table with one row per chunk.
     """
     keys = list(keys)
-    rows = df.withColumns({"_chunk": F.floor(F.col(position) / chunk),
-                           "_mark": F.when(marked, F.col(position))})
-    within = Window.partitionBy(*keys, "_chunk").orderBy(position).rowsBetween(
+    within = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = rows.withColumn("_local", F.max("_mark").over(within))
+    local = df.withColumns({"_chunk": chunk, "_value": value}).withColumn("_local", F.max("_value").over(within))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = local.groupBy(*keys, "_chunk").agg(F.max("_mark").alias("_most")).select(
+    carried = local.groupBy(*keys, "_chunk").agg(F.max("_value").alias("_most")).select(
         *keys, "_chunk", F.max("_most").over(earlier).alias("_carried"))
     return local.join(carried, [*keys, "_chunk"]).withColumn(
-        name, F.coalesce("_local", "_carried")).drop("_chunk", "_mark", "_local", "_carried")
+        name, F.greatest("_local", "_carried")).drop("_chunk", "_value", "_local", "_carried")
+
+
+def last_marked(df: DataFrame, keys: Sequence[str], position: str, marked: Column, name: str,
+                chunk: int = CHUNK_ROWS) -> DataFrame:
+    """Add ``name``: the greatest position of the key, up to this row's, where ``marked`` is true
+    (NULL if there is none)."""
+    return running_max(df, keys, F.floor(F.col(position) / chunk), [position],
+                       F.when(marked, F.col(position)), name)
 
 
 def over_intervals(intervals: DataFrame, keys: Sequence[str], start: str, end: str,

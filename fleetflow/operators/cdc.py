@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetflow.functions.ranks import keep_first
-from fleetflow.functions.timecols import bucket_start, millis_to_ntz
+from fleetflow.functions.timecols import bucket_start, epoch_micros, millis_to_ntz
 from fleetflow.session import materialised
 
 _ROW_MAP = T.MapType(T.StringType(), T.StringType(), True)
@@ -139,7 +139,8 @@ def _arrival_order() -> list[Column]:
 
 def change_copies(messages: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
     """Typed change rows of every valid message copy, with the copy's queue position, and
-    ``more`` columns taken from the row's ``image`` (a map of field names to text).
+    ``more`` columns taken from the row's ``image`` (a map of field names to text) or the
+    message's ``old`` values.
 
     Repeated copies of a change are all present here; they share the change identity and
     the ordering columns, so "last change wins" over these rows (with arrival as the
@@ -153,7 +154,7 @@ def change_copies(messages: DataFrame, more: Sequence[Column] = ()) -> DataFrame
         m["serverId"].alias("server_id"), m["site"].alias("site"),
         m["binlog"].alias("binlog"), m["pos"].alias("pos"),
         m["type"].alias("type"), m["es"].alias("es"),
-        m["database"].alias("db_name"), m["table"].alias("table_name"),
+        m["database"].alias("db_name"), m["table"].alias("table_name"), m["old"].alias("old"),
         F.posexplode(m["data"]).alias("row_index", "image"))
     op = F.create_map(*[x for k, v in OP_CODES.items() for x in (F.lit(k), F.lit(v))])
     return valid.select(
@@ -281,6 +282,12 @@ def _event_order(descending: bool) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols] + _arrival_order()
 
 
+def event_place() -> Column:
+    """The place of an event in the change order, for ``max_by``: the last event is greatest, and
+    of its copies the one received first."""
+    return F.struct("_src", *_SEQ, -epoch_micros("received_at"), -F.col("partition_no"), -F.col("msg_offset"))
+
+
 def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Current table: per order, the last event decides; a delete removes the order.
 

@@ -3,9 +3,9 @@
 A lock-wait snapshot of one instance is a small directed graph: an edge goes from a
 waiting transaction to the transaction blocking it. Snapshots are independent and bounded
 by the number of concurrent transactions on one server, so the graph walks run in pandas
-with ``applyInPandas``: Spark shuffles the edges by (instance, day) and each call walks
-that day's snapshots one by one. Grouping by day keeps each call bounded (one instance's
-snapshots of one day) while avoiding one Python call per tiny snapshot. Aggregations over
+with ``applyInPandas``: Spark shuffles the edges by (instance, hour) and each call walks
+that hour's snapshots one by one. Grouping by hour keeps each call bounded (one instance's
+snapshots of one hour) while avoiding one Python call per tiny snapshot. Aggregations over
 edges stay in built-in Spark SQL.
 """
 
@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetflow.functions.timecols import bucket_start
 from fleetflow.session import ship_package
 
 SNAPSHOT = ["instance_id", "snapshot_at"]
@@ -42,11 +43,11 @@ BLOCKER_SCHEMA = ("instance_id bigint, snapshot_at timestamp_ntz, root_trx_id bi
                   "n_direct bigint, n_blocked bigint, max_depth int, total_wait_ms bigint")
 
 
-DAY_GROUP = ["instance_id", "_day"]
+HOUR_GROUP = ["instance_id", "_hour"]
 
 
 def _per_snapshot(walk):
-    """Run ``walk`` on each snapshot of an (instance, day) group and stack the results."""
+    """Run ``walk`` on each snapshot of an (instance, hour) group and stack the results."""
     def run(edges: pd.DataFrame) -> pd.DataFrame:
         parts = [walk(g) for _, g in edges.groupby("snapshot_at", sort=True)]
         parts = [p for p in parts if len(p)]
@@ -93,8 +94,8 @@ def lock_blockers(waits: DataFrame) -> DataFrame:
     through any path (cycles are followed once); depth is the shortest path length.
     """
     ship_package(waits.sparkSession)
-    edges = distinct_edges(waits).select(*EDGE, "wait_ms", F.to_date("snapshot_at").alias("_day"))
-    return edges.groupBy(*DAY_GROUP).applyInPandas(_per_snapshot(_blockers_of_snapshot), BLOCKER_SCHEMA)
+    edges = distinct_edges(waits).select(*EDGE, "wait_ms", bucket_start("snapshot_at", 60).alias("_hour"))
+    return edges.groupBy(*HOUR_GROUP).applyInPandas(_per_snapshot(_blockers_of_snapshot), BLOCKER_SCHEMA)
 
 
 CYCLE_SCHEMA = ("instance_id bigint, snapshot_at timestamp_ntz, members array<bigint>, "
@@ -175,5 +176,5 @@ def _cycles_of_snapshot(edges: pd.DataFrame) -> pd.DataFrame:
 def deadlock_cycles(waits: DataFrame) -> DataFrame:
     """Every simple waits-for cycle within a snapshot, reported once."""
     ship_package(waits.sparkSession)
-    edges = distinct_edges(waits).select(*EDGE, "locked_table", F.to_date("snapshot_at").alias("_day"))
-    return edges.groupBy(*DAY_GROUP).applyInPandas(_per_snapshot(_cycles_of_snapshot), CYCLE_SCHEMA)
+    edges = distinct_edges(waits).select(*EDGE, "locked_table", bucket_start("snapshot_at", 60).alias("_hour"))
+    return edges.groupBy(*HOUR_GROUP).applyInPandas(_per_snapshot(_cycles_of_snapshot), CYCLE_SCHEMA)

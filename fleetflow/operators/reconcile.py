@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.checksum import CHECKSUM_TYPE, row_hash
+from fleetflow.session import materialised
 
 
 def chunk_checksums(df: DataFrame, key: str, n_chunks: int, columns: list[str] | None = None) -> DataFrame:
@@ -43,3 +44,25 @@ def table_diff(source: DataFrame, target: DataFrame, keys: Sequence[str], compar
     return (joined.withColumn("diff_type", kind).filter(F.col("diff_type").isNotNull())
             .select(*keys, "diff_type",
                     F.when(F.col("diff_type") == "changed", diffs).otherwise(empty).alias("changed_columns")))
+
+
+def diff_by_chunks(source: DataFrame, target: DataFrame, keys: Sequence[str], compare: Sequence[str],
+                   n_chunks: int = 65_536) -> DataFrame:
+    """The result of ``table_diff`` for copies that hardly differ.
+
+    Both copies are cut into chunks by a hash of the keys, and each chunk is reduced to a row
+    count and a checksum. Only rows of chunks that disagree are joined; all others never leave
+    their tasks. The list of such chunks has at most ``n_chunks`` numbers.
+    """
+    chunk = F.pmod(F.xxhash64(*keys), F.lit(n_chunks)).cast("int").alias("chunk_no")
+    columns = [*keys, *compare]
+
+    def sums(df: DataFrame, name: str) -> DataFrame:
+        return df.select(chunk, row_hash(df, columns).alias("h")).groupBy("chunk_no").agg(
+            F.struct(F.count(F.lit(1)).alias("n"), F.sum("h").cast(CHECKSUM_TYPE).alias("h")).alias(name))
+
+    unequal = materialised(sums(source, "s").join(sums(target, "t"), "chunk_no", "full_outer").where(
+        ~F.col("s").eqNullSafe(F.col("t"))).select("chunk_no"))
+    left, right = (df.select(*columns, chunk).join(F.broadcast(unequal), "chunk_no", "left_semi")
+                   for df in (source, target))
+    return table_diff(left, right, keys, compare)

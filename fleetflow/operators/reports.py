@@ -207,3 +207,25 @@ def orders_with_buyer_history(current: DataFrame) -> DataFrame:
         (F.row_number().over(w) - 1 + F.col("_before")).cast("bigint").alias("prior_orders"),
         F.coalesce(F.lag("created_at").over(w), F.col("_prev_month_last")).alias("prev_created_at"))
     return numbered
+
+
+def buyer_retention(orders: DataFrame) -> DataFrame:
+    """Distinct buyers per month of their first order and number of months since, with their share
+    of the buyers who started in that month. Months without orders count 0, up to the last month
+    of the input. Guest orders and orders without a time are left out."""
+    month = (F.year("created_at") * 12 + F.month("created_at") - 1).alias("month")
+    buyers = orders.where(F.col("buyer_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        "buyer_id", month).groupBy("buyer_id").agg(F.collect_set("month").alias("months"))
+    start = F.array_min("months")
+    # one row per pair of months, however many buyers there are
+    counts = materialised(buyers.select(start.alias("cohort"), F.explode("months").alias("month")).groupBy(
+        "cohort", "month").agg(F.count(F.lit(1)).alias("n_buyers")))
+    sizes = counts.where(F.col("cohort") == F.col("month")).select("cohort", F.col("n_buyers").alias("n_all"))
+    last = counts.agg(F.max("month")).scalar()
+    grid = sizes.select("cohort", "n_all", F.explode(F.sequence("cohort", last)).alias("month"))
+    n_buyers = F.coalesce("n_buyers", F.lit(0))
+    return grid.join(counts, ["cohort", "month"], "left").select(
+        F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12).cast("int"),
+                        (F.col("cohort") % 12 + 1).cast("int")).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).cast("int").alias("month_no"), n_buyers.alias("n_buyers"),
+        (n_buyers / F.col("n_all")).alias("share"))

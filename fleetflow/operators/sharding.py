@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.ranks import keep_first
+from fleetflow.session import materialised
 
 
 def shard_names(key: Column, n_tables: int = 64, tables_per_db: int = 8,
@@ -26,7 +29,7 @@ def shard_split(df: DataFrame, key: str, current_table: str) -> DataFrame:
 
 
 def cluster_by_shard(assigned: DataFrame, key: str, n_tables: int = 64,
-                     writers_per_shard: int | None = None) -> DataFrame:
+                     writers_per_shard: int | None = None, shard: str = "target_table") -> DataFrame:
     """Group rows by target shard before a folder-per-shard write.
 
     Without this, every task writes a file into every shard folder it has rows for (up to
@@ -40,7 +43,7 @@ def cluster_by_shard(assigned: DataFrame, key: str, n_tables: int = 64,
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         writers_per_shard = max(1, partitions // n_tables)
     salt = F.pmod(F.floor(F.col(key) / n_tables), F.lit(writers_per_shard))
-    return assigned.repartition(n_tables * writers_per_shard, F.col("target_table"), salt)
+    return assigned.repartition(n_tables * writers_per_shard, F.col(shard), salt)
 
 
 def shard_merge_check(snapshot: DataFrame, key: str = "order_id") -> DataFrame:
@@ -80,3 +83,46 @@ def shard_balance(df: DataFrame, old_key: str, new_key: str, n_shards: int = 64)
     return counted.select("shard_no", "n_rows", "n_moved",
                           F.try_divide(F.col("n_rows").cast("double"),
                                        total.cast("double") / F.lit(n_shards)).alias("skew"))
+
+
+def expanded_shard(key: Column, old_shard: Column, n_old: int, n_new: int) -> Column:
+    """The shard of a key after shards ``n_old`` to ``n_new - 1`` were added.
+
+    Each added shard k takes its share, one key in k + 1, evenly from all shards before it, so
+    keys move to added shards only and all shards end up even. A hash of key and shard decides,
+    hence a key's shard follows from the key alone, and a later expansion can go on from here.
+    """
+    shard = old_shard.cast("int")
+    for k in range(n_old, n_new):
+        takes = F.pmod(F.xxhash64(key, F.lit(k)), F.lit(k + 1)) == 0
+        shard = F.when(takes, F.lit(k)).otherwise(shard)
+    return shard
+
+
+def shard_by_range(df: DataFrame, order: Sequence[str], n_shards: int) -> DataFrame:
+    """Add ``shard_no``: the table cut into ranges of ``order`` that hold equally many rows.
+
+    ``order`` should tell all rows apart. Its first column keeps related rows together, and the
+    others cut a value that has more rows than a range may hold. The rows are sorted over all
+    tasks and written; a row's position is its place in its task plus the rows of earlier tasks,
+    of which there is one number per task.
+    """
+    in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    placed = materialised(df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_task"), in_task.alias("_place")))
+    tasks = Window.orderBy("_task")
+    sizes = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))
+    before = sizes.select("_task", (F.sum("_rows").over(tasks) - F.col("_rows")).alias("_before"),
+                          F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    return placed.join(before, "_task").withColumn(
+        "shard_no", F.expr(f"cast((_before + _place) * {n_shards} div _all as int)")).drop("_task", "_place", "_before", "_all")
+
+
+def range_borders(ranges: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows, distinct values of the first column, and first and last row of each range."""
+    row = F.struct(*order)
+    return ranges.groupBy("shard_no").agg(
+        F.min(row).alias("first"), F.max(row).alias("last"), F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.struct(order[0])).alias("n_first")).select(
+        "shard_no", *[F.col(f"{end}.{name}").alias(f"{end}_{name}") for end in ("first", "last") for name in order],
+        "n_rows", "n_first")

@@ -137,3 +137,8 @@ def amount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_buyer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.orders_with_buyer_history(current_orders(spark, data_dir))
+
+
+def buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the buyers who first ordered in a month, how many order again in each later month."""
+    return reports.buyer_retention(current_orders(spark, data_dir))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.operators import cdc
-from fleetflow.operators import order_stages, reports, schema_follow
-from fleetflow.session import new_run_dir
+from fleetflow.operators import order_stages, repairs, reports, schema_follow
+from fleetflow.session import materialised, new_run_dir
 from fleetflow.sources.sinks import write_table
 from fleetflow.sources.tables import read_table
 
@@ -143,3 +143,22 @@ def order_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long orders stay in each status before they move on."""
     stages = order_stages.order_stages(base_orders(spark, data_dir), decoded(spark, data_dir).changes)
     return order_stages.stage_times(stages)
+
+
+ACCIDENT = ("2026-06-05 00:00:00", "2026-06-06 00:00:00")
+
+
+def flashback_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the orders table with the changes of one day undone and all later ones kept; lists
+    the orders that changed on that day."""
+    out = new_run_dir(spark, "flashback_orders")
+    states = materialised(repairs.flashback(base_orders(spark, data_dir), change_copies(spark, data_dir),
+                                            *[_at(text) for text in ACCIDENT]))
+    write_table(states.where(F.col("repaired").isNotNull()).select("order_id", "repaired.*"), f"{out}/orders")
+    return states.where("touched").select("order_id", "action", *[
+        F.col("repaired")[name].alias(name) for name in repairs.VALUES])
+
+
+def change_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that don't fit the state in which the change before them left the order."""
+    return repairs.change_chain_audit(base_orders(spark, data_dir), messages(spark, data_dir))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.functions.ranks import exact_percentiles
-from fleetflow.operators import (failover, incidents, indexes, lag_causes, locks, monitoring,
-                                 replication)
-from fleetflow.plans.logs import error_events, slow_records
+from fleetflow.operators import (failover, incidents, index_advice as advice, indexes, lag_causes, locks, monitoring,
+                                 replication, stale_reads)
+from fleetflow.plans.logs import error_events, fingerprinted, slow_records
 from fleetflow.plans.orders import current_orders
 from fleetflow.session import materialised
 from fleetflow.sources.tables import read_table
@@ -116,7 +116,6 @@ def fleet_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each slow-statement shape, the best usable index and whether it covers the
     statement's columns."""
-    from fleetflow.plans.logs import fingerprinted
     shapes = (fingerprinted(spark, data_dir).groupBy("fp_hash")
               .agg(F.min("fingerprint").alias("fingerprint"), F.count(F.lit(1)).alias("calls")))
     return indexes.index_coverage(shapes, read_table(spark, data_dir, "index_catalog"))
@@ -157,3 +156,26 @@ def cluster_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
                          "lag", "replica_instance_id", "commit_ts"),
         incidents.signal(stuck, "deadlock", "instance_id", "snapshot_at"),
     ], read_table(spark, data_dir, "db_instances"))
+
+
+def index_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest new indexes that serve all slow statement shapes, with the time behind each.
+    The shards of the orders table count as one table."""
+    def one_table(text: Column) -> Column:
+        return F.regexp_replace(text, r"\borders_[0-9]{4}\b", "orders")
+
+    shapes = materialised(fingerprinted(spark, data_dir).groupBy("fp_hash").agg(
+        one_table(F.min("fingerprint")).alias("fingerprint"), F.sum("query_time_s").alias("total_time_s")))
+    catalog = read_table(spark, data_dir, "index_catalog").withColumn(
+        "table_name", one_table(F.lower("table_name")))
+    return advice.index_advice(indexes.index_coverage(shapes.drop("total_time_s"), catalog),
+                               shapes.drop("fingerprint"))
+
+
+def stale_replica_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow read shapes that ran on replicas, and how far these were behind."""
+    reads = fingerprinted(spark, data_dir).where(F.col("fingerprint").startswith("select") & F.col("ts").isNotNull())
+    behind = materialised(stale_reads.reads_behind(
+        materialised(reads.select(*stale_reads.READ, "ts", "fp_hash", "fingerprint")), commits(spark, data_dir),
+        applies(spark, data_dir), read_table(spark, data_dir, "db_instances")))
+    return stale_reads.stale_reads(behind)

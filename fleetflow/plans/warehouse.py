@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.operators import backup, cdc, reconcile, reports, sharding
 from fleetflow.plans.orders import base_orders, current_orders, orders_as_of, snapshot
-from fleetflow.session import new_run_dir
+from fleetflow.session import materialised, new_run_dir
 from fleetflow.sources.jdbc import jdbc_extract
 from fleetflow.functions.texts import stripped
 from fleetflow.sources.dumps import read_dump
@@ -167,3 +167,31 @@ def load_orders_dump(spark: SparkSession, path: str, columns: list[str]) -> Data
     out = new_run_dir(spark, "load_orders_dump")
     return load_mapped(read_dump(spark, path, columns), WAREHOUSE_ORDERS, f"{out}/orders",
                        f"{out}/quarantine", 0.05)
+
+
+def table_diff_by_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in the orders table since the week split, joining only rows of chunks whose
+    checksums differ."""
+    before, now = (materialised(orders.select(*KEY, *DIFF_COLUMNS)) for orders in (
+        orders_as_of(spark, data_dir), current_orders(spark, data_dir)))
+    return reconcile.diff_by_chunks(before, now, KEY, DIFF_COLUMNS)
+
+
+def shard_expand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the orders table from 64 to 72 shards, moving one order in nine; one folder each."""
+    key = F.col("order_id")
+    old = F.pmod(key, F.lit(64)).cast("int")
+    assigned = current_orders(spark, data_dir).withColumns(
+        {"old_shard": old, "new_shard": sharding.expanded_shard(key, old, 64, 72)})
+    out = new_run_dir(spark, "shard_expand")
+    return write_table(sharding.cluster_by_shard(assigned, "order_id", 72, shard="new_shard"),
+                       f"{out}/shards", partition_by=["new_shard"]).select("order_id", "old_shard", "new_shard")
+
+
+def shard_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the orders table into 64 equal ranges that keep shops together; one folder each."""
+    order = ["shop_id", "order_id"]
+    out = new_run_dir(spark, "shard_by_range")
+    ranges = write_table(sharding.shard_by_range(current_orders(spark, data_dir), order, 64),
+                         f"{out}/ranges", partition_by=["shard_no"])
+    return sharding.range_borders(ranges, order).withColumnRenamed("n_first", "n_shops")

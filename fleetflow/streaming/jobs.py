@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.functions.timecols import bucket_start, epoch_micros
@@ -25,11 +25,6 @@ STATEMENT_SCHEMA = ("instance_id bigint, file_name string, start_line bigint, ts
                     "rows_examined bigint, db_name string, sql_text string, complete boolean")
 
 
-def _arrival(sign: int = 1) -> list[Column]:
-    """Columns that order copies of a message by arrival; with -1, the first copy is greatest."""
-    return [epoch_micros("received_at") * sign, F.col("partition_no") * sign, F.col("msg_offset") * sign]
-
-
 def cdc_stream_sync(spark: SparkSession, messages_dir: str, snapshot: DataFrame, out_root: str,
                     files_per_batch: int = 1) -> DataFrame:
     """Keep the orders table current from a stream of change messages.
@@ -42,9 +37,8 @@ def cdc_stream_sync(spark: SparkSession, messages_dir: str, snapshot: DataFrame,
     run_available(cdc.reject_messages(messages), f"{out_root}/checkpoint-quarantine", "append",
                   path=f"{out_root}/quarantine")
     events = cdc.change_events(cdc.change_copies(messages))
-    place = F.struct("commit_ts", "site", "binlog", "pos", "row_index", *_arrival(-1))
     last = events.groupBy("order_id").agg(F.max_by(F.struct(*[
-        name for name in events.columns if name != "order_id"]), place).alias("last"))
+        name for name in events.columns if name != "order_id"]), cdc.event_place()).alias("last"))
     changed = follow_updates(last.select("order_id", "last.*"), ["order_id"], out_root)
     untouched = cdc.snapshot_base(snapshot).join(changed, "order_id", "left_anti")
     table = changed.where(F.col("op") != "D").select(*cdc.CURRENT_COLUMNS).unionByName(
@@ -68,7 +62,7 @@ def message_dedup_stream(spark: SparkSession, messages_dir: str, out_root: str,
         F.when(is_change, m["pos"]).otherwise(F.col("msg_offset")).alias("id_c"))
     identity = ["is_change", "id_a", "id_b", "id_c"]
     first = known.groupBy(*identity).agg(
-        F.min_by(F.struct(*MESSAGE_COLUMNS), F.struct(*_arrival())).alias("first"))
+        F.min_by(F.struct(*MESSAGE_COLUMNS), F.struct(*cdc.ARRIVAL)).alias("first"))
     return follow_updates(first, identity, out_root).select("first.*")
 
 

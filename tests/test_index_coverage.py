@@ -1,58 +1,95 @@
-"""Index coverage against a brute-force scorer, on made-up statements and indexes."""
+"""Index coverage and advice with expected columns and verdicts written by hand, on made-up
+statements and indexes."""
 
+import random
+from itertools import combinations, permutations
+
+import pytest
+
+from fleetflow.operators.index_advice import Need, chains, index_advice, index_of
 from fleetflow.operators.indexes import index_coverage
 
-SHAPES = [
-    ("h1", "select sku_id, qty from inventory where sku_id in (?+) for update", 3),
-    ("h2", "select * from orders_0001 where buyer_id = ? order by created_at desc limit ?", 2),
-    ("h3", "select order_id, status from orders_0001 where shop_id = ? and created_at >= ? and status in (?+)", 1),
-    ("h4", "update cart set qty = ? where note like ?", 1),
-    ("h5", "select a from unknown_table where a = ?", 1),
-]
 INDEXES = [  # instance, schema, table, name, columns, unique
     (1, "s", "inventory", "PRIMARY", ["sku_id"], True),
     (1, "s", "inventory", "idx_sku_qty", ["SKU_ID", "qty"], False),
-    (1, "s", "orders_0001", "idx_buyer_created", ["buyer_id", "created_at"], False),
-    (2, "s", "orders_0001", "idx_shop_status", ["shop_id", "status", "created_at"], False),
-    (2, "s", "orders_0001", "idx_shop_created", ["shop_id", "created_at", "order_id", "status"], False),
+    (1, "s", "orders_1", "idx_buyer_created", ["buyer_id", "created_at"], False),
+    (1, "s", "orders_1", "idx_created", ["created_at"], False),
+    (2, "s", "Orders_1", "idx_shop_status", ["shop_id", "status", "created_at"], False),
+    (2, "s", "orders_1", "idx_shop_created", ["shop_id", "created_at", "order_id", "status"], False),
+    (2, "s", "pays", "idx_order", ["order_id", "pay_no"], False),
     (1, "s", "cart", "idx_note", ["note"], False),
 ]
+# statement: table -> equality, range and read columns, reads all, best index, usable columns, covers
+EXPECTED = {
+    "select sku_id, qty from inventory where sku_id in (?+) for update": {
+        "inventory": ("sku_id", "", "qty sku_id", False, "idx_sku_qty", 1, True)},
+    "select * from orders_1 where buyer_id = ? order by created_at desc limit ?": {
+        "orders_1": ("buyer_id", "", "buyer_id created_at", True, "idx_buyer_created", 1, False)},
+    "select order_id, status from orders_1 where shop_id = ? and created_at >= ? and status in (?+)": {
+        "orders_1": ("shop_id status", "created_at", "created_at order_id shop_id status", False,
+                     "idx_shop_status", 3, False)},
+    "select count(*) from cart where note like ?": {
+        "cart": ("", "note", "note", False, "idx_note", 1, True)},
+    "select a, sum(amount) as total from cart where note = ? group by b order by total": {
+        "cart": ("note", "", "a amount b note", False, "idx_note", 1, False)},
+    "update cart set qty = ?, seen = now() where note = ?": {
+        "cart": ("note", "", "note qty seen", False, "idx_note", 1, False)},
+    "select o.amount, p.pay_no from s.orders_1 o join pays as p on p.order_id = o.order_id where o.buyer_id = ?": {
+        "orders_1": ("buyer_id", "", "amount buyer_id order_id", False, "idx_buyer_created", 1, False),
+        "pays": ("order_id", "", "order_id pay_no", False, "idx_order", 1, True)},
+    "select t.* from unknown t where t.a = ?": {"unknown": ("a", "", "a", True, None, 0, False)},
+    "call refresh(?)": {None: ("", "", "", False, None, 0, False)},
+}
 
 
-def brute_force(eq, rng, read, reads_all, table):
-    best = None
-    for _, _, t, name, cols, uniq in INDEXES:
-        if t != table:
-            continue
-        cols = [c.lower() for c in cols]
-        n = 0
-        while n < len(cols) and cols[n] in eq:
-            n += 1
-        if n < len(cols) and cols[n] in rng:
-            n += 1
-        if n == 0:
-            continue
-        covers = (not reads_all) and set(read) <= set(cols)
-        key = (n, covers, uniq, [-ord(ch) for ch in name])
-        if best is None or key > best[0]:
-            best = (key, name, n, covers)
-    return (best[1], best[2], best[3]) if best else (None, None, False)
-
-
-def test_index_coverage_matches_brute_force(spark):
-    shapes = spark.createDataFrame(SHAPES, "fp_hash string, fingerprint string, calls bigint")
+def test_columns_and_verdicts(spark):
+    shapes = spark.createDataFrame(list(enumerate(EXPECTED)), "fp_hash string, fingerprint string")
     catalog = spark.createDataFrame(
         INDEXES, "instance_id bigint, schema_name string, table_name string, index_name string, "
                  "column_names array<string>, is_unique boolean")
-    out = {r["fp_hash"]: r for r in index_coverage(shapes, catalog).collect()}
-    for fp_hash, _, _ in SHAPES:
-        r = out[fp_hash]
-        expected = brute_force(set(r["eq_cols"]), set(r["range_cols"]), r["read_cols"],
-                               r["reads_all"], r["table_name"])
-        assert (r["best_index"], r["usable_prefix"], r["covers"]) == expected, fp_hash
-    assert out["h1"]["best_index"] == "idx_sku_qty" and out["h1"]["covers"] is True
-    assert out["h2"]["best_index"] == "idx_buyer_created" and out["h2"]["covers"] is False
-    assert out["h3"]["best_index"] == "idx_shop_status" and out["h3"]["usable_prefix"] == 3
-    assert sorted(out["h3"]["read_cols"]) == ["created_at", "order_id", "shop_id", "status"]
-    assert out["h4"]["best_index"] == "idx_note" and out["h4"]["usable_prefix"] == 1
-    assert out["h5"]["best_index"] is None
+    found = {text: {} for text in EXPECTED}
+    for r in index_coverage(shapes, catalog).collect():
+        columns = [" ".join(sorted(r[name])) for name in ("eq_columns", "range_columns", "read_columns")]
+        found[r.fingerprint][r.table_name] = (*columns, r.reads_all, r.best_index, r.n_usable, r.covers)
+    assert found == EXPECTED
+
+
+def serves(index, need):
+    n = len(need.equal)
+    return set(index[:n]) == need.equal and (need.range is None or index[n:n + 1] == [need.range])
+
+
+def fewest(needs):
+    """The smallest number of indexes, by trying all column orders."""
+    columns = sorted({c for need in needs for c in need.columns()})
+    served = {frozenset(i for i, need in enumerate(needs) if serves(list(order), need))
+              for order in permutations(columns)}
+    return next(k for k in range(1, len(needs) + 1)
+                if any(len(frozenset().union(*some)) == len(needs) for some in combinations(served, k)))
+
+
+@pytest.mark.parametrize("seed", range(25))
+def test_no_smaller_set_of_indexes_would_do(seed):
+    rng = random.Random(seed)
+    needs = set()
+    while len(needs) < 5:
+        equal = frozenset(rng.sample("abcd", rng.randrange(4)))
+        after = rng.choice([None, *sorted(set("abcd") - equal)])
+        if equal or after:
+            needs.add(Need(equal, after))
+    needs = sorted(needs, key=str)
+    indexes = [index_of(chain) for chain in chains(needs)]
+    assert all(any(serves(index, need) for index in indexes) for need in needs)
+    assert len(indexes) == fewest(needs)
+
+
+def test_advice_counts_the_time_behind_each_index(spark):
+    coverage = spark.createDataFrame([
+        ("h1", "t", ["a"], ["x", "c"], 0), ("h2", "t", ["b", "a"], [], 1), ("h3", "t", ["d"], [], 1),
+        ("h4", "t", ["c", "a"], [], 0), ("h4", "u", [], ["z"], 0)],
+        "fp_hash string, table_name string, eq_columns array<string>, range_columns array<string>, n_usable int")
+    seconds = spark.createDataFrame([(f"h{i}", 10.0 ** i) for i in range(5)], "fp_hash string, total_time_s double")
+    found = {(r.table_name, *r.index_columns): (r.n_shapes, r.total_time_s)
+             for r in index_advice(coverage, seconds).collect()}
+    # (a, c) serves h1, whose first range column is c, and h4
+    assert found == {("t", "a", "c"): (2, 10010.0), ("t", "a", "b"): (1, 100.0), ("u", "z"): (1, 10000.0)}
