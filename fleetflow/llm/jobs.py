@@ -26,7 +26,7 @@ from fleetflow.llm.tokens import tokenizer_path
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of each document's text, and whether the quality rules keep it."""
     judged = quality_rules.judge_documents(read_corpus(spark, data_dir, "documents"))
-    return judged.drop("removed")
+    return judged.drop("removed", "host", "text_key")
 
 
 def packed_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

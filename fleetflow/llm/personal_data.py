@@ -109,6 +109,7 @@ def examine(texts: pa.Array) -> tuple[list, list[list[dict]]]:
         marks = [(a, b, True) for a, b, _ in fixed] + [
             (a, b, False) for a, b in candidates(text, fixed)]
         own = slice(words.first[row], words.first[row + 1])
+        sorted_keys = [np.sort(keys[own]) for keys in (words.key, pairs)]
         found = []
         for a, b, known in marks:
             before = int(np.searchsorted(words.start[own], begin + a, side="right")) - 2
@@ -116,15 +117,16 @@ def examine(texts: pa.Array) -> tuple[list, list[list[dict]]]:
                 continue
             instance = span_hashes(LOWER[data[begin + a:begin + b]], np.array([0]),
                                    np.array([b - a]))[0]
-            for keys in (words.key[own], pairs[own]):
-                if keys[before]:
-                    found.append([keys[before], instance, known, keys, int(place[a]), int(place[b])])
+            for keys, in_order in zip((words.key[own], pairs[own]), sorted_keys, strict=True):
+                if key := keys[before]:
+                    first, last = (np.searchsorted(in_order, key, side) for side in ("left", "right"))
+                    found.append([key, instance, known, int(last - first), int(place[a]), int(place[b])])
         times: dict[int, int] = {}
         for x in found:
             times[x[0]] = times.get(x[0], 0) + 1
         contexts.append([{
             "pattern": int(x[0].astype(np.int64)), "instance": int(x[1].astype(np.int64)),
-            "known": x[2], "seen": float((x[3] == x[0]).sum() / times[x[0]]),
+            "known": x[2], "seen": x[3] / times[x[0]],
             "start": x[4], "end": x[5]} for x in found])
     return spans, contexts
 
@@ -211,24 +213,23 @@ def count_of(spans: Column, kind: str) -> Column:
 
 def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents with each span replaced by its kind, as in ``<email>``; of overlapping
-    spans the first counts. Rows may share an id or have none."""
-    # numbered names, as a struct's type is written out and a column may have any name
+    spans the first counts. Rows may share an id or have none, and other columns may have any
+    name. A null text becomes an empty one."""
+    # columns go by number until the end
     whole = F.struct(*[docs[name].alias(f"c{i}") for i, name in enumerate(docs.columns)])
     found = spans_beside(docs.select(whole.alias("carried"), F.col(text_column).alias("text")))
-    joined = found.select(*[F.col(f"carried.c{i}").alias(name) for i, name in enumerate(
-        docs.columns)], F.col("spans").alias("found_spans"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    kinds = ", ".join(f"c{i} {field.dataType.simpleString()}" for i, field in enumerate(docs.schema))
+    at = docs.columns.index(text_column)
 
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
-        texts = part.column(text_column).to_pylist()
-        for i, found in enumerate(part.column("found_spans").to_pylist()):
+        texts = part.column(at).to_pylist()
+        for i, found in enumerate(part.column("spans").to_pylist()):
             if found:
                 texts[i] = masked(texts[i], [(x["start"], x["end"], x["kind"]) for x in found])
-        at = part.schema.get_field_index(text_column)
-        return part.set_column(at, text_column, pa.array(texts, pa.string())).select(
-            [name for name in part.schema.names if name != "found_spans"])
+        return part.set_column(at, f"c{at}", pa.array(texts, pa.string())).select(
+            [name for name in part.schema.names if name != "spans"])
 
-    return map_text(joined, text_column, kinds, run)
+    return map_text(found.select("carried.*", "spans"), f"c{at}", kinds, run).toDF(*docs.columns)
 
 
 def masked(text: str, spans: list[tuple[int, int, int]]) -> str:

@@ -185,7 +185,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
             "bias": [model.bias], "slope": [model.slope], "shift": [model.shift]})
 
     extracted = map_text(rows, "text", f"id {kind}, label int, features array<int>", extract)
-    found = with_python(extracted.coalesce(1).sortWithinPartitions(F.xxhash64("id"), "label")
+    # every task extracts its own rows' features; only these meet in one task
+    found = with_python(extracted.repartition(1).sortWithinPartitions(F.xxhash64("id"), "label")
                         ).mapInArrow(learn, "weights binary, scales binary, bias double, "
                                      "slope double, shift double").first()
     if found is None:
@@ -208,7 +209,8 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id",
 
 def keep_good(docs: DataFrame, model: Model, text_column: str = "text",
               min_score: float = KEEP_SCORE) -> DataFrame:
-    """The documents whose text scores at least ``min_score``, all columns as they were."""
+    """The documents whose text scores at least ``min_score``, all columns as they were but for
+    null texts, which become empty ones."""
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
     def run(part: pa.RecordBatch) -> pa.RecordBatch:

@@ -34,6 +34,7 @@ WINDOW = 5
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 MAX_DOCUMENTS = 20
+MAX_SHARE = 0.02
 MIN_FAMILY_SHARE = 0.25
 EDGE_CHARACTERS = 12
 MIN_SHARE_LEFT = 0.3
@@ -99,15 +100,19 @@ def keyed_lines(text: Column) -> Column:
         F.xxhash64(F.right(line, F.lit(EDGE_CHARACTERS))).alias("tail")))
 
 
-def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Lines (host, key) found in more than ``max_documents`` texts of one host that belong
-    to enough different families. ``lines`` has host, text_key and lines per document."""
+def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS,
+                   max_share: float = MAX_SHARE) -> DataFrame:
+    """Lines (host, key) found in more than ``max_documents`` texts and more than ``max_share``
+    of all texts of one host, if these belong to enough different families. ``lines`` has host,
+    text_key and lines per document."""
     texts = lines.where(F.size("lines") > 0).groupBy("host", "text_key").agg(
         F.any_value("lines").alias("lines"))
     held = texts.select("host", "text_key", F.inline(F.array_distinct("lines")))
+    sizes = texts.groupBy("host").agg((F.count("*") * max_share).alias("limit"))
     often = saved(held.groupBy("host", "key").agg(
         F.count("*").alias("texts"), F.any_value("head").alias("head"),
-        F.any_value("tail").alias("tail")).where(F.col("texts") > max_documents))
+        F.any_value("tail").alias("tail")).where(F.col("texts") > max_documents).join(
+        sizes, "host").where(F.col("texts") > F.col("limit")).drop("limit"))
     few = often.count() <= MAX_BROADCAST
 
     def listed(*names: str) -> DataFrame:
@@ -128,15 +133,15 @@ def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Data
 
 
 def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    host_column: str = "source",
-                    max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+                    host_column: str = "source", max_documents: int = MAX_DOCUMENTS,
+                    max_share: float = MAX_SHARE) -> DataFrame:
     """Measures and verdict per document, one row per input row.
 
     Columns: the id, the five measures, ``base_failed`` (under ten words, or over a fifth of
-    the words in repeated runs), ``removed`` (hashes of its lines that are furniture) and
-    ``kept``. A document is kept unless a base rule fails or less than 30% of its words are
-    left without furniture. A null or empty text has no words and fails. Documents without
-    a host share one.
+    the words in repeated runs), ``removed`` (hashes of its lines that are furniture),
+    ``kept``, and ``host`` and ``text_key`` (a hash), on which all of this depends. A document is
+    kept unless a base rule fails or less than 30% of its words are left without furniture. A
+    null or empty text has no words and fails. Documents without a host share one.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"),
@@ -157,7 +162,7 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         + ", ".join(f"{name} bigint" for name in MEASURES), measure))
     numbered = measured.withColumn("row", F.monotonically_increasing_id())
     removed = (numbered.select("row", "host", F.inline("lines")).drop("head", "tail")
-               .join(frequent_lines(measured, max_documents), ["host", "key"])
+               .join(frequent_lines(measured, max_documents, max_share), ["host", "key"])
                .groupBy("row").agg(F.collect_set("key").alias("removed"),
                                    F.sum("words").alias("lost")))
     judged = numbered.join(removed, "row", "left").withColumn(
@@ -167,23 +172,25 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return judged.select(
         F.col("id").alias(id_column), *MEASURES, "base_failed",
         F.coalesce("removed", F.array().cast("array<bigint>")).alias("removed"),
-        (~F.col("base_failed") & (left >= MIN_SHARE_LEFT * F.col("n_words"))).alias("kept"))
+        (~F.col("base_failed") & (left >= MIN_SHARE_LEFT * F.col("n_words"))).alias("kept"),
+        "host", "text_key")
 
 
 def apply_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 host_column: str = "source") -> DataFrame:
     """The documents that the rules keep, all columns as they were, without furniture lines.
 
-    Documents are matched to their verdicts by id: rows that share an id stay if one of
-    them is kept, and lose the furniture of all. Texts without furniture stay as they are.
+    Rows with equal texts on one host have the same verdict, whatever their ids. Texts without
+    furniture stay as they are.
     """
-    verdicts = judge_documents(docs, id_column, text_column, host_column).where("kept")
-    by_id = verdicts.groupBy(F.col(id_column).alias("judged_id")).agg(
-        F.flatten(F.collect_set("removed")).alias("judged_removed"))
-    lines = F.filter(F.split(text_column, "\n"), lambda line: ~F.array_contains(
-        "judged_removed", F.xxhash64(normal_lines(line)[0])))
-    text = F.when(F.size("judged_removed") > 0, F.array_join(lines, "\n")).otherwise(
-        F.col(text_column))
-    joined = docs.join(by_id, docs[id_column].eqNullSafe(by_id["judged_id"]))
-    return joined.select(*[text.alias(name) if name == text_column else docs[name]
-                           for name in docs.columns])
+    verdicts = judge_documents(docs, id_column, text_column, host_column).where("kept").groupBy(
+        "host", "text_key").agg(F.any_value("removed").alias("removed"))
+    text = F.col(f"doc.{text_column}")
+    # the row is one column here, so its names can't clash with those of the verdicts
+    rows = docs.select(F.struct("*").alias("doc")).withColumns({
+        "host": F.coalesce(F.col(f"doc.{host_column}").cast("string"), F.lit("")), "text_key": F.xxhash64(text)})
+    lines = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(
+        "removed", F.xxhash64(normal_lines(line)[0])))
+    changed = F.when(F.size("removed") > 0, F.array_join(lines, "\n")).otherwise(text)
+    return rows.join(verdicts, ["host", "text_key"]).select(*[
+        (changed if name == text_column else F.col(f"doc.`{name}`")).alias(name) for name in docs.columns])
