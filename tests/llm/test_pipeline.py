@@ -69,7 +69,7 @@ def test_no_documents(spark):
 @pytest.mark.parametrize("share, kept", [(0.01, True), (0.05, False)])
 def test_a_heading_that_few_texts_of_a_large_host_share_stays(spark, share, kept):
     n, heading = 2500, "What our readers say this week"
-    own = ["\n".join(f"Page {i} has a line {i}-{j} of its own" for j in range(5)) for i in range(n)]
+    own = ["\n".join(f"Page {i}-{j} has its {j}-{i} own line" for j in range(5)) for i in range(n)]
     rows = [(i, (f"{heading}\n" if i < n * share else "") + text, "en", "a", 1) for i, text in enumerate(own)]
     found = quality_rules.apply_rules(spark.createDataFrame(rows, DOCUMENT).repartition(4))
     assert found.count() == n
