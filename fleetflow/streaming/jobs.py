@@ -20,6 +20,7 @@ from fleetflow.sources.tables import SCHEMAS
 from fleetflow.streaming.running import follow_updates, read_stream, run_available
 
 MESSAGE_COLUMNS = ["partition_no", "msg_offset", "msg_key", "received_at", "payload"]
+IDENTITY = ["is_change", "id_a", "id_b", "id_c"]
 STATEMENT_SCHEMA = ("instance_id bigint, file_name string, start_line bigint, ts timestamp_ntz, "
                     "conn_id bigint, query_time_s double, lock_time_s double, rows_sent bigint, "
                     "rows_examined bigint, db_name string, sql_text string, complete boolean")
@@ -46,24 +47,24 @@ def cdc_stream_sync(spark: SparkSession, messages_dir: str, snapshot: DataFrame,
     return write_table(table, f"{out_root}/orders-{uuid.uuid4().hex[:8]}")
 
 
-def message_dedup_stream(spark: SparkSession, messages_dir: str, out_root: str,
-                         files_per_batch: int = 1) -> DataFrame:
-    """Pass each distinct change message once: of its copies, the one received first.
-
-    A row change is known by (serverId, binlog, pos); schema changes and malformed messages by
-    their queue position.
-    """
-    messages = read_stream(spark, messages_dir, SCHEMAS["change_messages"], files_per_batch)
+def with_identity(messages: DataFrame) -> DataFrame:
+    """Messages with the columns that tell them apart (``IDENTITY``): a row change is known by
+    (serverId, binlog, pos), schema changes and malformed messages by their queue position."""
     m, is_change = F.col("msg"), F.col("kind") == "change"
-    known = cdc.classify_messages(cdc.parse_messages(messages)).select(
+    return cdc.classify_messages(cdc.parse_messages(messages)).select(
         *MESSAGE_COLUMNS, is_change.alias("is_change"),
         F.when(is_change, m["serverId"]).otherwise(F.col("partition_no")).alias("id_a"),
         F.when(is_change, m["binlog"]).alias("id_b"),
         F.when(is_change, m["pos"]).otherwise(F.col("msg_offset")).alias("id_c"))
-    identity = ["is_change", "id_a", "id_b", "id_c"]
-    first = known.groupBy(*identity).agg(
+
+
+def message_dedup_stream(spark: SparkSession, messages_dir: str, out_root: str,
+                         files_per_batch: int = 1) -> DataFrame:
+    """Pass each distinct change message once: of its copies, the one received first."""
+    messages = read_stream(spark, messages_dir, SCHEMAS["change_messages"], files_per_batch)
+    first = with_identity(messages).groupBy(*IDENTITY).agg(
         F.min_by(F.struct(*MESSAGE_COLUMNS), F.struct(*cdc.ARRIVAL)).alias("first"))
-    return follow_updates(first, identity, out_root).select("first.*")
+    return follow_updates(first, IDENTITY, out_root).select("first.*")
 
 
 def slow_alert_stream(spark: SparkSession, statements_dir: str, out_root: str,

@@ -14,7 +14,7 @@ from fleetflow.operators import cdc, reports
 from fleetflow.operators.locks import _cycles_of_snapshot
 from fleetflow.plans.warehouse import refresh_summary
 from fleetflow.sources.tables import SCHEMAS
-from fleetflow.streaming.jobs import _message_identity
+from fleetflow.streaming.jobs import IDENTITY, with_identity
 
 AT = datetime(2026, 6, 2)
 
@@ -55,7 +55,7 @@ def test_schema_changes_are_known_by_queue_position(spark):
     ddl = {"isDdl": True, "type": "ALTER", "data": None, "sql": "ALTER TABLE t ADD c INT"}
     rows = spark.createDataFrame([message(1, **ddl), message(2, **ddl), message(3), message(4)],
                                  SCHEMAS["change_messages"])
-    keys = _message_identity(rows).select("_id_kind", "_id_a", "_id_b", "_id_c").distinct()
+    keys = with_identity(rows).select(*IDENTITY).distinct()
     assert keys.count() == 3
 
 
