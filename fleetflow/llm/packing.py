@@ -1,8 +1,10 @@
 """Packing of tokenized documents into training sequences by hierarchical best fit.
 
 Each task packs its own documents, largest first, each into the fullest sequence that still
-has room. Sequences that are nearly full are final. The others become items themselves: the
-items of eight tasks meet in one, which packs them again, until one task is left.
+has room. Sequences that are nearly full are final. The others become items themselves. They are
+merged over all tasks as counts per length, of which there are no more than a sequence has
+tokens, and these are packed again. So no task ever holds the sequences of others, however many
+stay open, and none is closed for lack of room in memory.
 """
 
 from __future__ import annotations
@@ -12,16 +14,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.llm.corpus import map_text, saved, with_python
 from fleetflow.llm.tokens import encoding, ids_crc32
 
 NEARLY_FULL = 0.995
-MERGED_TASKS = 8
-MAX_OPEN = 50_000
-PLACED = "row bigint, length int, sequence_id bigint, offset bigint, final boolean, task int"
+PLACED = "row bigint, sequence_id bigint, offset bigint, fill int, place bigint, task int"
+MERGED = "fill int, first bigint, last bigint, bin bigint, shift bigint"
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,59 +47,82 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def pack_items(rows: pa.Table, capacity: int, task: int, last: bool) -> pa.Table:
-    """Pack the open sequences in ``rows`` anew. A piece not yet placed is a sequence of its
-    own. Sequences stay open for the next round unless nearly full, or ``last``."""
-    length = rows["length"].to_numpy().astype(np.int64)
-    _, item = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)
-    sizes = np.bincount(item, length).astype(np.int64)
-    bins, offsets = best_fit(sizes, capacity)
-    fill = np.bincount(bins, sizes)
-    open_bins = fill < NEARLY_FULL * capacity
-    if last:
-        open_bins[:] = False
-    elif open_bins.sum() > MAX_OPEN:
-        open_bins &= fill <= np.partition(fill[open_bins], MAX_OPEN - 1)[MAX_OPEN - 1]
+def best_fit_counts(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
+    """The result of ``best_fit`` for so many items of each size, as ranges.
+
+    In (size, first, last, bin, offset), items ``first`` to ``last`` of a size go to as many bins,
+    from ``bin`` on, at one offset.
+    """
+    found = []
+    with_room: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]  # first bin, bins
+    rooms, n_bins = 0, 0
+    for size in sorted(counts, reverse=True):
+        done, left = 0, counts[size]
+        while left:
+            fitting = rooms >> size
+            if fitting:
+                room = size + (fitting & -fitting).bit_length() - 1
+                start, some = with_room[room].pop()
+                if not with_room[room]:
+                    rooms ^= 1 << room
+            else:
+                room, start, some = capacity, n_bins, left
+            # a bin that has taken one item is the fullest with room, so it takes the next too
+            each = min(room // size, left)
+            used = min(some, left // each)
+            for i in range(each):
+                found.append((size, done, done + used - 1, start, capacity - room + i * size))
+                done += used
+            left -= used * each
+            n_bins = max(n_bins, start + used)
+            changed = [(room - each * size, start, used)]
+            if fitting and used < some:
+                changed.append((room, start + used, some - used))
+            for now, first, n in changed:
+                with_room[now].append((first, n))
+                rooms |= 1 << now
+    return found
+
+
+def pack_task(rows: pa.Table, capacity: int, task: int) -> pa.Table:
+    """Pack the pieces of one task. Those in sequences that stay open have the sequence's length
+    (``fill``) and its ``place`` among the task's open ones of that length."""
+    bins, offsets = best_fit(rows["length"].to_numpy().astype(np.int64), capacity)
+    fill = np.bincount(bins, rows["length"].to_numpy()).astype(np.int64)
+    order = np.argsort(fill, kind="stable")
+    place = np.empty(len(fill), np.int64)
+    place[order] = np.arange(len(fill)) - np.searchsorted(fill[order], fill[order])
+    final = (fill >= NEARLY_FULL * capacity)[bins]
     return pa.table({
-        "row": rows["row"], "length": rows["length"],
-        "sequence_id": (task << 32) + bins[item],
-        "offset": rows["offset"].to_numpy() + offsets[item],
-        "final": ~open_bins[bins[item]],
-        "task": pa.array(np.full(len(item), task & 0xFFFFFF), pa.int32())})
+        "row": rows["row"], "sequence_id": (task << 32) + bins, "offset": offsets,
+        "fill": pa.array(fill[bins], pa.int32(), mask=final), "place": place[bins],
+        "task": pa.array(np.full(len(bins), task), pa.int32())})
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """A sequence and offset for each piece (row, length), as (row, sequence_id, offset).
-
-    A task that has more than ``MAX_OPEN`` open sequences passes on the emptiest ones and
-    leaves the rest as they are, so that no task ever holds an unbounded number.
-    """
-
-    def packing(level: int, last: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = list(batches)
-            if sum(batch.num_rows for batch in held):
-                task = (level << 24) + TaskContext.get().partitionId()
-                yield from pack_items(pa.Table.from_batches(held), capacity, task,
-                                      last).to_batches(max_chunksize=100_000)
-        return run
-
-    rest = pieces.select("row", "length", F.col("row").alias("sequence_id"),
-                         F.lit(0).cast("long").alias("offset"))
-    tasks, level, placed = rest.rdd.getNumPartitions(), 1, []
-    while True:
-        found = saved(with_python(rest).mapInArrow(packing(level, tasks <= 1), PLACED))
-        placed.append(found.where("final").select("row", "sequence_id", "offset"))
-        if tasks <= 1:
-            break
-        tasks, level = -(-tasks // MERGED_TASKS), level + 1
-        rest = found.where(~F.col("final")).repartition(
-            tasks, F.floor(F.col("task") / MERGED_TASKS)).select(
-            "row", "length", "sequence_id", "offset")
-    result = placed[0]
-    for more in placed[1:]:
-        result = result.union(more)
-    return result
+    """A sequence and offset for each piece (row, length), as (row, sequence_id, offset)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if sum(batch.num_rows for batch in held):
+            yield from pack_task(pa.Table.from_batches(held), capacity, TaskContext.get().partitionId()
+                                 ).to_batches(max_chunksize=100_000)
+
+    packed = saved(with_python(pieces.select("row", "length")).mapInArrow(run, PLACED))
+    final = packed.where(F.col("fill").isNull()).select("row", "sequence_id", "offset")
+    rest = packed.where(F.col("fill").isNotNull())
+    # every open sequence has one piece at its start
+    sizes = saved(rest.where("offset = 0").groupBy("task", "fill").agg(F.count("*").alias("n")))
+    counts = {row["fill"]: row["n"] for row in sizes.groupBy("fill").agg(F.sum("n").alias("n")).collect()}
+    merged = pieces.sparkSession.createDataFrame(best_fit_counts(counts, capacity), MERGED)
+    of_fill = Window.partitionBy("fill").orderBy("task")
+    before = sizes.select("task", "fill", (F.sum("n").over(of_fill) - F.col("n")).alias("before"))
+    numbered = rest.join(before, ["task", "fill"]).withColumn("item", F.col("before") + F.col("place"))
+    # the ranges depend on the lengths that occur, not on how many sequences have them
+    again = numbered.join(F.broadcast(merged), "fill").where(F.col("item").between(F.col("first"), F.col("last")))
+    return final.union(again.select(
+        "row", (-1 - F.col("bin") - F.col("item") + F.col("first")).alias("sequence_id"),
+        F.col("offset") + F.col("shift")))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096,
