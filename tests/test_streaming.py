@@ -1,6 +1,7 @@
 """Streams give the batch answer for any order of arrival, across restarts and replayed batches.
 The samples, events and log lines are made up for the tests."""
 
+import os
 import random
 import tempfile
 from datetime import datetime, timedelta
@@ -191,6 +192,17 @@ def test_applies_may_come_before_their_commits(spark, work):
     assert alerts() == []
 
 
+def test_a_stream_has_no_more_state_partitions_than_its_cores_can_save(spark, work):
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    land_rows(spark, f"{work}/landing", jobs.STATEMENT_SCHEMA,
+              *[[(1, "f", n, at(n), 1, 3.0, 0.0, 1, 1, "db", "SELECT 1", True)] for n in range(2)])
+    found = jobs.slow_alert_stream(spark, f"{work}/landing", f"{work}/job", min_count=2)
+    assert [(r.n_slow, r.max_time_s) for r in found.collect()] == [(2, 3.0)]
+    kept = [name for name in os.listdir(f"{work}/job/checkpoint/state/0") if name.isdigit()]
+    assert len(kept) == min(60, running.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+
+
 def test_slow_log_lines_in_any_order_and_shipped_twice(spark, root, work):
     lines = read_table(spark, f"{root}/sf0.001", "slowlog_lines")
     twice = lines.unionByName(lines.where("instance_id % 2 = 0"))
