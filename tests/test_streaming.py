@@ -6,6 +6,7 @@ import random
 import tempfile
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
@@ -235,3 +236,33 @@ def test_alerts_from_raw_lines_cut_anywhere(spark, work):
     assert alerts(rows[12:-2]) == [("pay", 1, 50.0, "SELECT 1 FROM u;"), of_t]
     assert alerts(rows[-1:], rows) == [
         ("pay", 1, 50.0, "SELECT 1 FROM u;\n-- still the same record\n;"), of_t]
+
+
+def test_the_cost_of_a_shape_is_read_and_written_once_a_batch():
+    class State:
+        value, calls = None, 0
+
+        def getValueState(self, name, schema):
+            return self
+
+        def get(self):
+            self.calls += 1
+            return self.value
+
+        def update(self, value):
+            self.calls += 1
+            self.value = value
+
+    state, shape = State(), slow_log.ShapeCost(30.0)
+    shape.init(state)
+
+    def batch(*changes):
+        rows = pd.DataFrame([(version, change, seconds, 1, "f", line, f"SELECT {line}")
+                             for version, change, seconds, line in changes], columns=slow_log.CHANGE)
+        found = pd.concat([pd.DataFrame(), *shape.handleInputRows(("pay", "h", at(0)), iter([rows]), None)])
+        return found[["n_calls", "total_time_s", "worst_sql", "is_new"]].values.tolist() if len(found) else []
+
+    assert batch(*[(1, slow_log.FINAL, 1.0, n) for n in range(20)], (1, slow_log.OPEN, 9.0, 20)) == []
+    assert batch((2, slow_log.OPEN, 12.0, 20), (2, slow_log.WITHDRAWN, 9.0, 20)) == [[21, 32.0, "SELECT 20", True]]
+    assert batch((3, slow_log.FINAL, 12.0, 20)) == [[21, 32.0, "SELECT 20", False]]
+    assert state.calls == 6
