@@ -75,15 +75,15 @@ class Block:
             yield node[some][met], self.node[mine]
 
 
-def split_cells(rows: DataFrame) -> DataFrame:
+def split_cells(rows: DataFrame, max_home: int) -> DataFrame:
     """Rows (cell, home, ...) dealt to blocks: those at home to one, visitors to all blocks.
 
-    Only cells with over ``BLOCK`` items at home have more than one block. There is at most
-    one such cell for each ``BLOCK`` items, which bounds the table that is broadcast.
+    Only cells with over ``max_home`` items at home have more than one block. There is at most
+    one such cell for each ``max_home`` items, which bounds the table that is broadcast.
     """
     large = (rows.where("home").groupBy("cell").agg(F.count("*").alias("n"))
-             .where(F.col("n") > BLOCK)
-             .select("cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+             .where(F.col("n") > max_home)
+             .select("cell", F.ceil(F.col("n") / max_home).cast("int").alias("blocks")))
     dealt = rows.join(F.broadcast(large), "cell", "left").withColumn(
         "blocks", F.coalesce("blocks", F.lit(1)))
     return dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -92,11 +92,12 @@ def split_cells(rows: DataFrame) -> DataFrame:
 
 
 def compare_cells(rows: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.ndarray],
-                  values: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+                  values: Callable[[pa.RecordBatch], np.ndarray], max_home: int = BLOCK) -> DataFrame:
     """Links between the items of ``rows`` (cell, node, home, weight, ...) as (a, b, n).
 
     A row with a = b says that links to items of total weight n were found for a; the others
     are a spanning set of the links. ``values`` gets the items to compare out of a batch.
+    A task compares with at most about ``max_home`` items at home at a time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +137,7 @@ def compare_cells(rows: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.n
                         yield result(x, y)
         yield from totals()
 
-    dealt = split_cells(rows).drop("blocks").repartition("cell", "block")
+    dealt = split_cells(rows, max_home).drop("blocks").repartition("cell", "block")
     ordered = dealt.sortWithinPartitions("cell", "block", F.desc("home"))
     return with_python(ordered).mapInArrow(run, "a bigint, b bigint, n bigint")
 

@@ -4,21 +4,27 @@ Spherical k-means cuts the vectors into cells. Two vectors whose cosine is at le
 most d = sqrt(2 - 2c) apart as unit vectors. So a vector can only have a neighbour at home in
 another cell if it is no more than d from the plane halfway between the two centres, and it
 visits exactly those cells. All links are found, wherever the centres lie.
+
+Vectors without clusters visit nearly all cells of their label, so the number of cells follows
+the largest label, not the table, and tasks pass visitors on in batches of bounded size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.llm.cells import compare_cells, connected
+from fleetflow.llm.cells import BLOCK, compare_cells, connected
 from fleetflow.llm.corpus import saved, with_python
 
 SAMPLE_VECTORS = 10_000
-VECTORS_PER_CELL = 2_000
+VECTORS_PER_CELL = 4096
 MAX_CELLS = 1024
+BATCH_BYTES = 8 << 20
 ROUNDS = 10
 
 
@@ -40,13 +46,18 @@ def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = ROUNDS) -> np.nd
     return np.unique(centres, axis=0)
 
 
-def cells_to_visit(vectors: np.ndarray, centres: np.ndarray,
-                   distance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's home cell, and a matrix of the cells that may hold a neighbour of it."""
-    near = vectors @ centres.T
-    home = near.argmax(axis=1)
-    apart = np.linalg.norm(centres[:, None] - centres, axis=2)
-    return home, near[np.arange(len(near)), home][:, None] - near <= distance * apart[home] + 1e-9
+def cells_to_visit(vectors: np.ndarray, centres: np.ndarray, distance: float,
+                   max_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The cells that may hold a neighbour of each unit vector, as (row, cell, whether it is at
+    home there), about ``max_rows`` at a time."""
+    apart = np.stack([np.linalg.norm(centres - centre, axis=1) for centre in centres])
+    step = max(1, max_rows // len(centres))
+    for start in range(0, len(vectors), step):
+        near = vectors[start:start + step] @ centres.T
+        home = near.argmax(axis=1)
+        row, cell = np.nonzero(
+            near.max(axis=1, keepdims=True) - near <= distance * apart[home] + 1e-9)
+        yield start + row, cell, home[row] == cell
 
 
 def usable(column: str) -> Column:
@@ -101,10 +112,11 @@ def link_items(items: DataFrame, min_cosine: float) -> DataFrame:
 def link_same_length(items: DataFrame, length: int, min_cosine: float) -> DataFrame:
     """The centres are fitted to a sample of ``SAMPLE_VECTORS``: they set how much work the
     comparison is, not what it finds."""
-    n = items.count()
+    largest = items.groupBy("label").count().agg(F.max("count")).first()[0]
     sample = items.orderBy(F.xxhash64("node")).limit(SAMPLE_VECTORS).select("vector").collect()
     centres = spherical_kmeans(unit_rows(np.array([row[0] for row in sample])),
-                               min(MAX_CELLS, -(-n // VECTORS_PER_CELL)))
+                               min(MAX_CELLS, -(-largest // VECTORS_PER_CELL)))
+    max_rows = max(1, BATCH_BYTES // (8 * length))
     distance = float(np.sqrt(max(0.0, 2 - 2 * min_cosine)))
 
     def matrix(batch: pa.RecordBatch) -> np.ndarray:
@@ -114,14 +126,13 @@ def link_same_length(items: DataFrame, length: int, min_cosine: float) -> DataFr
         for batch in batches:
             if batch.num_rows:
                 unit = unit_rows(matrix(batch))
-                home, visited = cells_to_visit(unit, centres, distance)
-                row, cell = np.nonzero(visited)
-                taken = batch.select(["label", "node", "weight"]).take(pa.array(row))
-                vector = pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(row) + 1) * length, pa.int32()), unit[row].ravel())
-                yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, pa.array(cell), pa.array(home[row] == cell), vector],
-                    ["label", "node", "weight", "part", "home", "vector"])
+                for row, cell, home in cells_to_visit(unit, centres, distance, max_rows):
+                    taken = batch.select(["label", "node", "weight"]).take(pa.array(row))
+                    vector = pa.ListArray.from_arrays(
+                        pa.array(np.arange(len(row) + 1) * length, pa.int32()), unit[row].ravel())
+                    yield pa.RecordBatch.from_arrays(
+                        [*taken.columns, pa.array(cell), pa.array(home), vector],
+                        ["label", "node", "weight", "part", "home", "vector"])
 
     def near(visitors: np.ndarray, home: np.ndarray) -> np.ndarray:
         return visitors @ home.T >= min_cosine
@@ -132,4 +143,5 @@ def link_same_length(items: DataFrame, length: int, min_cosine: float) -> DataFr
     numbers = items.groupBy("label").agg(F.min("node").alias("group"))
     cells = dealt.join(numbers, "label").withColumn(
         "cell", F.col("group") * MAX_CELLS + F.col("part"))
-    return compare_cells(cells.drop("label", "group", "part"), near, matrix)
+    return compare_cells(cells.drop("label", "group", "part"), near, matrix,
+                         max_home=max(BLOCK, max_rows))

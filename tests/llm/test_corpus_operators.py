@@ -349,6 +349,33 @@ def test_vector_links(spark, batch_rows):
     assert near_vectors.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_vectors_reach_all_cells_of_their_neighbours_in_small_batches():
+    random = np.random.default_rng(3)
+    vectors = near_vectors.unit_rows(random.normal(size=(700, 16)))
+    centres = near_vectors.spherical_kmeans(vectors, 60)
+    parts = list(near_vectors.cells_to_visit(vectors, centres, 0.4, 500))
+    assert max(len(row) for row, _, _ in parts) <= 500
+    row, cell, home = (np.concatenate(column) for column in zip(*parts, strict=True))
+    assert row[home].tolist() == list(range(700))
+    visited = np.zeros((700, len(centres)), bool)
+    visited[row, cell] = True
+    close = np.linalg.norm(vectors[:, None] - vectors, axis=2) <= 0.4
+    a, b = np.nonzero(close)
+    assert visited[a, cell[home][b]].all()
+
+
+def test_the_number_of_cells_follows_the_largest_label(spark, monkeypatch):
+    asked = []
+    fitted = near_vectors.spherical_kmeans
+    monkeypatch.setattr(near_vectors, "VECTORS_PER_CELL", 10)
+    monkeypatch.setattr(near_vectors, "spherical_kmeans", lambda v, k: asked.append(k) or fitted(v, k))
+    vectors = np.random.default_rng(4).normal(size=(100, 8)).tolist()
+    table = spark.createDataFrame([(i, v, i % 5) for i, v in enumerate(vectors)],
+                                  "vec_id bigint, embedding array<double>, label int")
+    assert near_vectors.near_duplicates(table).count() == 100
+    assert asked == [2]
+
+
 PIECES = ["the", "don't", "'s", "'re", " ", "  ", "\n", "\n\n", "\t", "\r\n", " ", "　", "é",
           "日本", "👍🏽", "龘", "<s>", "<0x41>", "<|endoftext|>", "3.14", "(foo)", "!!", "“hi”", "\x00",
           "İ", "ﬁ", "x1", "\u0085", " a", "."]
