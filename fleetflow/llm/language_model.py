@@ -30,6 +30,7 @@ from fleetflow.llm.words import split_words
 END = np.int64(-0x61C8864680B583EB)
 DISCOUNT = 0.75
 STEPS = 32  # of a quantised probability, per power of ten
+FILE_TOKENS = 1 << 21
 FILES = "low bigint, high bigint, n bigint, uri string"
 
 
@@ -143,34 +144,111 @@ def write_level(rows: DataFrame, key: str, folder: str, name: str, arrays) -> Da
         held = [batch for batch in batches if batch.num_rows]
         if held:
             table = pa.Table.from_batches(held)
-            keys = table[key].to_numpy()
             uri = write_file(folder, name, arrays_to_chunks(arrays(table)))
-            yield pa.RecordBatch.from_pydict({"low": keys[:1], "high": keys[-1:],
-                                              "n": [len(keys)], "uri": [uri]})
+            yield pa.RecordBatch.from_pydict(file_row(table[key].to_numpy(), uri))
 
     ordered = rows.repartitionByRange(key).sortWithinPartitions(key)
     return saved(with_python(ordered).mapInArrow(write, FILES))
 
 
+def file_row(keys: np.ndarray, uri: str) -> dict[str, object]:
+    return {"low": keys[:1], "high": keys[-1:], "n": [len(keys)], "uri": [uri]}
+
+
 def word_arrays(table: pa.Table) -> dict[str, np.ndarray]:
     return {"key": table["key"].to_numpy(), "count": table["n"].to_numpy()}
 
 
-def pair_arrays(table: pa.Table) -> dict[str, np.ndarray]:
+def frequent_words(words: DataFrame, model: Model, min_count: int) -> dict[int, int]:
+    """Ids and counts of the words seen more than ``min_count`` times."""
+
+    def find(batches):
+        for batch in batches:
+            if batch.num_rows:
+                ids, counts = look_up_words(model, batch.column("key").to_numpy())
+                yield pa.RecordBatch.from_pydict({"id": ids, "n": counts})
+
+    rows = with_python(words.where(F.col("n") > min_count)).mapInArrow(find, "id bigint, n bigint")
+    return {row["id"]: row["n"] for row in rows.collect()}
+
+
+def pair_cuts(model: Model, frequent: dict[int, int], share: int) -> np.ndarray:
+    """Where pairs are cut into ranges that about ``share`` tokens fall into.
+
+    Ids follow the words' hashes, so equal ranges of ids have about as many tokens each, but
+    for frequent words. Such a word has ranges of its own, cut by the word that follows.
+    """
+    ranges = -(-model.tokens // share)
+    cuts = {i * model.distinct // ranges << 32 for i in range(1, ranges)}
+    for word, count in frequent.items():
+        pieces = -(-count // share)
+        cuts |= {(word << 32) + i * model.distinct // pieces for i in range(pieces)}
+        cuts.add(word + 1 << 32)
+    return np.array(sorted(cuts), np.int64)
+
+
+def pair_arrays(model: Model, pair: np.ndarray, n: np.ndarray,
+                successors: int | None = None) -> dict[str, np.ndarray]:
     """Successors with their probabilities, and for each context from the first to the last
-    its left-over mass and the pointer to its successors."""
-    pair = table["pair"].to_numpy()
-    context = (pair >> 32) - (pair[0] >> 32)
-    left = np.ones(context[-1] + 1)
-    left[context] = table["left"].to_numpy()
-    pointers = np.searchsorted(context, np.arange(len(left) + 1))
-    return {"first": pair[:1] >> 32, "left": quantised(left),
+    its left-over mass and the pointer to its successors. ``successors``: how many the only
+    context has, if some of them are in other files."""
+    first = pair[0] >> 32
+    context = (pair >> 32) - first
+    pointers = np.searchsorted(context, np.arange(context[-1] + 2))
+    total = count_of_ids(model, first + np.arange(context[-1] + 1))
+    left = DISCOUNT * (np.diff(pointers) if successors is None else successors) / total
+    single = model.single(count_of_ids(model, (pair & 0xFFFFFFFF) - 1))
+    probability = (n - DISCOUNT) / total[context] + left[context] * single
+    return {"first": np.array([first]), "left": quantised(left),
             "next": (pair & 0xFFFFFFFF).astype(np.uint32),
-            "code": quantised(table["probability"].to_numpy()), **monotone.encode(pointers)}
+            "code": quantised(probability), **monotone.encode(pointers)}
 
 
-def train(docs: DataFrame, text_column: str = "text", folder: str | None = None) -> Model:
-    """Count words and pairs over all texts and write the model's files."""
+def write_pairs(counts: DataFrame, ranges: int, model: Model, frequent: dict[int, int],
+                folder: str) -> DataFrame:
+    """Add up the counts (range, pair, n) of each range in a task, which writes it as one file.
+
+    A frequent word's left-over mass depends on all its files. They hold plain counts at first
+    and are written again when the number of its successors is known.
+    """
+
+    def write(batches):
+        held = [batch for batch in batches if batch.num_rows]
+        if held:
+            table = pa.Table.from_batches(held)
+            pair = table["pair"].to_numpy()
+            new = np.flatnonzero(np.diff(pair, prepend=-1))
+            pair, n = pair[new], np.add.reduceat(table["n"].to_numpy(), new)
+            context = int(pair[0] >> 32)
+            shared = context if context in frequent else None
+            arrays = pair_arrays(model, pair, n) if shared is None else {"pair": pair, "n": n}
+            uri = write_file(folder, "pairs", arrays_to_chunks(arrays))
+            yield pa.RecordBatch.from_pydict(
+                file_row(pair, uri) | {"shared": pa.array([shared], pa.int64())})
+
+    dealt = counts.repartitionById(ranges, "range").select("pair", "n").sortWithinPartitions("pair")
+    files = saved(with_python(dealt).mapInArrow(write, f"{FILES}, shared bigint"))
+    if not frequent:
+        return files
+    successors = {row["shared"]: row["n"] for row in files.where("shared is not null").groupBy(
+        "shared").agg(F.sum("n").alias("n")).collect()}
+
+    def finish(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                counted = open_arrays(row["uri"])
+                arrays = pair_arrays(model, counted["pair"], counted["n"], successors[row["shared"]])
+                uri = write_file(folder, "pairs", arrays_to_chunks(arrays))
+                yield pa.RecordBatch.from_pydict(file_row(counted["pair"], uri))
+
+    finished = with_python(files.where("shared is not null")).mapInArrow(finish, FILES)
+    return files.where("shared is null").drop("shared").union(finished)
+
+
+def train(docs: DataFrame, text_column: str = "text", folder: str | None = None,
+          share: int = FILE_TOKENS) -> Model:
+    """Count words and pairs over all texts and write the model's files. About ``share`` tokens
+    go into a file of pairs."""
     folder = folder or new_folder(docs.sparkSession, "language_model")
     texts = docs.select(F.col(text_column).alias("text"))
 
@@ -184,41 +262,21 @@ def train(docs: DataFrame, text_column: str = "text", folder: str | None = None)
     nothing = Level((), (), ())
     if not totals[1]:
         return Model(nothing, nothing, 0, 0)
-    model = Model(listed(write_level(words, "key", folder, "words", word_arrays)), nothing,
-                  totals[0], totals[1])
+    model = Model(listed(write_level(words, "key", folder, "words", word_arrays)), nothing, totals[0], totals[1])
+    frequent = frequent_words(words, model, share)
+    cuts = pair_cuts(model, frequent, share)
 
     def count_pairs(part: pa.RecordBatch) -> pa.RecordBatch:
         keys, bounds = tokens_of(part.column("text"))
         ids, _ = look_up_words(model, keys)
         before = contexts_of(ids, bounds, int(ids[bounds[1] - 1]))
         pairs, n = np.unique(before << 32 | ids + 1, return_counts=True)
-        return pa.RecordBatch.from_pydict({"pair": pairs, "n": n})
+        return pa.RecordBatch.from_pydict({
+            "range": np.searchsorted(cuts, pairs, side="right").astype(np.int32), "pair": pairs, "n": n})
 
-    pairs = saved(map_text(texts, "text", "pair bigint, n bigint", count_pairs)
-                  .groupBy("pair").agg(F.sum("n").alias("n")))
+    counts = map_text(texts, "text", "range int, pair bigint, n bigint", count_pairs)
     return model._replace(pairs=listed(
-        write_level(smoothed(pairs, model), "pair", folder, "pairs", pair_arrays), tight=True))
-
-
-def smoothed(pairs: DataFrame, model: Model) -> DataFrame:
-    """Each pair's probability and its context's left-over mass."""
-
-    def add_counts(batches):
-        for batch in batches:
-            if batch.num_rows:
-                pair = batch.column("pair").to_numpy()
-                yield pa.RecordBatch.from_pydict({
-                    "pair": pair, "n": batch.column("n"),
-                    "total": count_of_ids(model, pair >> 32),
-                    "single": model.single(count_of_ids(model, (pair & 0xFFFFFFFF) - 1))})
-
-    counted = with_python(pairs).mapInArrow(
-        add_counts, "pair bigint, n bigint, total bigint, single double").withColumn(
-        "context", F.shiftright("pair", 32)).withColumn(
-        "own", (F.col("n") - DISCOUNT) / F.col("total"))
-    mass = counted.groupBy("context").agg((1 - F.sum("own")).alias("left"))
-    return counted.join(mass, "context").select(
-        "pair", "left", (F.col("own") + F.col("left") * F.col("single")).alias("probability"))
+        write_pairs(counts, len(cuts) + 1, model, frequent, folder), tight=True))
 
 
 def count_of_ids(model: Model, ids: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -30,6 +31,7 @@ from fleetflow.llm import (
     toxicity,
 )
 from fleetflow.llm.tokens import tokenizer_path
+from fleetflow.session import checkpoint_dir
 
 SCHEMA = "doc_id bigint, text string, source string, id string, row int, key string"
 WORDS = "the of Thou wh éré and ing, on! re. ha 12 ed\tst".split(" ")
@@ -315,10 +317,31 @@ def test_language_model_scores(docs, texts, nothing):
                    for r in language_model.score(docs, model).collect())
     for (n, base, whole), row in zip(expected, found, strict=True):
         assert n == row[0] and abs(base - row[1]) < 1e-6 and abs(whole - row[2]) < 0.04 * n
+    # frequent words' successors are cut into files of their own, which changes no score
+    cut = language_model.train(docs, share=200)
+    assert len(cut.pairs.uri) > len(single)
+    again = sorted((r["n_tokens"], r["base_score"], r["score"])
+                   for r in language_model.score(docs, cut).collect())
+    assert np.allclose(again, found, rtol=1e-9)
     untrained = language_model.train(nothing)
     assert language_model.score(docs, untrained).count() == len(texts)
 
 
+def test_language_model_training_keeps_little_on_disk(spark):
+    """Word pairs are written once, in the model's own files."""
+    pick = random.Random(8)
+    texts = [" ".join(f"w{pick.randrange(3000)}" for _ in range(1000)) for _ in range(300)]
+    pairs = {pair for text in texts for pair in zip(text.split(), text.split()[1:], strict=False)}
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+
+    def size() -> int:
+        return sum(file.stat().st_size for file in folder.rglob("*") if file.is_file())
+
+    before = size()
+    language_model.train(spark.createDataFrame([(text,) for text in texts], "text string"))
+    assert 4 * len(pairs) < size() - before < 8 * len(pairs)
+
+
 @pytest.fixture(params=[10_000, 16])
 def batch_rows(spark, request):
     """Arrow batches that hold a whole cell, and batches that cut it."""
