@@ -32,8 +32,8 @@ from fleetflow.llm.words import mix, powers
 
 MODEL_FILE = "piece_bpe_32k.model"
 UNIT = re.compile("▁+[^▁]*|[^▁]+")  # pieces never hold a word border behind another character
-SLICE_BYTES = 1 << 19  # a lattice takes some hundred times the room of its text
-KEPT_EDGES = 3 << 20  # a process keeps the lattices of the words it met, about 40 bytes an edge
+SLICE_BYTES = 1 << 17  # a lattice takes some hundred times the room of its text
+KEPT_EDGES = 3 << 19  # a process keeps the lattices of the words it met, about 32 bytes an edge
 PIECE_LIMIT = 64  # characters; a node has at most one edge for each length
 MARK_BITS = 20  # leading bits of a hash that say whether a piece may begin so
 DECODED_ROWS = 200  # texts that a task holds at a time while it decodes
@@ -200,22 +200,22 @@ class Lattices:
     def make_room(self, nodes: int, edges: int) -> None:
         self.start: dict[str, int] = {}
         self.nodes = self.edges = 0
-        self.all = Lattice(np.empty(0, np.int64), np.empty(nodes, np.int64),
+        self.all = None  # old and new arrays never take room together
+        self.all = Lattice(np.empty(0, np.int64), np.empty(nodes, np.int32),
                            np.full(edges, -1, np.int32), np.empty(edges, np.int32), np.empty(edges),
-                           np.empty(edges), np.empty(edges, np.int64))
+                           np.empty(edges), np.empty(edges, np.int32))
 
     def add(self, words: Collection[str]) -> None:
         """Build the lattices of words not known yet."""
         new = [word for word in words if word not in self.start]
-        found, kept = lattice(self.pieces, new), self.all
+        found = lattice(self.pieces, new)
         nodes, edges = self.nodes + len(found.first), self.edges + len(found.node)
-        if nodes > len(kept.first) or edges > len(kept.node):
+        if nodes > len(self.all.first) or edges > len(self.all.node):
             if self.start:
                 self.make_room(KEPT_EDGES, KEPT_EDGES)
                 return self.add(words)
             self.make_room(nodes, edges)
-            kept = self.all
-        own = slice(self.edges, edges)
+        kept, own = self.all, slice(self.edges, edges)
         kept.first[self.nodes:nodes] = found.first + self.edges
         kept.node[own] = found.node + self.nodes
         kept.target[own] = np.where(found.target < 0, -1, found.target + self.nodes)

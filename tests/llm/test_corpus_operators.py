@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -281,6 +282,22 @@ def test_segmentations_differ_and_decode(docs, texts, nothing):
     assert segmentation.sample_segmentations(nothing, path).count() == 0
 
 
+def test_lattices_of_ever_new_words_take_bounded_memory():
+    """A process that meets new words in every slice of text forgets old ones in time."""
+    pick = random.Random(3)
+    pieces = segmentation.vocabulary(tokenizer_path(name=segmentation.MODEL_FILE))
+    tracemalloc.start()
+    try:
+        lattices = segmentation.Lattices(pieces)
+        for _ in range((4 << 20) // segmentation.SLICE_BYTES):
+            lattices.add(["▁" + "".join(pick.choices("aeinorst", k=15))
+                          for _ in range(segmentation.SLICE_BYTES // 16)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 120 << 20
+
+
 def test_segmentations_are_drawn_by_probability(spark):
     """Over many keys, the first and second draws follow sampling without replacement."""
     keys = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("on a hill").alias("text"))
